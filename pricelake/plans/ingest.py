@@ -23,23 +23,20 @@ def feed_document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_documents(feed_documents(spark, data_dir))
 
 
-def currency_document_quotes(docs: DataFrame) -> DataFrame:
-    """Quote rows of currency documents, with the currency id of the last same-named detail entry."""
-    lines, details = parse_currency_documents(docs)
-    last_detail = (details.filter(F.col("name").isNotNull())
-                   .groupBy("payload_id", "name")
-                   .agg(F.max_by("currency_id", "pos").alias("currency_id")))
-    joined = lines.join(
-        last_detail,
-        (lines["payload_id"] == last_detail["payload_id"])
-        & (lines["currency_type_name"] == last_detail["name"]), "left")
-    return joined.select(
-        lines["payload_id"].alias("doc_id"), "line_pos", "league",
+def currency_document_quotes(docs: DataFrame, dated: bool = False) -> DataFrame:
+    """Quote rows of currency documents, with the currency id of the last same-named detail entry.
+
+    ``dated`` adds the request's UTC date as ``snapshot_date`` for partitioned sinks.
+    """
+    lines, _ = parse_currency_documents(docs)
+    return lines.select(
+        F.col("payload_id").alias("doc_id"), "line_pos", "league",
         F.col("currency_type_name").alias("currency_name"), "currency_id",
         F.coalesce(F.col("chaos_equivalent"), F.lit(0.0)).alias("chaos_equivalent"),
         F.coalesce(F.col("pay.value"), F.lit(0.0)).alias("pay_value"),
         F.coalesce(F.col("receive.value"), F.lit(0.0)).alias("receive_value"),
-        total_listing_count().alias("total_listing_count"))
+        total_listing_count().alias("total_listing_count"),
+        *([F.to_date("polled_at").alias("snapshot_date")] if dated else []))
 
 
 def currency_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +49,10 @@ ITEM_OUTPUT = ["doc_id", "line_pos", "feed", "league", "item_name", "chaos_value
                "stack_size", "links", "item_level", "variant", "base_type"]
 
 
-def item_document_quotes(docs: DataFrame) -> DataFrame:
-    return with_item_defaults(parse_item_documents(docs)).select(*ITEM_OUTPUT)
+def item_document_quotes(docs: DataFrame, dated: bool = False) -> DataFrame:
+    """Item quote rows of gem, card and unique documents with feed defaults applied."""
+    extra = [F.to_date("requested_at").alias("snapshot_date")] if dated else []
+    return with_item_defaults(parse_item_documents(docs)).select(*ITEM_OUTPUT, *extra)
 
 
 def item_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

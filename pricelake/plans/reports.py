@@ -236,13 +236,14 @@ def price_trends_24h(spark: SparkSession, data_dir: str, as_of: datetime = confi
         F.max("price").alias("max_price"), F.count(F.lit(1)).alias("data_points"))
 
 
+# Described columns: output name -> source column (side fields are NULL when the side is absent).
 DESCRIBED_COLUMNS = {
-    "chaos_equivalent": F.col("chaos_equivalent"),
-    "pay_value": F.col("pay.value"),
-    "receive_value": F.col("receive.value"),
-    "pay_listing_count": F.col("pay.listing_count"),
-    "receive_listing_count": F.col("receive.listing_count"),
-    "count": F.col("count"),
+    "chaos_equivalent": "chaos_equivalent",
+    "pay_value": "pay.value",
+    "receive_value": "receive.value",
+    "pay_listing_count": "pay.listing_count",
+    "receive_listing_count": "receive.listing_count",
+    "count": "count",
 }
 
 
@@ -250,8 +251,8 @@ def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of the numeric quote columns."""
     lines = distinct_lines(currency_lines(spark, data_dir))
     long = lines.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), col.cast("double").alias("v"))
-        for name, col in DESCRIBED_COLUMNS.items()
+        F.struct(F.lit(name).alias("column_name"), F.col(source).cast("double").alias("v"))
+        for name, source in DESCRIBED_COLUMNS.items()
     ])).alias("_kv")).select("_kv.column_name", "_kv.v")
     basic = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),

@@ -119,31 +119,48 @@ def reject_reason(body: Column) -> Column:
             .when(F.json_array_length(lines_text).isNull(), F.lit("no_lines")))
 
 
-def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Quarantine rows: documents that yield no lines, with the first failing reason."""
+def rejected_documents(docs: DataFrame, dated: bool = False) -> DataFrame:
+    """Quarantine rows: documents that yield no lines, with the first failing reason.
+
+    ``dated`` adds the request's UTC date as ``snapshot_date`` for partitioned sinks.
+    """
+    extra = [F.to_date("requested_at").alias("snapshot_date")] if dated else []
     return (docs.withColumn("reason", reject_reason(F.col("body")))
             .filter(F.col("reason").isNotNull())
-            .select("doc_id", "feed", "league", "http_status", "reason"))
+            .select("doc_id", "feed", "league", "http_status", "reason", *extra))
 
 
 def _series(c: Column) -> Column:
     return F.when(c.isNotNull(), F.struct(c["data"].alias("data"), c["totalChange"].alias("total_change")))
 
 
+def detail_id_by_name(details: Column, name: Column) -> Column:
+    """Id of the last entry of a document's currencyDetails whose name equals ``name`` exactly.
+
+    A lookup inside the document's own (bounded) array, so it needs no join or
+    aggregation and works the same in batch and streaming plans.
+    """
+    matches = F.filter(details, lambda d: d["name"] == name)
+    return F.try_element_at(matches, F.lit(-1))["id"]
+
+
 def parse_currency_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Currency documents as (lines, details) in the landed-line layout.
 
     ``payload_id`` is the document id, ``polled_at`` the request time and
     ``line_pos``/``pos`` the 0-based array positions, so the parsed rows feed
-    every currency query unchanged.
+    every currency query unchanged. Lines also carry ``currency_id`` from the
+    document's last detail entry of the same name.
     """
     parsed = (docs.filter((F.col("feed") == "currency") & reject_reason(F.col("body")).isNull())
               .select(F.col("doc_id").alias("payload_id"), "league",
                       F.col("requested_at").alias("polled_at"), "landed_at",
                       F.from_json("body", CURRENCY_DOCUMENT).alias("doc")))
     lines = parsed.select("payload_id", "league", "polled_at", "landed_at",
+                          F.col("doc.currencyDetails").alias("_details"),
                           F.posexplode("doc.lines").alias("line_pos", "l")).select(
         "payload_id", "league", "polled_at", "landed_at", F.col("line_pos").cast("int"),
+        detail_id_by_name(F.col("_details"), F.col("l.currencyTypeName")).alias("currency_id"),
         F.col("l.currencyTypeName").alias("currency_type_name"),
         F.col("l.detailsId").alias("details_id"),
         F.col("l.chaosEquivalent").alias("chaos_equivalent"),

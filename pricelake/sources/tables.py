@@ -49,3 +49,21 @@ def card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "unique_lines")
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dataset written with ``partitionBy('league', 'snapshot_date')``.
+
+    Partition values are read back as text (a league named like a number stays
+    a string) and ``snapshot_date`` is cast to a date.
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, before)
+    if "snapshot_date" in df.columns:
+        df = df.withColumn("snapshot_date", df["snapshot_date"].cast("date"))
+    return df

@@ -5,8 +5,8 @@ every partition keeps its own k best rows and only those meet in one task.
 Per-group top-k uses ``row_number() <= k``, which Spark turns into a
 WindowGroupLimit that also trims each group before the shuffle, so a hot group
 never sends more than k rows per map task. Positions over a whole table use a
-range-partitioned sort plus per-partition offsets, so no single task ever holds
-the full ordering.
+range-partitioned sort, checkpointed once, plus per-partition offsets, so no
+single task ever holds the full ordering.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import work_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The k first rows in ``order`` (a total order), numbered 1..k in ``rank_col``."""
@@ -45,23 +47,27 @@ def with_global_position(df: DataFrame, order: list[Column], position_col: str =
                          partitions: int | None = None) -> DataFrame:
     """Number every row by a total ``order`` from 1, without a single-task window.
 
-    The rows are range-partitioned on the order and sorted within partitions;
-    each row's index inside its partition comes from the partition-local id, and
-    partition offsets come from a per-partition count (one row per partition,
-    so broadcasting it is bounded by the partition count). The range exchange
-    is shared by both uses, so counts and rows see the same partitioning, and a
-    recomputed partition sorts to the same sequence because the order is total.
+    The rows are range-partitioned on the order, sorted within partitions and
+    written once with ``checkpoint()`` to the session's shared checkpoint
+    folder. Both uses below then read the same fixed partitions: each row's
+    index inside its partition comes from the partition-local id, and partition
+    offsets from a per-partition count (one row per partition, so broadcasting
+    it is bounded by the partition count). Without the checkpoint, the count
+    and the rows would each sample their own range bounds; with it, a lost
+    executor re-reads the checkpoint instead of re-sampling.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    tagged = (ranged.withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_part").cast("bigint"), 33)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
+    return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(position_col, F.col("_offset") + F.col("_local") + F.lit(1))
             .drop("_part", "_local", "_offset"))

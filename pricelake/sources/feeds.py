@@ -45,17 +45,16 @@ CURRENCY_LINE = T.StructType([
     T.StructField("lowConfidenceReceiveSparkLine", SERIES),
 ])
 
-CURRENCY_DETAIL = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("icon", T.StringType()),
-    T.StructField("tradeId", T.StringType()),
-])
 
-CURRENCY_DOCUMENT = T.StructType([
-    T.StructField("lines", T.ArrayType(CURRENCY_LINE)),
-    T.StructField("currencyDetails", T.ArrayType(CURRENCY_DETAIL)),
+# Documents are read in two steps: the top level with each array element kept
+# as raw JSON text, then every element with its own schema. One malformed
+# element (a number, a string, null) then gives one row of NULLs instead of
+# voiding the whole array.
+RAW_DOCUMENT = T.StructType([
+    T.StructField("lines", T.ArrayType(T.StringType())),
+    T.StructField("currencyDetails", T.ArrayType(T.StringType())),
 ])
+RAW_LINES = T.StructType([T.StructField("lines", T.ArrayType(T.StringType()))])
 
 _ITEM_COMMON = [
     T.StructField("name", T.StringType()),
@@ -102,8 +101,6 @@ ITEM_FEED_SCHEMAS = {
 }
 
 
-def document_schema(line_schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField("lines", T.ArrayType(line_schema))])
 
 
 def reject_reason(body: Column) -> Column:
@@ -134,6 +131,29 @@ def _series(c: Column) -> Column:
     return F.when(c.isNotNull(), F.struct(c["data"].alias("data"), c["totalChange"].alias("total_change")))
 
 
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def json_field(value: Column, key: str, kind: str) -> Column:
+    """Field ``key`` of a parsed JSON value (a variant) if it has JSON type ``kind``, else NULL.
+
+    ``kind`` is 'string' or 'bigint'. The JSON reader would turn a number or an
+    object into text for a string field; a name must not come from either, so
+    text fields that carry names are read through this strict check.
+    """
+    field = F.variant_get(value, f"$.{key}", "variant")
+    found = F.schema_of_variant(field)
+    ok = (found == F.lit("STRING")) if kind == "string" else found.isin(*_INTEGER_KINDS)
+    return F.when(ok, F.try_variant_get(field, "$", kind))
+
+
+def _detail_entry(text: Column) -> Column:
+    v = F.try_parse_json(text)
+    return F.struct(json_field(v, "id", "bigint").alias("id"), json_field(v, "name", "string").alias("name"),
+                    json_field(v, "icon", "string").alias("icon"),
+                    json_field(v, "tradeId", "string").alias("tradeId"))
+
+
 def detail_id_by_name(details: Column, name: Column) -> Column:
     """Id of the last entry of a document's currencyDetails whose name equals ``name`` exactly.
 
@@ -152,17 +172,22 @@ def parse_currency_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     every currency query unchanged. Lines also carry ``currency_id`` from the
     document's last detail entry of the same name.
     """
-    parsed = (docs.filter((F.col("feed") == "currency") & reject_reason(F.col("body")).isNull())
-              .select(F.col("doc_id").alias("payload_id"), "league",
-                      F.col("requested_at").alias("polled_at"), "landed_at",
-                      F.from_json("body", CURRENCY_DOCUMENT).alias("doc")))
+    raw = (docs.filter((F.col("feed") == "currency") & reject_reason(F.col("body")).isNull())
+           .select(F.col("doc_id").alias("payload_id"), "league",
+                   F.col("requested_at").alias("polled_at"), "landed_at",
+                   F.from_json("body", RAW_DOCUMENT).alias("doc")))
+    parsed = raw.select(
+        "payload_id", "league", "polled_at", "landed_at", F.col("doc.lines").alias("lines"),
+        F.transform("doc.currencyDetails", _detail_entry).alias("details"))
     lines = parsed.select("payload_id", "league", "polled_at", "landed_at",
-                          F.col("doc.currencyDetails").alias("_details"),
-                          F.posexplode("doc.lines").alias("line_pos", "l")).select(
+                          F.col("details").alias("_details"),
+                          F.posexplode("lines").alias("line_pos", "_text")).withColumns({
+        "l": F.from_json("_text", CURRENCY_LINE), "_v": F.try_parse_json("_text")}).withColumn(
+        "_name", json_field(F.col("_v"), "currencyTypeName", "string")).select(
         "payload_id", "league", "polled_at", "landed_at", F.col("line_pos").cast("int"),
-        detail_id_by_name(F.col("_details"), F.col("l.currencyTypeName")).alias("currency_id"),
-        F.col("l.currencyTypeName").alias("currency_type_name"),
-        F.col("l.detailsId").alias("details_id"),
+        detail_id_by_name(F.col("_details"), F.col("_name")).alias("currency_id"),
+        F.col("_name").alias("currency_type_name"),
+        json_field(F.col("_v"), "detailsId", "string").alias("details_id"),
         F.col("l.chaosEquivalent").alias("chaos_equivalent"),
         F.col("l.count").alias("count"),
         F.col("l.get_currency_id").alias("get_currency_id"),
@@ -173,7 +198,7 @@ def parse_currency_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         _series(F.col("l.lowConfidencePaySparkLine")).alias("low_confidence_pay_spark_line"),
         _series(F.col("l.lowConfidenceReceiveSparkLine")).alias("low_confidence_receive_spark_line"))
     details = parsed.select("payload_id", "league", "polled_at",
-                            F.posexplode("doc.currencyDetails").alias("pos", "d")).select(
+                            F.posexplode("details").alias("pos", "d")).select(
         "payload_id", "league", "polled_at", F.col("pos").cast("int"),
         F.col("d.id").alias("currency_id"), F.col("d.name").alias("name"),
         F.col("d.icon").alias("icon"), F.col("d.tradeId").alias("trade_id"))
@@ -205,12 +230,18 @@ def parse_item_documents(docs: DataFrame) -> DataFrame:
         fields = set(schema.fieldNames())
         branch = (docs.filter((F.col("feed") == feed) & reject_reason(F.col("body")).isNull())
                   .select("doc_id", "feed", "league", "requested_at", "landed_at",
-                          F.posexplode(F.from_json("body", document_schema(schema)).getField("lines"))
-                          .alias("line_pos", "l")))
+                          F.posexplode(F.from_json("body", RAW_LINES).getField("lines"))
+                          .alias("line_pos", "_text"))
+                  .withColumns({"l": F.from_json("_text", schema), "_v": F.try_parse_json("_text")}))
         cols = []
         for name, dtype in ITEM_COLUMNS:
             key = ITEM_KEYS[name]
-            source = F.col(f"l.{key}") if key in fields else F.lit(None)
+            if key not in fields:
+                source = F.lit(None)
+            elif isinstance(dtype, T.StringType):
+                source = json_field(F.col("_v"), key, "string")
+            else:
+                source = F.col(f"l.{key}")
             cols.append(source.cast(dtype).alias(name))
         branch = branch.select("doc_id", F.col("line_pos").cast("int"), "feed", "league",
                                "requested_at", "landed_at", *cols)

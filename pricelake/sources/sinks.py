@@ -69,17 +69,8 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
 
     Only the version folder names are listed (one per run), never the data.
     """
-    if not _exists(spark, table):
-        return None
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    versions = [int(v.split("=", 1)[1]) for v in versions if v.startswith("version=")]
-    done = [v for v in sorted(versions) if _exists(spark, f"{table}/version={v}/_SUCCESS")]
-    if not done:
-        return None
-    return spark.read.parquet(f"{table}/version={done[-1]}")
+    folder = _latest_folder(spark, table, "version")
+    return None if folder is None else spark.read.parquet(folder)
 
 
 def export_json(df: DataFrame, path: str, run_id: int) -> None:
@@ -106,3 +97,21 @@ def log_run(spark: SparkSession, log_path: str, run_id: int, step: str, rows: in
     row = (run_id, step, status, None if rows is None else int(rows), message,
            round(time.perf_counter() - started, 3), datetime.now(timezone.utc))
     spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def _latest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
+    if not _exists(spark, path):
+        return None
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    runs = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+    runs = [r for r in runs if _exists(spark, f"{path}/{prefix}={r}/_SUCCESS")]
+    return f"{path}/{prefix}={runs[-1]}" if runs else None
+
+
+def read_latest_export(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame | None:
+    """The newest complete export under ``path`` (greatest ``run=`` folder), or None if there is none."""
+    folder = _latest_folder(spark, path, "run")
+    return None if folder is None else spark.read.format(fmt).load(folder)

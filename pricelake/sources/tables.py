@@ -8,6 +8,7 @@ row; ``distinct_lines`` keeps one of each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LINE_KEY = ["payload_id", "line_pos"]
 
@@ -67,3 +68,16 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     if "snapshot_date" in df.columns:
         df = df.withColumn("snapshot_date", df["snapshot_date"].cast("date"))
     return df
+
+
+def evolve_schema(old: DataFrame, target: DataFrame, league_default: str = "Unknown") -> DataFrame:
+    """Rows of an older table in the layout of ``target``: missing columns added, league defaulted.
+
+    Columns ``target`` has and ``old`` lacks are NULL, except ``league``, which
+    older tables predate and which takes ``league_default``. Only the schema of
+    ``target`` is used.
+    """
+    shaped = target.limit(0).unionByName(old, allowMissingColumns=True).select(*target.columns)
+    if "league" in target.columns and "league" not in old.columns:
+        shaped = shaped.withColumn("league", F.lit(league_default))
+    return shaped

@@ -55,3 +55,22 @@ def test_league_batch_writes_version_and_rejects(spark, tmp_path):
     assert rows == latest_version(spark, f"{store}/leagues").count()
     rejects = spark.read.parquet(f"{store}/league_change_rejects/run=7")
     assert set(rejects.columns) == {"change_id", "league_name", "action", "reason"}
+
+
+def test_latest_export_is_the_newest_complete_run(spark, tmp_path):
+    from pricelake.sources.sinks import export_json, read_latest_export
+    path = str(tmp_path / "exports")
+    assert read_latest_export(spark, path) is None
+    export_json(spark.range(3), path, 5)
+    export_json(spark.range(7), path, 12)
+    export_json(spark.range(2), path, 9)
+    assert read_latest_export(spark, path).count() == 7
+
+
+def test_old_rows_take_the_new_layout_with_a_default_league(spark):
+    from pricelake.sources.tables import evolve_schema
+    old = spark.createDataFrame([(1, "Orb")], "payload_id bigint, name string")
+    target = spark.createDataFrame([], "payload_id bigint, league string, name string, icon string")
+    rows = evolve_schema(old, target).collect()
+    assert [tuple(r) for r in rows] == [(1, "Unknown", "Orb", None)]
+    assert evolve_schema(old, target).columns == target.columns

@@ -49,19 +49,18 @@ def resolve_currency(lines: DataFrame, details: DataFrame) -> DataFrame:
     The rule is chosen by the first non-NULL key of the line: its name (exact
     match, greatest pos wins), else its get_currency_id (detail id, first pos),
     else its details_id (detail trade id or name slug, first pos). A failed
-    rule does not fall through. The detail table is stacked as (rule, key) rows
-    so that the whole OR-lookup is a single inner equi-join.
+    rule does not fall through. Each detail row is exploded into its (rule, key)
+    pairs in one scan, so that the whole OR-lookup is a single inner equi-join.
     """
-    by_name = details.filter(F.col("name").isNotNull()).select(
-        "payload_id", F.lit("name").alias("rule"), F.col("name").alias("key"), "pos", "name", "currency_id")
-    by_id = details.filter(F.col("currency_id").isNotNull()).select(
-        "payload_id", F.lit("id").alias("rule"), F.col("currency_id").cast("string").alias("key"),
-        "pos", "name", "currency_id")
-    by_trade = details.filter(F.col("trade_id").isNotNull()).select(
-        "payload_id", F.lit("slug").alias("rule"), F.col("trade_id").alias("key"), "pos", "name", "currency_id")
-    by_slug = details.filter(F.col("name").isNotNull()).select(
-        "payload_id", F.lit("slug").alias("rule"), slug(F.col("name")).alias("key"), "pos", "name", "currency_id")
-    stacked = by_name.unionByName(by_id).unionByName(by_trade).unionByName(by_slug)
+    keys = F.array(
+        F.struct(F.lit("name").alias("rule"), F.col("name").alias("key")),
+        F.struct(F.lit("id").alias("rule"), F.col("currency_id").cast("string").alias("key")),
+        F.struct(F.lit("slug").alias("rule"), F.col("trade_id").alias("key")),
+        F.struct(F.lit("slug").alias("rule"), slug(F.col("name")).alias("key")))
+    stacked = (details.select("payload_id", "pos", "name", "currency_id", F.explode(keys).alias("_k"))
+               .select("payload_id", F.col("_k.rule").alias("rule"), F.col("_k.key").alias("key"),
+                       "pos", "name", "currency_id")
+               .filter(F.col("key").isNotNull()))
     # The name rule keeps the last matching detail, the others the first.
     rank_pos = F.when(F.col("rule") == "name", F.col("pos")).otherwise(-F.col("pos"))
     winners = (stacked.groupBy("payload_id", "rule", "key")

@@ -81,10 +81,14 @@ def arbitrage_batch(lines: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def poll_index(lines: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per currency poll: payload_id, league, polled_at (from lines or details)."""
-    return (lines.select("payload_id", "league", "polled_at")
-            .unionByName(details.select("payload_id", "league", "polled_at"))
-            .dropDuplicates(["payload_id"]))
+    """One row per currency poll: payload_id, league, polled_at (from lines or details).
+
+    A plain three-column distinct: it aggregates by hash with an empty buffer,
+    and each side is reduced map-side before the union's rows are shuffled.
+    """
+    return (lines.select("payload_id", "league", "polled_at").distinct()
+            .unionByName(details.select("payload_id", "league", "polled_at").distinct())
+            .distinct())
 
 
 def newest_polls(polls: DataFrame, group: list[str]) -> DataFrame:

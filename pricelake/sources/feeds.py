@@ -223,30 +223,40 @@ ITEM_KEYS = {
 }
 
 
+def _merged_item_schema() -> T.StructType:
+    """Every item-feed line field once (a key has the same type in every feed that has it)."""
+    fields: dict[str, T.StructField] = {}
+    for schema in ITEM_FEED_SCHEMAS.values():
+        for field in schema.fields:
+            fields.setdefault(field.name, field)
+    return T.StructType(list(fields.values()))
+
+
 def parse_item_documents(docs: DataFrame) -> DataFrame:
-    """Gem, card and unique-item documents as raw item lines, one branch per feed schema."""
-    out = None
-    for feed, schema in ITEM_FEED_SCHEMAS.items():
-        fields = set(schema.fieldNames())
-        branch = (docs.filter((F.col("feed") == feed) & reject_reason(F.col("body")).isNull())
-                  .select("doc_id", "feed", "league", "requested_at", "landed_at",
-                          F.posexplode(F.from_json("body", RAW_LINES).getField("lines"))
-                          .alias("line_pos", "_text"))
-                  .withColumns({"l": F.from_json("_text", schema), "_v": F.try_parse_json("_text")}))
-        cols = []
-        for name, dtype in ITEM_COLUMNS:
-            key = ITEM_KEYS[name]
-            if key not in fields:
-                source = F.lit(None)
-            elif isinstance(dtype, T.StringType):
-                source = json_field(F.col("_v"), key, "string")
-            else:
-                source = F.col(f"l.{key}")
-            cols.append(source.cast(dtype).alias(name))
-        branch = branch.select("doc_id", F.col("line_pos").cast("int"), "feed", "league",
-                               "requested_at", "landed_at", *cols)
-        out = branch if out is None else out.unionByName(branch)
-    return out
+    """Gem, card and unique-item documents as raw item lines.
+
+    One scan and one parse for every item feed: lines are read with the merged
+    schema, and a field is kept only for the feeds whose own schema has it, so
+    each feed reads exactly its explicit schema.
+    """
+    merged = _merged_item_schema()
+    items = (docs.filter(F.col("feed").isin(*ITEM_FEED_SCHEMAS) & reject_reason(F.col("body")).isNull())
+             .select("doc_id", "feed", "league", "requested_at", "landed_at",
+                     F.posexplode(F.from_json("body", RAW_LINES).getField("lines"))
+                     .alias("line_pos", "_text"))
+             .withColumns({"l": F.from_json("_text", merged), "_v": F.try_parse_json("_text")}))
+    cols = []
+    for name, dtype in ITEM_COLUMNS:
+        key = ITEM_KEYS[name]
+        feeds = [feed for feed, schema in ITEM_FEED_SCHEMAS.items() if key in schema.fieldNames()]
+        if isinstance(dtype, T.StringType):
+            value = json_field(F.col("_v"), key, "string")
+        else:
+            value = F.col(f"l.{key}")
+        source = F.when(F.col("feed").isin(*feeds), value) if feeds else F.lit(None)
+        cols.append(source.cast(dtype).alias(name))
+    return items.select("doc_id", F.col("line_pos").cast("int"), "feed", "league",
+                        "requested_at", "landed_at", *cols)
 
 
 def with_item_defaults(items: DataFrame) -> DataFrame:

@@ -27,15 +27,21 @@ def detail_by_name(details: DataFrame) -> DataFrame:
 def enrich_by_name(lines: DataFrame, details: DataFrame) -> DataFrame:
     """Left-join currency id, icon and trade id by exact name within the same poll.
 
-    Lines with a NULL name or no match keep NULLs in the three columns.
+    Lines with a NULL name or no match keep NULLs in the three columns. NULL
+    names never match, so those lines carry their line position as an extra
+    join key (named lines carry 0 on both sides): a poll full of unnamed lines
+    is spread over the shuffle instead of landing in one task.
     """
-    winners = detail_by_name(details)
-    joined = lines.join(
+    winners = detail_by_name(details).withColumn("_spread", F.lit(0))
+    keyed = lines.withColumn("_spread", F.when(F.col("currency_type_name").isNull(), F.col("line_pos"))
+                             .otherwise(F.lit(0)))
+    joined = keyed.join(
         winners,
-        (lines["payload_id"] == winners["payload_id"])
-        & (lines["currency_type_name"] == winners["_detail_name"]),
+        (keyed["payload_id"] == winners["payload_id"])
+        & (keyed["currency_type_name"] == winners["_detail_name"])
+        & (keyed["_spread"] == winners["_spread"]),
         "left")
-    return joined.drop(winners["payload_id"]).drop("_detail_name")
+    return joined.drop(winners["payload_id"]).drop("_detail_name").drop(keyed["_spread"]).drop(winners["_spread"])
 
 
 def slug(name_col):

@@ -40,8 +40,14 @@ def recent(df: DataFrame, as_of: datetime, lookback: str, time_col: str = "polle
 
     League equality is exact (case and spaces matter). The predicate is a plain
     comparison on the stored column, so Parquet row groups are skipped by it.
+    On a stored history partitioned by ``snapshot_date`` (the UTC date of the
+    same time column) the date bound is added too, so whole partitions outside
+    the lookback are never listed or read.
     """
-    out = df.filter(F.col(time_col) >= since(as_of, lookback))
+    bound = since(as_of, lookback)
+    out = df.filter(F.col(time_col) >= bound)
+    if "snapshot_date" in df.columns and time_col in ("polled_at", "extracted_at"):
+        out = out.filter(F.col("snapshot_date") >= F.to_date(bound))
     if league is not None:
         out = out.filter(F.col("league") == F.lit(league))
     return out

@@ -133,3 +133,22 @@ def test_plan_shape(spark, long_metadata, name):
             for column in ("polled_at", "league", "feed"):
                 if f"{column}#" in data_filters:
                     assert column in pushed, f"{name}: filter on {column} not pushed: {node}"
+
+
+def test_lookback_prunes_date_partitions_of_a_stored_history(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from pricelake.functions.common import recent
+    from pricelake.sources.tables import read_partitioned
+    quotes = currency.currency_snapshot_load(spark, data_dir("odd")).withColumn(
+        "snapshot_date", F.to_date("extracted_at"))
+    quotes.write.partitionBy("league", "snapshot_date").parquet(str(tmp_path / "q"))
+    history = read_partitioned(spark, str(tmp_path / "q"))
+    as_of = datetime(2026, 6, 30, tzinfo=timezone.utc)
+    pruned = recent(history, as_of, "2 hours", "extracted_at")
+    scan = [line for line in plan_lines(pruned) if "FileScan" in line][0]
+    assert "snapshot_date" in scan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    plain = history.filter(F.col("extracted_at") >= F.lit("2026-06-29 22:00:00").cast("timestamp"))
+    assert pruned.count() == plain.count() > 0

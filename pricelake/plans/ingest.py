@@ -117,14 +117,29 @@ MAX_NAME_LENGTH = 100
 MAX_PRICE = 1e7
 
 
-def validate_quotes(lines: DataFrame) -> DataFrame:
-    """Every landed row with its copy number and the first constraint it breaks (NULL if none).
-
-    Copies of a (payload_id, line_pos) are identical, so numbering them in any
-    order gives the same rows; the window partitions hold at most a few copies.
+def number_copies(lines: DataFrame, key: tuple[str, ...] = ("payload_id", "line_pos")) -> DataFrame:
+    """Every row with ``occurrence`` numbering the copies of its key 1..n.
+
+    Copies are identical, so any numbering gives the same rows. They are
+    numbered inside each input partition and offset by the copies the key has
+    in earlier partitions (one count per key and partition, a partial
+    aggregate). A key whose copies make up a large share of the input is thus
+    split over the partitions it came from; no task ever holds all its copies.
     """
-    w = Window.partitionBy("payload_id", "line_pos").orderBy(F.col("landed_at"))
-    priced = with_chaos_prices(lines).withColumn("occurrence", F.row_number().over(w))
+    tagged = lines.withColumn("_part", F.spark_partition_id())
+    counts = tagged.groupBy(*key, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*key, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = Window.partitionBy(*key, "_part").orderBy(F.col("landed_at"))
+    numbered = tagged.withColumn("_local", F.row_number().over(local))
+    return (numbered.join(offsets, [*key, "_part"])
+            .withColumn("occurrence", (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_before"))
+
+
+def validate_quotes(lines: DataFrame) -> DataFrame:
+    """Every landed row with its copy number and the first constraint it breaks (NULL if none)."""
+    priced = with_chaos_prices(number_copies(lines))
     name = F.col("currency_type_name")
     too_big = None
     for c in ("buy_price", "sell_price", "chaos_buy_price", "chaos_sell_price"):

@@ -8,7 +8,8 @@ DataFrame functions as the queries; the only additions are the writes.
 Layout under the store folder:
 
 * ``currency_quotes``, ``gem_quotes``, ``card_quotes``, ``unique_quotes``,
-  ``quarantine``: appended, partitioned by league and snapshot date;
+  ``quarantine``: appended, partitioned by league and snapshot date; a line
+  (or document) already stored is not appended again, so re-runs add nothing;
 * ``arbitrage``, ``profit_opportunities``, ``hourly_metrics``, ``leagues``:
   versioned tables (``version=<run_id>``), each run writes a whole new version;
 * ``exports/<feed>/run=<run_id>``: JSON copies of a run's rows;
@@ -30,7 +31,7 @@ from pricelake.plans import arbitrage, currency, gems, leagues, reports
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
 from pricelake.sources.sinks import (
-    append_partitioned, export_json, latest_version, log_run, new_run_id, write_report, write_version,
+    append_new, export_json, latest_version, log_run, new_run_id, write_report, write_version,
 )
 from pricelake.sources.tables import currency_lines, gem_lines, read_table
 
@@ -61,10 +62,10 @@ def ingest_currency_documents(spark: SparkSession, data_dir: str, store: str,
     docs = read_table(spark, data_dir, "feed_documents").filter(F.col("feed") == "currency")
 
     def work() -> int:
-        append_partitioned(rejected_documents(docs, dated=True), f"{store}/quarantine")
+        append_new(rejected_documents(docs, dated=True), f"{store}/quarantine", ("doc_id",))
         quotes = currency_document_quotes(docs, dated=True).persist()
         try:
-            rows = append_partitioned(quotes, f"{store}/currency_quotes")
+            rows = append_new(quotes, f"{store}/currency_quotes", ("doc_id", "line_pos"))
             export_json(quotes.drop("snapshot_date"), f"{store}/exports/currency", run_id)
         finally:
             quotes.unpersist()
@@ -86,9 +87,12 @@ def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
         feed_docs = docs.filter(F.col("feed") == feed)
 
         def work(feed_docs=feed_docs, table=table) -> int:
-            append_partitioned(rejected_documents(feed_docs, dated=True), f"{store}/quarantine")
-            rows = item_document_quotes(feed_docs, dated=True).select(*ITEM_OUTPUT, "snapshot_date")
-            return append_partitioned(rows, f"{store}/{table}")
+            append_new(rejected_documents(feed_docs, dated=True), f"{store}/quarantine", ("doc_id",))
+            rows = item_document_quotes(feed_docs, dated=True).select(*ITEM_OUTPUT, "snapshot_date").persist()
+            try:
+                return append_new(rows, f"{store}/{table}", ("doc_id", "line_pos"))
+            finally:
+                rows.unpersist()
 
         counts[feed] = _step(spark, store, run_id, step, work)
     return counts

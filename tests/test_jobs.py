@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pricelake.plans import arbitrage, ingest, jobs, reports
 from pricelake.sources.sinks import latest_version
+from pricelake.sources.tables import read_partitioned
 from tests.conftest import assert_frames_match, data_dir
 
 AS_OF = datetime(2026, 6, 30, tzinfo=timezone.utc)
@@ -15,11 +16,16 @@ def test_pipeline_twice_appends_quotes_and_replaces_derived_tables(spark, tmp_pa
     folder, store = data_dir("odd"), str(tmp_path / "store")
     first = jobs.run_pipeline(spark, folder, store, AS_OF, run_id=1)
     second = jobs.run_pipeline(spark, folder, store, AS_OF, run_id=2)
-    assert first == second
     expected_quotes = ingest.currency_document_ingest(spark, folder)
-    assert first["currency"] == expected_quotes.count()
-    stored = spark.read.parquet(f"{store}/currency_quotes")
-    assert stored.count() == 2 * first["currency"]
+    assert first["currency"] == expected_quotes.count() > 0
+    # The second run finds every line stored already and appends nothing.
+    assert second["currency"] == 0
+    assert all(second[feed] == 0 for feed in ("gem", "card", "UniqueWeapon", "UniqueArmour",
+                                               "UniqueAccessory"))
+    stored = read_partitioned(spark, f"{store}/currency_quotes")
+    assert_frames_match(stored.select(*expected_quotes.columns).toPandas(), expected_quotes.toPandas())
+    assert {k: first[k] for k in ("arbitrage", "opportunities", "hourly_metrics", "market_report")} == \
+        {k: second[k] for k in ("arbitrage", "opportunities", "hourly_metrics", "market_report")}
     # Both runs replaced the same league days, so the table holds one copy of the batch.
     table = latest_version(spark, f"{store}/arbitrage")
     batch = arbitrage.arbitrage_run(spark, folder)
@@ -36,6 +42,7 @@ def test_pipeline_twice_appends_quotes_and_replaces_derived_tables(spark, tmp_pa
     assert (log.groupby("run_id").size() >= len(steps)).all()
     failed = log[log.status != "success"]
     assert (failed.error_message == "no rows").all(), failed.error_message.tolist()
+    assert (log[log.run_id == 1].status == "success").sum() >= 6
 
 
 def test_empty_batch_still_clears_its_day(spark):

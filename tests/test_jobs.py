@@ -81,3 +81,16 @@ def test_old_rows_take_the_new_layout_with_a_default_league(spark):
     rows = evolve_schema(old, target).collect()
     assert [tuple(r) for r in rows] == [(1, "Unknown", "Orb", None)]
     assert evolve_schema(old, target).columns == target.columns
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    import json
+
+    from pricelake.__main__ import main
+    store = str(tmp_path / "store")
+    main(["market-report", "--data", data_dir("odd"), "--store", store, "--run-id", "5",
+          "--as-of", "2026-06-30T00:00:00"])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"job": "market-report", "rows": 1}
+    assert spark.read.json(f"{store}/reports/market/run=5").count() == 1
+    log = spark.read.parquet(f"{store}/run_log").collect()
+    assert [(r.extraction_type, r.status) for r in log] == [("market_summary", "success")]

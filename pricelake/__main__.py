@@ -25,11 +25,19 @@ JOBS = {
     "pipeline": lambda s, a: jobs.run_pipeline(s, a.data, a.store, a.as_of, a.run_id),
     "currency-ingest": lambda s, a: jobs.ingest_currency_documents(s, a.data, a.store, a.run_id),
     "item-ingest": lambda s, a: jobs.ingest_item_documents(s, a.data, a.store, a.run_id),
+    "currency-snapshots": lambda s, a: jobs.load_currency_snapshots(s, a.data, a.store, a.run_id),
+    "item-snapshots": lambda s, a: jobs.load_item_snapshots(s, a.data, a.store, a.run_id),
+    "currency-analytics": lambda s, a: jobs.refresh_currency_analytics(s, a.data, a.store, a.as_of, a.run_id),
     "arbitrage": lambda s, a: jobs.run_arbitrage(s, a.data, a.store, a.run_id),
     "gem-opportunities": lambda s, a: jobs.run_gem_opportunities(s, a.data, a.store, a.as_of, a.run_id),
-    "hourly-metrics": lambda s, a: jobs.refresh_hourly_metrics(s, a.data, a.store, a.run_id),
+    "currency-summary": lambda s, a: jobs.run_currency_summary(s, a.data, a.store, a.as_of, a.run_id),
     "market-report": lambda s, a: jobs.run_market_report(s, a.data, a.store, a.as_of, a.run_id),
+    "divine-rates": lambda s, a: jobs.refresh_divine_rates(s, a.data, a.store, a.as_of, a.run_id),
+    "league-seed": lambda s, a: jobs.seed_league_dimension(s, a.data, a.store, a.as_of, a.run_id),
     "league-changes": lambda s, a: jobs.apply_league_batch(s, a.data, a.store, a.run_id),
+    "league-deletes": lambda s, a: jobs.delete_league_batch(s, a.data, a.store, a.run_id),
+    "currency-details": lambda s, a: jobs.upsert_currency_dimension(s, a.data, a.store, a.as_of, a.run_id),
+    "validate-lines": lambda s, a: jobs.validate_currency_lines(s, a.data, a.store, a.run_id),
 }
 
 

@@ -26,20 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.functions.common import since
-from pricelake.plans import arbitrage, currency, gems, leagues, reports
+from pricelake.functions.common import recent, since, ts_lit
+from pricelake.plans import arbitrage, currency, gems, ingest, leagues, reports
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
 from pricelake.sources.sinks import (
-    append_new, export_json, latest_version, log_run, new_run_id, write_report, write_version,
+    append_new, append_partitioned, export_json, latest_version, log_run, new_run_id, unseen_rows,
+    write_report, write_version,
+)
+from pricelake.sources.tables import (
+    currency_lines, detail_lines, distinct_lines, read_partitioned, read_table,
 )
-from pricelake.sources.tables import currency_lines, gem_lines, read_table
 
 # Item feeds, the quote table each is appended to and its run-log step name.
 ITEM_TABLES = {
-    "gem": ("gem_quotes", "skill_gems"),
-    "card": ("card_quotes", "divination_cards"),
-    **{feed: ("unique_quotes", "unique_items") for feed in UNIQUE_FEEDS},
+    "gem": ("gem_quotes", "skill_gem_documents"),
+    "card": ("card_quotes", "divination_card_documents"),
+    **{feed: ("unique_quotes", "unique_item_documents") for feed in UNIQUE_FEEDS},
 }
 
 
@@ -71,7 +74,7 @@ def ingest_currency_documents(spark: SparkSession, data_dir: str, store: str,
             quotes.unpersist()
         return rows
 
-    return _step(spark, store, run_id, "currency", work)
+    return _step(spark, store, run_id, "currency_documents", work)
 
 
 def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
@@ -110,8 +113,30 @@ def replace_arbitrage_days(previous: DataFrame | None, batch: DataFrame, polled:
     return kept.unionByName(batch)
 
 
+# Largest magnitudes the stored arbitrage columns hold: decimal(15, 8) prices and
+# spread, decimal(8, 4) spread percentage.
+ARBITRAGE_LIMITS = {"buy_price_chaos": 1e7, "sell_price_chaos": 1e7, "spread_chaos": 1e7,
+                    "spread_percentage": 1e4}
+
+
+def split_overflows(rows: DataFrame, limits: dict[str, float]) -> tuple[DataFrame, DataFrame]:
+    """(rows that fit the stored decimals, rejected rows with the first column that does not)."""
+    reason = None
+    for column, limit in limits.items():
+        cond = F.abs(F.col(column)) >= F.lit(limit)
+        reason = F.when(cond, F.lit(f"{column}_out_of_range")) if reason is None \
+            else reason.when(cond, F.lit(f"{column}_out_of_range"))
+    checked = rows.withColumn("reject_reason", reason)
+    return (checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
+            checked.filter(F.col("reject_reason").isNotNull()))
+
+
 def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
-    """Score each league's newest currency poll and replace that league's day of results."""
+    """Score each league's newest currency poll and replace that league's day of results.
+
+    Rows whose figures do not fit the stored decimals are written to the rejects
+    instead; a JSON report gives the analysed and flagged counts per league.
+    """
     run_id = run_id or new_run_id()
     table = f"{store}/arbitrage"
 
@@ -122,39 +147,182 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
             .dropDuplicates(["payload_id"])
         # One row per league: the day its newest poll replaces.
         polled = polls.join(dates, "payload_id").select("league", "snapshot_date")
-        batch = arbitrage.arbitrage_run(spark, data_dir).join(polled, "league")
-        return write_version(replace_arbitrage_days(latest_version(spark, table), batch, polled),
-                             table, run_id)
+        scored = arbitrage.arbitrage_run(spark, data_dir).join(polled, "league").persist()
+        try:
+            batch, rejects = split_overflows(scored, ARBITRAGE_LIMITS)
+            rejects.write.mode("errorifexists").parquet(f"{store}/arbitrage_rejects/run={run_id}")
+            counts = polled.join(scored.groupBy("league").agg(
+                F.count(F.lit(1)).alias("analysed"),
+                F.count_if(F.col("arbitrage_opportunity")).alias("flagged")), "league", "left")
+            report = counts.agg(F.sort_array(F.collect_list(F.struct(
+                "league", "snapshot_date", F.coalesce("analysed", F.lit(0)).alias("analysed"),
+                F.coalesce("flagged", F.lit(0)).alias("flagged")))).alias("leagues"))
+            write_report(report, f"{store}/reports/arbitrage", run_id)
+            return write_version(replace_arbitrage_days(latest_version(spark, table), batch, polled),
+                                 table, run_id)
+        finally:
+            scored.unpersist()
 
     return _step(spark, store, run_id, "arbitrage_analysis", work)
 
 
 def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
                           run_id: int | None = None) -> int:
-    """Add the recent polls' best gem opportunities and drop those older than a day."""
+    """Store each league's best recent gem opportunities, keep one day of them, and report.
+
+    Stored opportunities created more than a day before ``as_of`` are dropped,
+    then the run's rows are added with their leveling details nested as
+    ``analysis_data``. A gem summary row per league is appended and the run's
+    opportunities are written as a JSON report.
+    """
     run_id = run_id or new_run_id()
     table = f"{store}/profit_opportunities"
 
     def work() -> int:
-        fresh = gems.gem_opportunities(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)
+        fresh = gems.gem_profit_run(spark, data_dir, as_of).select(
+            "league", "payload_id", "line_pos", "opportunity_type", "item_name", "item_variant",
+            "current_chaos_value", "profit_percentage", "confidence_score",
+            F.struct("gem_level", "gem_quality", "listing_count",
+                     F.lit("level_to_max").alias("strategy")).alias("analysis_data"),
+            ts_lit(as_of).alias("created_at"))
         previous = latest_version(spark, table)
+        kept = fresh
         if previous is not None:
-            fresh = fresh.join(previous.select("payload_id", "line_pos"), ["payload_id", "line_pos"],
-                               "left_anti")
-            fresh = previous.unionByName(fresh)
-        kept = fresh.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK))
-        return write_version(kept, table, run_id)
+            kept = previous.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK)).unionByName(
+                fresh.join(previous.select("payload_id", "line_pos"), ["payload_id", "line_pos"], "left_anti"))
+        rows = write_version(kept, table, run_id)
+        summary = gems.gem_summary(spark, data_dir, as_of).withColumn("run_id", F.lit(run_id).cast("bigint"))
+        append_partitioned(summary.withColumn("created_at", ts_lit(as_of)), f"{store}/gem_summary", ())
+        write_report(fresh.agg(F.sort_array(F.collect_list(F.struct(
+            "league", "profit_percentage", "item_name", "payload_id", "line_pos"))).alias("opportunities")),
+            f"{store}/reports/gems", run_id)
+        return rows
 
     return _step(spark, store, run_id, "transform_gems", work)
 
 
-def refresh_hourly_metrics(spark: SparkSession, data_dir: str, store: str,
-                           run_id: int | None = None) -> int:
-    """Recompute the hourly currency rollup as a new version."""
+def load_currency_snapshots(spark: SparkSession, data_dir: str, store: str,
+                            run_id: int | None = None) -> int:
+    """Landed currency lines into the quote history, with both sides nested in ``trade_info``.
+
+    A line already stored is not appended again; the run's new rows are also
+    exported as JSON.
+    """
+    run_id = run_id or new_run_id()
+    path = f"{store}/currency_snapshots"
+
+    def work() -> int:
+        snap = currency.build_currency_snapshot(currency_lines(spark, data_dir), detail_lines(spark, data_dir))
+        rows = snap.select(*currency.SNAPSHOT_COLUMNS, "trade_info", "snapshot_date")
+        new = unseen_rows(rows, path, ("payload_id", "line_pos")).persist()
+        try:
+            written = append_partitioned(new, path)
+            export_json(new.drop("snapshot_date"), f"{store}/exports/currency_snapshots", run_id)
+        finally:
+            new.unpersist()
+        return written
+
+    return _step(spark, store, run_id, "currency", work)
+
+
+# Item class, its history table and its run-log step name.
+ITEM_SNAPSHOT_TABLES = {"gem": ("gem_snapshots", "skill_gems"),
+                        "card": ("card_snapshots", "divination_cards"),
+                        "unique": ("unique_snapshots", "unique_items")}
+
+
+def load_item_snapshots(spark: SparkSession, data_dir: str, store: str,
+                        run_id: int | None = None) -> dict[str, int]:
+    """Landed gem, card and unique lines into three histories; one log row and export per class."""
+    run_id = run_id or new_run_id()
+    items = ingest.item_snapshot_load(spark, data_dir).withColumn("snapshot_date", F.to_date("extracted_at"))
+    counts: dict[str, int] = {}
+    for item_class, (table, step) in ITEM_SNAPSHOT_TABLES.items():
+        def work(item_class=item_class, table=table) -> int:
+            rows = items.filter(F.col("item_class") == item_class)
+            new = unseen_rows(rows, f"{store}/{table}", ("payload_id", "line_pos")).persist()
+            try:
+                written = append_partitioned(new, f"{store}/{table}")
+                export_json(new.drop("snapshot_date"), f"{store}/exports/{table}", run_id)
+            finally:
+                new.unpersist()
+            return written
+
+        counts[item_class] = _step(spark, store, run_id, step, work)
+    return counts
+
+
+def refresh_currency_analytics(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
+                               run_id: int | None = None) -> int:
+    """Add analytics rows for the recent lines that have none, then refresh the hourly rollup.
+
+    Only lines without an analytics row are appended, so a second run adds
+    nothing. The rollup is then recomputed for the days that received rows.
+    """
     run_id = run_id or new_run_id()
-    return _step(spark, store, run_id, "transform_currency_analytics",
-                 lambda: write_version(currency.hourly_metrics_refresh(spark, data_dir),
-                                       f"{store}/hourly_metrics", run_id))
+    path = f"{store}/currency_analytics"
+
+    def work() -> int:
+        lines = distinct_lines(recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
+        rows = (currency.analytics_rows(lines).select(*currency.ANALYTICS_COLUMNS)
+                .withColumn("snapshot_date", F.to_date("extracted_at"))
+                .withColumn("run_id", F.lit(run_id).cast("bigint")))
+        written = append_new(rows, path, ("payload_id", "line_pos"))
+        refresh_hourly_days(spark, store, run_id)
+        return written
+
+    return _step(spark, store, run_id, "transform_currency_analytics", work)
+
+
+def refresh_hourly_days(spark: SparkSession, store: str, run_id: int) -> int:
+    """Recompute the hourly rollup for the days that received analytics rows in run ``run_id``.
+
+    Each refresh writes only those days, as version ``run_id`` of the rollup;
+    ``current_hourly_metrics`` reads the newest version of every hour. A day's
+    hours lie inside that day, so recomputing whole days is exact.
+    """
+    analytics = read_partitioned(spark, f"{store}/currency_analytics")
+    touched = analytics.filter(F.col("run_id") == F.lit(run_id)).select("snapshot_date").distinct()
+    days = analytics.join(touched, "snapshot_date", "left_semi")
+    return write_version(currency.hourly_rollup(days), f"{store}/hourly_metrics", run_id)
+
+
+def current_hourly_metrics(spark: SparkSession, store: str) -> DataFrame:
+    """The hourly rollup: for every (currency, league, hour), its row from the newest refresh."""
+    versions = spark.read.parquet(f"{store}/hourly_metrics")
+    keys = ["currency_name", "league", "hour"]
+    values = [c for c in versions.columns if c not in keys and c != "version"]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_v"))
+    return newest.select(*keys, "_v.*")
+
+
+def run_currency_summary(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
+                         run_id: int | None = None) -> int:
+    """Append the run's market summary row per league and write the summary report.
+
+    The report holds the summaries, the tier counts of the window's priced
+    quotes and each league's top ten by value and by listings. An empty window
+    appends nothing and is logged as an error, without failing the run.
+    """
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        summary = reports.currency_summary_run(spark, data_dir, as_of).select(
+            "*", F.lit(run_id).cast("bigint").alias("run_id"), ts_lit(as_of).alias("created_at"))
+        rows = append_partitioned(summary, f"{store}/market_summary", ())
+        window = currency.market_metrics(distinct_lines(
+            recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)))
+        tiers = window.groupBy("tier").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.sort_array(F.collect_list(F.struct("tier", "n"))).alias("tiers"))
+        tops = reports.top_currencies(spark, data_dir, as_of).agg(F.sort_array(F.collect_list(F.struct(
+            "league", "ranking", "rank", "currency_name", "value", "listings"))).alias("top"))
+        summaries = summary.agg(F.sort_array(F.collect_list(F.struct(*summary.columns))).alias("summaries"))
+        report = spark.range(1).select(summaries.scalar().alias("summaries"), tiers.scalar().alias("tiers"),
+                                       tops.scalar().alias("top_currencies"))
+        write_report(report, f"{store}/reports/currency", run_id)
+        return rows
+
+    return _step(spark, store, run_id, "transform_currency", work)
 
 
 def run_market_report(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -169,14 +337,27 @@ def run_market_report(spark: SparkSession, data_dir: str, store: str, as_of: dat
     return _step(spark, store, run_id, "market_summary", work)
 
 
+def refresh_divine_rates(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
+                         run_id: int | None = None) -> int:
+    """Recompute the rate-currency history as a new version of its derived table."""
+    run_id = run_id or new_run_id()
+    return _step(spark, store, run_id, "divine_rate_history",
+                 lambda: write_version(currency.divine_rate_history(spark, data_dir, as_of),
+                                       f"{store}/divine_rate_history", run_id))
+
+
+def _dimension(spark: SparkSession, store: str, name: str, data_dir: str, landed: str) -> DataFrame:
+    """The newest stored version of a dimension, or the landed table before the first version."""
+    current = latest_version(spark, f"{store}/{name}")
+    return read_table(spark, data_dir, landed) if current is None else current
+
+
 def apply_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
     """Apply the landed league change requests to the newest league dimension; write the rejects."""
     run_id = run_id or new_run_id()
 
     def work() -> int:
-        current = latest_version(spark, f"{store}/leagues")
-        if current is None:
-            current = read_table(spark, data_dir, "leagues")
+        current = _dimension(spark, store, "leagues", data_dir, "leagues")
         merged, rejects = leagues.apply_league_changes(current, read_table(spark, data_dir, "league_changes"))
         rejects.write.mode("errorifexists").parquet(f"{store}/league_change_rejects/run={run_id}")
         return write_version(merged, f"{store}/leagues", run_id)
@@ -184,14 +365,76 @@ def apply_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: i
     return _step(spark, store, run_id, "league_changes", work)
 
 
+def seed_league_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
+                          run_id: int | None = None) -> int:
+    """Add every league a landed poll names to the newest league dimension (a second run adds none)."""
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        current = _dimension(spark, store, "leagues", data_dir, "leagues")
+        seeded = leagues.seed_leagues(current, leagues.leagues_named_by_quotes(spark, data_dir), as_of)
+        return write_version(seeded, f"{store}/leagues", run_id)
+
+    return _step(spark, store, run_id, "league_seed", work)
+
+
+def delete_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
+    """Delete requested leagues that no quote names from the newest dimension; write the rejects."""
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        current = _dimension(spark, store, "leagues", data_dir, "leagues")
+        remaining, rejects = leagues.delete_unused_leagues(
+            current, read_table(spark, data_dir, "league_changes"), leagues.leagues_named_by_quotes(spark, data_dir))
+        rejects.write.mode("errorifexists").parquet(f"{store}/league_delete_rejects/run={run_id}")
+        return write_version(remaining, f"{store}/leagues", run_id)
+
+    return _step(spark, store, run_id, "league_deletes", work)
+
+
+def upsert_currency_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
+                              run_id: int | None = None) -> int:
+    """Upsert the landed detail rows into the newest currency dimension, written as a new version."""
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        current = _dimension(spark, store, "currency_details", data_dir, "currency_catalog")
+        merged = leagues.upsert_currency_details(current, read_table(spark, data_dir, "currency_detail_lines"),
+                                                 as_of)
+        return write_version(merged, f"{store}/currency_details", run_id)
+
+    return _step(spark, store, run_id, "currency_details", work)
+
+
+def validate_currency_lines(spark: SparkSession, data_dir: str, store: str,
+                            run_id: int | None = None) -> int:
+    """Write the landed currency lines that pass the stored constraints and the rejects, apart."""
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        checked = ingest.validate_quotes(currency_lines(spark, data_dir)).persist()
+        try:
+            checked.filter(F.col("reject_reason").isNotNull()).write.mode("errorifexists") \
+                .parquet(f"{store}/validation/rejects/run={run_id}")
+            valid = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "occurrence")
+            return write_version(valid, f"{store}/validation/valid", run_id)
+        finally:
+            checked.unpersist()
+
+    return _step(spark, store, run_id, "validation", work)
+
+
 def run_pipeline(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
                  run_id: int | None = None) -> dict[str, int]:
-    """One scheduled run: ingest, then arbitrage, gems and rollups, then the market report."""
+    """One scheduled run: loads, then analytics, arbitrage, gems and summaries, then the market report."""
     run_id = run_id or new_run_id()
     counts = {"currency": ingest_currency_documents(spark, data_dir, store, run_id)}
     counts.update(ingest_item_documents(spark, data_dir, store, run_id))
+    counts["currency_snapshots"] = load_currency_snapshots(spark, data_dir, store, run_id)
+    counts.update({f"{k}_snapshots": v for k, v in load_item_snapshots(spark, data_dir, store, run_id).items()})
+    counts["analytics"] = refresh_currency_analytics(spark, data_dir, store, as_of, run_id)
     counts["arbitrage"] = run_arbitrage(spark, data_dir, store, run_id)
     counts["opportunities"] = run_gem_opportunities(spark, data_dir, store, as_of, run_id)
-    counts["hourly_metrics"] = refresh_hourly_metrics(spark, data_dir, store, run_id)
+    counts["summaries"] = run_currency_summary(spark, data_dir, store, as_of, run_id)
     counts["market_report"] = run_market_report(spark, data_dir, store, as_of, run_id)
     return counts

@@ -170,8 +170,8 @@ def upsert_currency_details(catalog: DataFrame, incoming: DataFrame, as_of: date
     """
     winners = incoming.groupBy("currency_id").agg(F.max_by(
         F.struct("name", "icon", "trade_id"), F.struct("polled_at", "payload_id", "pos")).alias("_w"))
-    # currency_name is never NULL in the stored dimension, so it marks stored ids.
-    joined = catalog.join(winners, "currency_id", "full_outer")
+    # Stored rows are marked explicitly: an earlier upsert may have stored a NULL name.
+    joined = catalog.withColumn("_stored", F.lit(True)).join(winners, "currency_id", "full_outer")
     fresh = F.col("_w").isNotNull()
     now = ts_lit(as_of)
     return joined.select(
@@ -179,7 +179,7 @@ def upsert_currency_details(catalog: DataFrame, incoming: DataFrame, as_of: date
         F.when(fresh, F.col("_w.name")).otherwise(F.col("currency_name")).alias("currency_name"),
         F.when(fresh, F.col("_w.icon")).otherwise(F.col("icon_url")).alias("icon_url"),
         F.when(fresh, F.col("_w.trade_id")).otherwise(F.col("trade_id")).alias("trade_id"),
-        F.when(F.col("currency_name").isNotNull(), F.col("created_at")).otherwise(now).alias("created_at"),
+        F.when(F.col("_stored"), F.col("created_at")).otherwise(now).alias("created_at"),
         F.when(fresh, now).otherwise(F.col("updated_at")).alias("updated_at"))
 
 

@@ -49,30 +49,39 @@ def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = P
     computed once.
     """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append") \
-        .partitionBy(*partitions).parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(path)
     return int(obs.get["rows"])
 
 
+def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...],
+                partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
+    """The rows of ``df`` whose key is not stored under ``path`` yet.
+
+    Only the stored partitions the new rows fall in are read: the stored table
+    is semi-joined with the batch's partition values, which Spark turns into
+    dynamic partition pruning of the stored scan.
+    """
+    spark = df.sparkSession
+    if not _exists(spark, path):
+        return df
+    touched = df.select(*partitions).distinct()
+    # Read with the batch's own types: partition values stay as written, and
+    # a table whose earlier batches were all empty reads as empty.
+    schema = df.select(*key, *partitions).schema
+    stored = spark.read.schema(schema).parquet(path).join(touched, list(partitions), "left_semi")
+    return df.join(stored, [*partitions, *key], "left_anti")
+
+
 def append_new(df: DataFrame, path: str, key: tuple[str, ...],
                partitions: tuple[str, ...] = PARTITIONS) -> int:
     """Append only the rows whose key is not stored yet; returns the rows written.
 
-    A re-run of the same input, or a re-delivered poll, adds nothing. Only the
-    stored partitions the new rows fall in are read: the stored table is
-    semi-joined with the batch's partition values, which Spark turns into
-    dynamic partition pruning of the stored scan.
+    A re-run of the same input, or a re-delivered poll, adds nothing.
     """
-    spark = df.sparkSession
-    if _exists(spark, path):
-        touched = df.select(*partitions).distinct()
-        # Read with the batch's own types: partition values stay as written, and
-        # a table whose earlier batches were all empty reads as empty.
-        schema = df.select(*key, *partitions).schema
-        stored = (spark.read.schema(schema).parquet(path)
-                  .join(touched, list(partitions), "left_semi"))
-        df = df.join(stored, [*partitions, *key], "left_anti")
-    return append_partitioned(df, path, partitions)
+    return append_partitioned(unseen_rows(df, path, key, partitions), path, partitions)
 
 
 def write_version(df: DataFrame, table: str, run_id: int, partitions: tuple[str, ...] = ()) -> int:

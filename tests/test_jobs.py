@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pricelake.plans import arbitrage, ingest, jobs, reports
+from pricelake.plans import arbitrage, currency, ingest, jobs, reports
 from pricelake.sources.sinks import latest_version
 from pricelake.sources.tables import read_partitioned
 from tests.conftest import assert_frames_match, data_dir
@@ -19,30 +19,40 @@ def test_pipeline_twice_appends_quotes_and_replaces_derived_tables(spark, tmp_pa
     expected_quotes = ingest.currency_document_ingest(spark, folder)
     assert first["currency"] == expected_quotes.count() > 0
     # The second run finds every line stored already and appends nothing.
-    assert second["currency"] == 0
-    assert all(second[feed] == 0 for feed in ("gem", "card", "UniqueWeapon", "UniqueArmour",
-                                               "UniqueAccessory"))
+    appended = ["currency", "gem", "card", "UniqueWeapon", "UniqueArmour", "UniqueAccessory",
+                "currency_snapshots", "gem_snapshots", "card_snapshots", "unique_snapshots", "analytics"]
+    assert all(second[k] == 0 for k in appended), second
+    assert first["currency_snapshots"] == currency.currency_snapshot_load(spark, folder).count()
+    assert first["analytics"] == currency.currency_analytics_refresh(spark, folder, AS_OF).count() > 0
     stored = read_partitioned(spark, f"{store}/currency_quotes")
     assert_frames_match(stored.select(*expected_quotes.columns).toPandas(), expected_quotes.toPandas())
-    assert {k: first[k] for k in ("arbitrage", "opportunities", "hourly_metrics", "market_report")} == \
-        {k: second[k] for k in ("arbitrage", "opportunities", "hourly_metrics", "market_report")}
+    same = ["arbitrage", "opportunities", "summaries", "market_report"]
+    assert {k: first[k] for k in same} == {k: second[k] for k in same}
     # Both runs replaced the same league days, so the table holds one copy of the batch.
     table = latest_version(spark, f"{store}/arbitrage")
     batch = arbitrage.arbitrage_run(spark, folder)
     assert_frames_match(table.select(*batch.columns).toPandas(), batch.toPandas())
     opps = latest_version(spark, f"{store}/profit_opportunities")
-    assert opps.count() == opps.dropDuplicates(["payload_id", "line_pos"]).count()
+    assert opps.count() == opps.dropDuplicates(["payload_id", "line_pos"]).count() > 0
+    hourly = jobs.current_hourly_metrics(spark, store)
+    expected_hourly = currency.hourly_rollup(currency.currency_analytics_refresh(spark, folder, AS_OF))
+    assert_frames_match(hourly.select(*expected_hourly.columns).toPandas(), expected_hourly.toPandas())
     report = spark.read.json(f"{store}/reports/market/run=2").collect()
     expected = reports.market_report_run(spark, folder, AS_OF).collect()[0]
     assert len(report) == 1 and report[0].top_items == expected.top_items
+    summary = spark.read.json(f"{store}/reports/currency/run=1").collect()[0]
+    assert len(summary.summaries) == reports.currency_summary_run(spark, folder, AS_OF).count()
+    assert spark.read.parquet(f"{store}/market_summary").count() == 2 * len(summary.summaries)
     log = spark.read.parquet(f"{store}/run_log").toPandas()
-    steps = {"currency", "skill_gems", "divination_cards", "unique_items", "arbitrage_analysis",
-             "transform_gems", "transform_currency_analytics", "market_summary"}
+    steps = {"currency_documents", "skill_gem_documents", "divination_card_documents",
+             "unique_item_documents", "currency", "skill_gems", "divination_cards", "unique_items",
+             "transform_currency_analytics", "arbitrage_analysis", "transform_gems", "transform_currency",
+             "market_summary"}
     assert set(log.extraction_type) == steps
-    assert (log.groupby("run_id").size() >= len(steps)).all()
+    assert (log.groupby("run_id").size() == len(steps) + 2).all()
     failed = log[log.status != "success"]
     assert (failed.error_message == "no rows").all(), failed.error_message.tolist()
-    assert (log[log.run_id == 1].status == "success").sum() >= 6
+    assert (log[log.run_id == 1].status == "success").all(), log[log.run_id == 1]
 
 
 def test_empty_batch_still_clears_its_day(spark):
@@ -94,3 +104,41 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert spark.read.json(f"{store}/reports/market/run=5").count() == 1
     log = spark.read.parquet(f"{store}/run_log").collect()
     assert [(r.extraction_type, r.status) for r in log] == [("market_summary", "success")]
+
+
+def test_dimension_jobs_are_repeatable_and_write_rejects(spark, tmp_path):
+    from pricelake.plans import leagues
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    first = jobs.seed_league_dimension(spark, folder, store, AS_OF, run_id=1)
+    second = jobs.seed_league_dimension(spark, folder, store, AS_OF, run_id=2)
+    assert first == second == leagues.league_seed(spark, folder, AS_OF).count()
+    assert jobs.delete_league_batch(spark, folder, store, run_id=3) <= first
+    rejects = spark.read.parquet(f"{store}/league_delete_rejects/run=3")
+    assert set(rejects.columns) == {"change_id", "league_name", "action", "reason"}
+    once = jobs.upsert_currency_dimension(spark, folder, store, AS_OF, run_id=4)
+    v4 = latest_version(spark, f"{store}/currency_details").toPandas()
+    twice = jobs.upsert_currency_dimension(spark, folder, store, AS_OF, run_id=5)
+    v5 = latest_version(spark, f"{store}/currency_details").toPandas()
+    assert once == twice
+    assert_frames_match(v5, v4)
+
+
+def test_validation_job_splits_valid_rows_and_rejects(spark, tmp_path):
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    valid = jobs.validate_currency_lines(spark, folder, store, run_id=1)
+    rejects = spark.read.parquet(f"{store}/validation/rejects/run=1").count()
+    total = spark.read.parquet(f"{folder}/currency_lines.parquet").count()
+    assert valid + rejects == total and rejects > 0
+    assert jobs.refresh_divine_rates(spark, folder, store, AS_OF, run_id=1) == \
+        currency.divine_rate_history(spark, folder, AS_OF).count()
+
+
+def test_figures_beyond_the_stored_decimals_are_rejected(spark):
+    rows = spark.createDataFrame(
+        [(1, 2.0, 3.0, 1.0, 50.0), (2, 2.0, 3.0, 1.0, 12000.0), (3, 2e7, 3.0, 1.0, 5.0)],
+        "line_pos int, buy_price_chaos double, sell_price_chaos double, spread_chaos double, "
+        "spread_percentage double")
+    kept, rejected = jobs.split_overflows(rows, jobs.ARBITRAGE_LIMITS)
+    assert [r.line_pos for r in kept.collect()] == [1]
+    assert {r.line_pos: r.reject_reason for r in rejected.collect()} == {
+        2: "spread_percentage_out_of_range", 3: "buy_price_chaos_out_of_range"}

@@ -12,7 +12,8 @@ line is late:
   the rollup;
 * latest prices  - newest price per currency name, update mode, changelog;
 * document ingest - landed documents of every feed parsed into currency and
-  item quotes plus a quarantine, three exactly-once file sinks.
+  item quotes plus a quarantine; one read per micro-batch, three sinks that
+  each skip keys they already hold.
 
 Checkpoints and sinks live in folders the caller names; the ``run_*``
 functions put them in a fresh folder under the session's shared work folder.
@@ -29,6 +30,7 @@ from pricelake.functions.common import newest_key
 from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows, build_currency_snapshot
 from pricelake.plans.ingest import currency_document_quotes, item_document_quotes
 from pricelake.session import run_folder
+from pricelake.sources.sinks import append_new
 from pricelake.sources.feeds import rejected_documents
 from pricelake.sources.tables import read_partitioned, read_table, table_path
 
@@ -221,23 +223,26 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_document_ingest(docs: DataFrame, folder: str,
                           available_now: bool = True) -> list[StreamingQuery]:
-    """Parse landed documents into three partitioned file sinks: currency quotes, item quotes, quarantine.
+    """Parse landed documents into three partitioned sinks: currency quotes, item quotes, quarantine.
 
-    Each sink is its own exactly-once file-sink query with its own checkpoint,
-    so a restart resumes every sink without loss or duplicates.
+    One query reads each micro-batch once, keeps it while the three outputs are
+    written, and appends to each sink only the keys it does not hold yet. A
+    batch replayed after a failure therefore adds nothing it already wrote, so
+    a restart on the checkpoint resumes without loss or duplicates.
     """
-    outputs = {
-        "currency_quotes": currency_document_quotes(docs, dated=True),
-        "item_quotes": item_document_quotes(docs, dated=True),
-        "quarantine": rejected_documents(docs, dated=True),
-    }
-    queries = []
-    for name, df in outputs.items():
-        writer = (df.writeStream.format("parquet").partitionBy(*PARTITIONS)
-                  .option("path", f"{folder}/{name}")
-                  .option("checkpointLocation", f"{folder}/_checkpoints/{name}").outputMode("append"))
-        queries.append(_trigger(writer, available_now).start())
-    return queries
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            append_new(currency_document_quotes(batch, dated=True), f"{folder}/currency_quotes",
+                       ("doc_id", "line_pos"))
+            append_new(item_document_quotes(batch, dated=True), f"{folder}/item_quotes",
+                       ("doc_id", "line_pos"))
+            append_new(rejected_documents(batch, dated=True), f"{folder}/quarantine", ("doc_id",))
+        finally:
+            batch.unpersist()
+
+    writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{folder}/_checkpoint")
+    return [_trigger(writer, available_now).start()]
 
 
 def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,9 +148,14 @@ def test_analytics_stream_writes_each_on_time_line_once(spark, scale, tmp_path):
 @pytest.mark.parametrize("scale", SCALES)
 def test_document_stream_sinks_equal_batch_ingest(spark, scale, tmp_path):
     source = data_dir(scale)
-    land_in_chunks(source, "feed_documents", str(tmp_path), chunks=3, redeliver=None)
+    landed = land_in_chunks(source, "feed_documents", str(tmp_path), chunks=3, redeliver=None)
     folder = str(tmp_path / "out")
     docs = jobs.table_stream(spark, str(tmp_path), "feed_documents", files_per_trigger=1)
+    for q in jobs.start_document_ingest(docs, folder):
+        q.awaitTermination()
+    # Re-deliver documents in a new file and restart on the same checkpoint.
+    add_file(str(tmp_path), "feed_documents", landed.iloc[: max(1, len(landed) // 2)], 3)
+    docs = jobs.table_stream(spark, str(tmp_path), "feed_documents", files_per_trigger=1)
     for q in jobs.start_document_ingest(docs, folder):
         q.awaitTermination()
     cur = read_partitioned(spark, f"{folder}/currency_quotes").drop("snapshot_date")

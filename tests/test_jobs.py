@@ -142,3 +142,23 @@ def test_figures_beyond_the_stored_decimals_are_rejected(spark):
     assert [r.line_pos for r in kept.collect()] == [1]
     assert {r.line_pos: r.reject_reason for r in rejected.collect()} == {
         2: "spread_percentage_out_of_range", 3: "buy_price_chaos_out_of_range"}
+
+
+def test_hourly_rollup_stays_exact_across_runs_touching_different_days(spark, tmp_path):
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    # Each run reaches further back: it adds lines on earlier days and on a day
+    # an earlier run already rolled up, which must then be recomputed whole.
+    runs = [datetime(2026, 6, 29, 12, tzinfo=timezone.utc), datetime(2026, 6, 28, 1, tzinfo=timezone.utc),
+            datetime(2026, 6, 25, 0, 30, tzinfo=timezone.utc)]
+    added = [jobs.refresh_currency_analytics(spark, folder, store, as_of, run_id=i + 1)
+             for i, as_of in enumerate(runs)]
+    assert all(n > 0 for n in added), added
+    assert jobs.refresh_currency_analytics(spark, folder, store, runs[-1], run_id=4) == 0
+    # The run that added nothing touched no day, so it wrote no rollup rows.
+    versions = spark.read.parquet(f"{store}/hourly_metrics").select("version").distinct()
+    assert sorted(r.version for r in versions.collect()) == [1, 2, 3]
+    every_line = currency.currency_analytics_refresh(spark, folder, runs[-1])
+    assert read_partitioned(spark, f"{store}/currency_analytics").count() == every_line.count()
+    expected = currency.hourly_rollup(every_line)
+    hourly = jobs.current_hourly_metrics(spark, store)
+    assert_frames_match(hourly.select(*expected.columns).toPandas(), expected.toPandas())

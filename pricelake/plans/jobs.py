@@ -188,8 +188,11 @@ def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of:
         previous = latest_version(spark, table)
         kept = fresh
         if previous is not None:
-            kept = previous.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK)).unionByName(
-                fresh.join(previous.select("payload_id", "line_pos"), ["payload_id", "line_pos"], "left_anti"))
+            # Expire first, then add the fresh lines not among the rows kept, so a
+            # rerun adds nothing and a line whose stored row expired comes back.
+            live = previous.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK))
+            kept = live.unionByName(
+                fresh.join(live.select("payload_id", "line_pos"), ["payload_id", "line_pos"], "left_anti"))
         rows = write_version(kept, table, run_id)
         summary = gems.gem_summary(spark, data_dir, as_of).withColumn("run_id", F.lit(run_id).cast("bigint"))
         append_partitioned(summary.withColumn("created_at", ts_lit(as_of)), f"{store}/gem_summary", ())

@@ -162,3 +162,34 @@ def test_hourly_rollup_stays_exact_across_runs_touching_different_days(spark, tm
     expected = currency.hourly_rollup(every_line)
     hourly = jobs.current_hourly_metrics(spark, store)
     assert_frames_match(hourly.select(*expected.columns).toPandas(), expected.toPandas())
+
+
+def test_opportunities_expire_before_fresh_lines_are_added(spark, tmp_path):
+    from pricelake.plans import gems
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    key = ["payload_id", "line_pos"]
+    first, second = datetime(2026, 6, 28, 12, tzinfo=timezone.utc), datetime(2026, 6, 29, 13, tzinfo=timezone.utc)
+    third = datetime(2026, 6, 29, 14, tzinfo=timezone.utc)
+
+    def keys_at(as_of):
+        return {(r.payload_id, r.line_pos) for r in gems.gem_profit_run(spark, folder, as_of).select(*key).collect()}
+
+    def stored():
+        rows = latest_version(spark, f"{store}/profit_opportunities").select(*key, "created_at").collect()
+        return {(r.payload_id, r.line_pos): r.created_at for r in rows}
+
+    jobs.run_gem_opportunities(spark, folder, store, first, run_id=1)
+    assert set(stored()) == keys_at(first)
+    # More than a day later every stored row has expired, so the table is exactly
+    # the second run's list, including lines that were on the first list too.
+    jobs.run_gem_opportunities(spark, folder, store, second, run_id=2)
+    assert keys_at(first) & keys_at(second)
+    after_second = stored()
+    assert set(after_second) == keys_at(second)
+    # An hour later the second list is still live: only lines not on it are added.
+    jobs.run_gem_opportunities(spark, folder, store, third, run_id=3)
+    after_third = stored()
+    assert set(after_third) == keys_at(second) | keys_at(third)
+    assert all(after_third[k] == after_second[k] for k in after_second)
+    jobs.run_gem_opportunities(spark, folder, store, third, run_id=4)
+    assert stored() == after_third

@@ -62,17 +62,35 @@ def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...],
 
     Only the stored partitions the new rows fall in are read: the stored table
     is semi-joined with the batch's partition values, which Spark turns into
-    dynamic partition pruning of the stored scan.
+    dynamic partition pruning of the stored scan. Keys match null-safely. A row
+    with a NULL partition value is stored in the default partition folder,
+    which plain equality can never match, so such rows are matched null-safely
+    against those folders alone (a static partition filter).
     """
     spark = df.sparkSession
     if not _exists(spark, path):
         return df
-    touched = df.select(*partitions).distinct()
     # Read with the batch's own types: partition values stay as written, and
     # a table whose earlier batches were all empty reads as empty.
     schema = df.select(*key, *partitions).schema
-    stored = spark.read.schema(schema).parquet(path).join(touched, list(partitions), "left_semi")
-    return df.join(stored, [*partitions, *key], "left_anti")
+    stored = spark.read.schema(schema).parquet(path)
+    if not partitions:
+        return _anti_join(df, stored, [], list(key))
+    no_value = F.lit(False)
+    for c in partitions:
+        no_value = no_value | F.col(c).isNull()
+    valued = df.filter(~no_value)
+    touched = valued.select(*partitions).distinct()
+    known = stored.join(touched, list(partitions), "left_semi")
+    fresh = _anti_join(valued, known, list(partitions), list(key))
+    unplaced = _anti_join(df.filter(no_value), stored.filter(no_value), [], [*partitions, *key])
+    return fresh.unionByName(unplaced)
+
+
+def _anti_join(df: DataFrame, stored: DataFrame, equal: list[str], null_safe: list[str]) -> DataFrame:
+    """Rows of ``df`` with no stored row equal on ``equal`` and null-safely equal on ``null_safe``."""
+    cond = [df[c] == stored[c] for c in equal] + [df[c].eqNullSafe(stored[c]) for c in null_safe]
+    return df.join(stored, cond, "left_anti")
 
 
 def append_new(df: DataFrame, path: str, key: tuple[str, ...],

@@ -193,3 +193,39 @@ def test_opportunities_expire_before_fresh_lines_are_added(spark, tmp_path):
     assert all(after_third[k] == after_second[k] for k in after_second)
     jobs.run_gem_opportunities(spark, folder, store, third, run_id=4)
     assert stored() == after_third
+
+
+def test_rerun_after_a_partly_committed_run_stores_each_line_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pricelake.sources.sinks import append_partitioned
+    from pricelake.sources.tables import currency_lines, detail_lines
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    rows = currency.build_currency_snapshot(currency_lines(spark, folder), detail_lines(spark, folder)).select(
+        *currency.SNAPSHOT_COLUMNS, "trade_info", "snapshot_date")
+    # A run that died after one league's partition folders were committed.
+    league = sorted(r.league for r in rows.select("league").distinct().collect() if r.league is not None)[0]
+    done = append_partitioned(rows.filter(F.col("league") == league), f"{store}/currency_snapshots")
+    assert 0 < done < rows.count()
+    written = jobs.load_currency_snapshots(spark, folder, store, run_id=2)
+    assert done + written == rows.count()
+    stored = read_partitioned(spark, f"{store}/currency_snapshots")
+    assert stored.count() == stored.dropDuplicates(["payload_id", "line_pos"]).count() == rows.count()
+    assert jobs.load_currency_snapshots(spark, folder, store, run_id=3) == 0
+
+
+def test_rows_with_null_partition_values_or_keys_are_appended_once(spark, tmp_path):
+    from pricelake.sources.sinks import append_new
+    path = str(tmp_path / "quotes")
+    schema = "payload_id long, line_pos int, league string, d string"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema).selectExpr(
+            "payload_id", "line_pos", "league", "to_date(d) AS snapshot_date")
+
+    first = [(1, 0, "Ember", "2026-06-01"), (2, 0, None, "2026-06-02"), (3, None, "Hollow", "2026-06-03"),
+             (4, 0, None, None)]
+    assert append_new(batch(first), path, ("payload_id", "line_pos")) == 4
+    assert append_new(batch(first), path, ("payload_id", "line_pos")) == 0
+    more = first + [(5, 0, "Ember", "2026-06-01"), (6, 1, None, "2026-06-02")]
+    assert append_new(batch(more), path, ("payload_id", "line_pos")) == 2
+    assert spark.read.parquet(path).count() == 6

@@ -30,7 +30,7 @@ from pricelake.functions.common import newest_key
 from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows, build_currency_snapshot
 from pricelake.plans.ingest import currency_document_quotes, item_document_quotes
 from pricelake.session import run_folder
-from pricelake.sources.sinks import append_new
+from pricelake.sources.sinks import append_new, unseen_rows
 from pricelake.sources.feeds import rejected_documents
 from pricelake.sources.tables import read_partitioned, read_table, table_path
 
@@ -51,13 +51,6 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------- quote ingest
 
 def start_quote_ingest(lines: DataFrame, details: DataFrame, sink: str, checkpoint: str,
@@ -70,17 +63,12 @@ def start_quote_ingest(lines: DataFrame, details: DataFrame, sink: str, checkpoi
     the partitions the batch touches. A replayed batch and a re-delivered poll
     therefore add nothing.
     """
-    spark = lines.sparkSession
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             polls = batch.select("payload_id").distinct()
-            rows = build_currency_snapshot(batch, details.join(polls, "payload_id", "left_semi"))
-            if _path_exists(spark, sink):
-                stored = read_partitioned(spark, sink).select(
-                    "league", "snapshot_date", "payload_id", "line_pos")
-                rows = rows.join(stored, ["league", "snapshot_date", "payload_id", "line_pos"], "left_anti")
+            rows = unseen_rows(build_currency_snapshot(batch, details.join(polls, "payload_id", "left_semi")),
+                               sink, ("payload_id", "line_pos"))
             rows.drop("trade_info").write.mode("append").partitionBy(*PARTITIONS).parquet(sink)
         finally:
             batch.unpersist()

@@ -123,6 +123,10 @@ class BytePairCodec:
         owner: list[int] = []
         special: list[tuple[int, int]] = []
         for i, piece in enumerate(pieces):
+            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):  # one word, as most pieces are
+                words.append(piece.encode())
+                owner.append(i)
+                continue
             for k, part in enumerate(self.special.split(piece) if self.special else [piece]):
                 if k % 2:
                     special.append((len(words), self.added[part]))

@@ -26,7 +26,7 @@ WORD = regex.compile(
     f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 BLOCK_BYTES = 1 << 19
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 
 
 def cut(text: str, special: regex.Pattern | None = None) -> list[str]:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.bpe import decode_ids, encode_texts
+from pricelake.llm.duplicates import mark_exact_duplicates
+from pricelake.llm.lines import drop_frequent_lines
+from pricelake.llm.near_duplicates import mark_near_duplicates
 from pricelake.llm.packing import pack, token_pieces
 from pricelake.llm.token_counts import with_token_counts
 from pricelake.llm.vocabulary import vocabulary_path
@@ -19,6 +22,7 @@ from pricelake.sources.tables import read_table
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+SHARED_LINE_DOCUMENTS = 10
 
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +49,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(docs, vocabulary_path(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_ID)
     return pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def frequent_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_frequent_lines(docs, min_documents=SHARED_LINE_DOCUMENTS).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are alike in three quarters of their five-word shingles, and which one stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return mark_near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")

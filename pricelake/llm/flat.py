@@ -7,6 +7,8 @@ is no loop over words.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
@@ -45,14 +47,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts, A-Z lower-cased, end to end; and how many words each text has.
+@dataclass
+class Words:
+    """The words of many texts: their bytes in one array, and where each word starts and ends in it."""
+
+    data: np.ndarray
+    text_ends: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+
 
-    Words end at ASCII white space.
-    """
+def find_words(texts: pa.Array) -> Words:
+    """Words of all texts end to end, hashed with A-Z lower-cased. Words end at ASCII white space."""
     data, ends = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(data, ends, none, none, np.zeros(0, np.uint64), np.zeros(len(texts), np.int64))
     inside = ~np.isin(data, _SPACES)
     upper = (data >= 65) & (data <= 90)
     lower = np.where(upper, data + 32, data)
@@ -65,5 +77,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     up, down = _powers_up_to(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTER[lower] * up[:len(data)], dtype=np.uint64)])
-    words = mix((total[end] - total[start]) * down[start])
-    return words, np.diff(np.searchsorted(start, ends))
+    hashes = mix((total[end] - total[start]) * down[start])
+    return Words(data, ends, start, end, hashes, np.diff(np.searchsorted(start, ends)))
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the stretches between consecutive ``ends`` (the first is where the first one starts)."""
+    total = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
+    return np.diff(total[ends])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected_components
-from pricelake.llm.flat import mix, word_hashes
+from pricelake.llm.flat import find_words, mix
 from pricelake.llm.pieces import blocks
 from pricelake.llm.storage import stored
 
@@ -40,7 +40,8 @@ _FACTORS = mix(np.arange(101, TOKENS + 101, dtype=np.uint64)) | np.uint64(1)
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts end to end, and how many each text has."""
-    words, counts = word_hashes(texts)
+    found = find_words(texts)
+    words, counts = found.hashes, found.counts
     ends = np.cumsum(counts)
     joined = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
     for k in range(SHINGLE_WORDS):

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.bpe import decode_ids, encode_texts
 from pricelake.llm.duplicates import mark_exact_duplicates
+from pricelake.llm.language import train_language_model, with_language
 from pricelake.llm.lines import drop_frequent_lines
 from pricelake.llm.near_duplicates import mark_near_duplicates
 from pricelake.llm.packing import pack, token_pieces
+from pricelake.llm.quality import train_quality_scorer, with_quality
 from pricelake.llm.token_counts import with_token_counts
 from pricelake.llm.vocabulary import vocabulary_path
 from pricelake.sources.tables import read_table
@@ -68,3 +70,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are alike in three quarters of their five-word shingles, and which one stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return mark_near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a scorer that learned from the documents alone, and whether it is accepted."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_quality(docs, train_quality_scorer(docs)).select("doc_id", "quality", "accepted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that never saw the quarter of them that is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    model = train_language_model(docs.filter("not held_out"))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")

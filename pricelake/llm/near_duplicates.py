@@ -32,6 +32,7 @@ LEAF_SIZE = 64
 MAX_DEPTH = 10
 #: Sketches hold four bits of each token. Sets of similarity 0.75 differ in 32 of the 256 bits on average,
 #: with a deviation of 8, and unrelated ones in 128.
+EXPECTED_DIFFERING_BITS = 32
 MAX_DIFFERING_BITS = 76
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
@@ -114,9 +115,8 @@ def shingle_column(text: Column) -> Column:
     return of(text)
 
 
-def _alike(a: Column, b: Column) -> Column:
-    differing = sum((F.bit_count(F.get(a, k).bitwiseXOR(F.get(b, k))) for k in range(4)), F.lit(0))
-    return differing <= MAX_DIFFERING_BITS
+def _differing_bits(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(F.get(a, k).bitwiseXOR(F.get(b, k))) for k in range(4)), F.lit(0))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -152,7 +152,7 @@ def _similar_pairs(sets: DataFrame, trees: int) -> DataFrame:
         pairs = (small.join(outside, node)
                  .filter((F.col("component") != F.col("component_a"))
                          & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("a")))
-                         & _alike(F.col("sketch"), F.col("sketch_a")))
+                         & (_differing_bits(F.col("sketch"), F.col("sketch_a")) <= MAX_DIFFERING_BITS))
                  .select(F.greatest("id", "a").alias("a"), F.least("id", "a").alias("b")).distinct())
         found = pairs if found is None else found.unionByName(pairs)
         members = members.filter(F.col("others") > LEAF_SIZE).drop("main", "others")
@@ -181,14 +181,17 @@ def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", k
                      "classes")
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
 
-    # First links: every set with the smallest one in each tree's first node. They join large groups early.
+    # First links: every set with one hub, the smallest set of a first node. They join large groups early.
     members = (classes.select("id", "tokens", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
                .select("id", "sketch", "tree", _token(0).alias("node")))
     hubs = (members.groupBy("tree", "node").agg(F.min(F.struct("id", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1"))
-    stars = (members.join(hubs, ["tree", "node"])
-             .filter((F.col("id") != F.col("hub.id")) & _alike(F.col("sketch"), F.col("hub.sketch")))
-             .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
+    stars = (members.join(hubs, ["tree", "node"]).filter(F.col("id") != F.col("hub.id"))
+             .withColumn("bits", _differing_bits(F.col("sketch"), F.col("hub.sketch")))
+             .filter(F.col("bits") <= MAX_DIFFERING_BITS)
+             .groupBy(F.col("id").alias("a"))
+             .agg(F.min(F.struct(F.col("bits") > EXPECTED_DIFFERING_BITS, "hub.id")).alias("hub"))
+             .select("a", F.col("hub.id").alias("b")))
     links = stored(_confirmed(stored(stars, "pairs"), texts, percent), "links")
     groups = connected_components(links)
 

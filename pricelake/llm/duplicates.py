@@ -10,13 +10,15 @@ largest chunk are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.flat import text_bytes
 from pricelake.llm.storage import stored
 from pricelake.llm.text import lower_ascii
 
@@ -75,18 +77,21 @@ def fingerprints(data: np.ndarray, sizes: np.ndarray, modulus: int, base: int) -
     return out
 
 
-def fingerprint(text: Column) -> Column:
-    """Polynomial fingerprints of a text's UTF-8 bytes for each modulus, and the number of bytes."""
+def digests(text: Column, moduli: tuple[tuple[int, int], ...] = MODULI) -> Column:
+    """Fingerprint (a polynomial for each modulus, and the bytes) and SHA-256 of a text with A-Z lower-cased."""
 
-    @F.arrow_udf("struct<a bigint, b bigint, size bigint>")
+    @F.arrow_udf("struct<fingerprint array<bigint>, text_sha256 string>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = pa.array(texts, pa.large_binary()) if not len(texts) else texts.cast(pa.large_binary())
-            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+            data, ends = text_bytes(texts)
+            raw = data.tobytes().lower()  # of bytes, only A-Z have a lower case
             sizes = np.diff(ends)
-            parts = [fingerprints(data, sizes, modulus, base) for modulus, base in MODULI]
-            yield pa.StructArray.from_arrays([*(pa.array(p) for p in parts), pa.array(sizes)], ["a", "b", "size"])
+            parts = [fingerprints(np.frombuffer(raw, np.uint8), sizes, *m) for m in moduli]
+            named = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * (len(parts) + 1), pa.int32()),
+                                             pa.array(np.stack([*parts, sizes], axis=1).reshape(-1)))
+            view = memoryview(raw)
+            sha = [hashlib.sha256(view[x:y]).hexdigest() for x, y in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.StructArray.from_arrays([named, pa.array(sha, pa.string())], ["fingerprint", "text_sha256"])
 
     return of(text)
 
@@ -106,7 +111,7 @@ def colliding(texts: DataFrame, by: str = "fingerprint", text: str = "text") ->
 
 
 def mark_exact_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id",
-                          fingerprint: Callable[[Column], Column] = fingerprint) -> DataFrame:
+                          moduli: tuple[tuple[int, int], ...] = MODULI) -> DataFrame:
     """For each row: ``keep_id`` (largest ``key`` among equal texts), ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when they are identical after lower-casing A-Z; NULL counts
@@ -119,13 +124,13 @@ def mark_exact_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id"
     """
     made = ["keep_id", "group_size", "kept", "text_sha256"]
     rest = [c for c in df.columns if c not in (text, *made)]
-    texts = df.select(*rest, lower_ascii(F.coalesce(text, F.lit(""))).alias("text"))
-    marked = stored(texts.select(*rest, fingerprint(F.col("text")).alias("fingerprint"), F.sha2("text", 256).alias("text_sha256")),
-                    "duplicates")
+    marked = stored(df.select(*rest, digests(F.col(text), moduli).alias("_d")).select(*rest, "_d.*"), "duplicates")
     repeated = marked.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
-    compared = texts.select("text", fingerprint(F.col("text")).alias("fingerprint")).join(repeated, "fingerprint", "left_semi")
-    collisions = colliding(compared).withColumn("_collides", F.lit(True))
+    compared = (df.select(F.col(text).alias("text"), digests(F.col(text), moduli)["fingerprint"].alias("fingerprint"))
+                .join(repeated, "fingerprint", "left_semi")
+                .select("fingerprint", lower_ascii(F.coalesce("text", F.lit(""))).alias("text")))
     # Different texts under one fingerprint, if there ever are any, are told apart by their SHA-256.
+    collisions = stored(colliding(compared), "collisions").withColumn("_collides", F.lit(True))
     classes = (marked.join(collisions, "fingerprint", "left")
                .withColumn("_variant", F.when(F.col("_collides"), F.col("text_sha256")).otherwise(F.lit(""))).drop("_collides"))
     groups = classes.groupBy("fingerprint", "_variant").agg(F.max(key).alias("keep_id"),

@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(counts)
     joined = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
     for k in range(SHINGLE_WORDS):
-        joined = joined * np.uint64(0x100000001B3) + words[k:len(words) - SHINGLE_WORDS + 1 + k]
+        joined = joined * np.uint64(0x100000001B3) + words[k:k + len(joined)]
     joined = mix(joined)
     sets = []
     for end, n in zip(ends.tolist(), counts.tolist()):

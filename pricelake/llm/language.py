@@ -26,7 +26,7 @@ LONGEST_GRAM = 4
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 10_000
 TRAINING_ROWS = 10_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _models: dict[str, _Memory] = {}
@@ -44,17 +44,18 @@ class LanguageModel:
 
     name: str
     languages: list[str]
-    levels: list[dict[str, np.ndarray]]
+    levels: list[dict[str, tuple[float, ...]]]
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> tuple[float, ...]:
         known = self.levels[0].get(word)
         if known is not None:
             return known
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [self.levels[n][g] for g in grams(word, n) if g in self.levels[n]]
+            level = self.levels[n]
+            found = [level[g] for g in grams(word, n) if g in level]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(column) / len(found) for column in zip(*found))
+        return (0.0,) * len(self.languages)
 
 
 class _Memory:
@@ -67,17 +68,17 @@ class _Memory:
     def clear(self) -> None:
         self.code: dict[str, int] = {}
         # One column per language, then the number of words.
-        self.scores = np.zeros((1024, len(self.model.languages) + 1))
-
-    def learn(self, stretch: str) -> None:
-        at = len(self.code)
-        if at == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        words = _WORD.findall(stretch.lower())
-        if words:
-            self.scores[at, :-1] = np.sum([self.model.word_score(w) for w in words], axis=0)
-        self.scores[at, -1] = len(words)
-        self.code[stretch] = at
+        self.scores = np.zeros((0, len(self.model.languages) + 1))
+
+    def learn(self, stretches: list[str]) -> None:
+        rows = []
+        for stretch in stretches:
+            words = [stretch.lower()] if stretch.isalpha() else _WORD.findall(stretch.lower())
+            scores = [self.model.word_score(w) for w in words]
+            total = scores[0] if len(scores) == 1 else map(sum, zip(*scores)) if scores else (0.0,) * len(self.model.languages)
+            rows.append((*total, len(words)))
+        self.code.update(zip(stretches, range(len(self.code), len(self.code) + len(stretches))))
+        self.scores = np.concatenate([self.scores, np.array(rows, float).reshape(-1, self.scores.shape[1])])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         if len(self.code) > REMEMBERED_WORDS:
@@ -87,8 +88,7 @@ class _Memory:
         for text in texts:
             stretches += (text or "").split()
             ends.append(len(stretches))
-        for new in set(stretches).difference(self.code):
-            self.learn(new)
+        self.learn(list(set(stretches).difference(self.code)))
         codes = np.fromiter(map(self.code.__getitem__, stretches), np.int64, len(stretches))
         total = np.concatenate([np.zeros((1, self.scores.shape[1])), np.cumsum(self.scores[codes], axis=0)])
         total = total[ends[1:]] - total[ends[:-1]]
@@ -142,8 +142,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     levels = []
     for level in counts:
         total = np.sum(list(level.values()), axis=0) if level else 1.0
-        levels.append({item: np.log(n / total) for item, n in level.items()})
-    digest = f"{len(levels[0])}-{math.fsum(float(v.sum()) for v in levels[0].values()):.6f}"
+        levels.append({item: tuple(np.log(n / total).tolist()) for item, n in level.items()})
+    digest = f"{len(levels[0])}-{math.fsum(sum(v) for v in levels[0].values()):.6f}"
     return LanguageModel(digest, languages, levels)
 
 

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import argparse
 import json
+import sys
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.plans import jobs
@@ -59,7 +61,13 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    started = datetime.now(timezone.utc)
     print(json.dumps({"job": args.job, "rows": JOBS[args.job](spark, args)}))
+    failed = (spark.read.parquet(f"{args.store}/run_log")
+              .filter((F.col("extracted_at") >= F.lit(started)) & (F.col("status") == "error")
+                      & (F.col("error_message") != "no rows")))
+    if not failed.isEmpty():  # the other steps have run all the same
+        sys.exit(1)
 
 
 if __name__ == "__main__":

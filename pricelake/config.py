@@ -47,5 +47,6 @@ MIN_SIGNAL_SPREAD_PCT = 0.01
 HIGH_VALUE_CURRENCY = 100.0
 HIGH_VALUE_CARD = 50.0
 
-# Streaming lateness bound on poll time.
-STREAM_LATENESS = "2 hours"
+# Streaming lateness bound on poll time. A line is late beyond two hours, and a
+# watermark also drops what lies exactly on it, hence the extra millisecond.
+STREAM_LATENESS = "2 hours 1 millisecond"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.functions.common import round_half_away, zero_if_null
 
+INFINITY = float("inf")
+
 
 def confidence_score(lo: Column, hi: Column, pct: Column) -> Column:
     """Score from listing depth, side imbalance and spread size, clamped to 0..100.
@@ -32,7 +34,7 @@ def confidence_score(lo: Column, hi: Column, pct: Column) -> Column:
 def score_arbitrage(lines: DataFrame) -> DataFrame:
     """Score two-sided currency quotes for buy-sell arbitrage.
 
-    Keeps lines whose pay and receive values are both positive. Buying costs
+    Keeps lines whose pay and receive values are both positive and finite. Buying costs
     1 / pay.value chaos, selling yields receive.value; the spread is signed and
     relative to the buy price. Scores and flags use the unrounded figures; the
     reported prices and spread are rounded to 4 places and the percentage to 2.
@@ -42,7 +44,7 @@ def score_arbitrage(lines: DataFrame) -> DataFrame:
     pay_l = zero_if_null(F.col("pay.listing_count"))
     recv_l = zero_if_null(F.col("receive.listing_count"))
     scored = (
-        lines.filter((pay_v > 0) & (recv_v > 0))
+        lines.filter((pay_v > 0) & (recv_v > 0) & (pay_v < INFINITY) & (recv_v < INFINITY))
         .withColumn("_buy", F.lit(1.0) / pay_v)
         .withColumn("_sell", recv_v)
         .withColumn("_spread", F.col("_sell") - F.col("_buy"))

@@ -7,21 +7,29 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Beyond this magnitude a double has no fractional digits left to round, and
-# floor() would leave the range of a long.
-_ROUNDING_LIMIT = 1e15
-
 
 def round_half_away(col: Column | str, digits: int) -> Column:
-    """Round half away from zero to ``digits`` places: sign(x) * floor(|x| * 10^d + 0.5) / 10^d.
+    """Round half away from zero to ``digits`` places: sign(x) * whole(|x| * 10^d + 0.5) / 10^d.
+
+    All of it is done in doubles, so it holds at any magnitude; infinity and NaN stay as they are.
 
     Spark's ``round`` rounds the decimal text of a double, so it disagrees with
     this rule on values like 1.005; one formula keeps every report consistent.
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10**digits)
-    rounded = F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-    return F.when(F.abs(c) < F.lit(_ROUNDING_LIMIT), rounded).otherwise(c)
+    raised = F.abs(c) * F.lit(scale) + F.lit(0.5)
+    return F.nanvl(F.signum(c) * (raised - raised % F.lit(1.0)) / F.lit(scale), c.cast("double"))
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
+def utc_text(time: str) -> Column:
+    """A timestamp column as UTC text to the second, whatever the session's time zone."""
+    return F.expr(f"CAST(timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01') AS STRING)")
 
 
 def ts_lit(as_of: datetime) -> Column:
@@ -47,7 +55,7 @@ def recent(df: DataFrame, as_of: datetime, lookback: str, time_col: str = "polle
     bound = since(as_of, lookback)
     out = df.filter(F.col(time_col) >= bound)
     if "snapshot_date" in df.columns and time_col in ("polled_at", "extracted_at"):
-        out = out.filter(F.col("snapshot_date") >= F.to_date(bound))
+        out = out.filter(F.col("snapshot_date") >= utc_date(bound))
     if league is not None:
         out = out.filter(F.col("league") == F.lit(league))
     return out

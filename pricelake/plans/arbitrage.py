@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.functions.arbitrage import ARBITRAGE_COLUMNS, score_arbitrage
-from pricelake.functions.common import newest_first, recent
+from pricelake.functions.common import newest_first, recent, utc_date
 from pricelake.operators.ranking import top_k
 from pricelake.operators.resolve import resolve_currency
 from pricelake.sources.tables import currency_lines, detail_lines, distinct_lines
@@ -137,7 +137,7 @@ def arbitrage_day_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = currency_lines(spark, data_dir)
     details = detail_lines(spark, data_dir)
-    polls = poll_index(lines, details).withColumn("snapshot_date", F.to_date("polled_at"))
+    polls = poll_index(lines, details).withColumn("snapshot_date", utc_date("polled_at"))
     last = newest_polls(polls, ["league", "snapshot_date"])
     winners = last.select("payload_id", "snapshot_date")
     batch = arbitrage_batch(lines.join(winners.select("payload_id"), "payload_id", "left_semi"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pricelake import config
 from pricelake.functions.common import (
-    newest_first, newest_key, recent, round_half_away, since, ts_lit,
+    newest_first, newest_key, recent, round_half_away, since, ts_lit, utc_date,
 )
 from pricelake.functions.labels import (
     confidence_level, currency_tier, gap_grade, price_category,
@@ -143,7 +143,7 @@ def build_currency_snapshot(lines: DataFrame, details: DataFrame) -> DataFrame:
     return (packed
             .withColumn("currency_name", F.col("currency_type_name"))
             .withColumn("extracted_at", F.col("polled_at"))
-            .withColumn("snapshot_date", F.to_date("polled_at")))
+            .withColumn("snapshot_date", utc_date("polled_at")))
 
 
 SNAPSHOT_COLUMNS = [

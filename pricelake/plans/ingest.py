@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.common import utc_date
 from pricelake.functions.pricing import total_listing_count, with_chaos_prices
 from pricelake.sources.feeds import (
     parse_currency_documents, parse_item_documents, rejected_documents, with_item_defaults,
@@ -36,7 +37,7 @@ def currency_document_quotes(docs: DataFrame, dated: bool = False) -> DataFrame:
         F.coalesce(F.col("pay.value"), F.lit(0.0)).alias("pay_value"),
         F.coalesce(F.col("receive.value"), F.lit(0.0)).alias("receive_value"),
         total_listing_count().alias("total_listing_count"),
-        *([F.to_date("polled_at").alias("snapshot_date")] if dated else []))
+        *([utc_date("polled_at").alias("snapshot_date")] if dated else []))
 
 
 def currency_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ ITEM_OUTPUT = ["doc_id", "line_pos", "feed", "league", "item_name", "chaos_value
 
 def item_document_quotes(docs: DataFrame, dated: bool = False) -> DataFrame:
     """Item quote rows of gem, card and unique documents with feed defaults applied."""
-    extra = [F.to_date("requested_at").alias("snapshot_date")] if dated else []
+    extra = [utc_date("requested_at").alias("snapshot_date")] if dated else []
     return with_item_defaults(parse_item_documents(docs)).select(*ITEM_OUTPUT, *extra)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.functions.common import recent, since, ts_lit
+from pricelake.functions.common import recent, since, ts_lit, utc_date
 from pricelake.plans import arbitrage, currency, gems, ingest, leagues, reports
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
@@ -52,7 +52,7 @@ def _step(spark: SparkSession, store: str, run_id: int, name: str, work) -> int:
     try:
         rows = work()
     except Exception as exc:
-        log_run(spark, f"{store}/run_log", run_id, name, None, started, str(exc)[:1000])
+        log_run(spark, f"{store}/run_log", run_id, name, None, started, str(exc))
         return 0
     log_run(spark, f"{store}/run_log", run_id, name, rows, started)
     return rows
@@ -143,7 +143,7 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
     def work() -> int:
         lines = currency_lines(spark, data_dir).select("payload_id", "league", "polled_at")
         polls = arbitrage.newest_polls(lines, ["league"])
-        dates = lines.select("payload_id", F.to_date("polled_at").alias("snapshot_date")) \
+        dates = lines.select("payload_id", utc_date("polled_at").alias("snapshot_date")) \
             .dropDuplicates(["payload_id"])
         # One row per league: the day its newest poll replaces.
         polled = polls.join(dates, "payload_id").select("league", "snapshot_date")
@@ -183,7 +183,7 @@ def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of:
             "league", "payload_id", "line_pos", "opportunity_type", "item_name", "item_variant",
             "current_chaos_value", "profit_percentage", "confidence_score",
             F.struct("gem_level", "gem_quality", "listing_count",
-                     F.lit("level_to_max").alias("strategy")).alias("analysis_data"),
+                     F.lit("gem_leveling").alias("strategy")).alias("analysis_data"),
             ts_lit(as_of).alias("created_at"))
         previous = latest_version(spark, table)
         kept = fresh
@@ -238,7 +238,7 @@ def load_item_snapshots(spark: SparkSession, data_dir: str, store: str,
                         run_id: int | None = None) -> dict[str, int]:
     """Landed gem, card and unique lines into three histories; one log row and export per class."""
     run_id = run_id or new_run_id()
-    items = ingest.item_snapshot_load(spark, data_dir).withColumn("snapshot_date", F.to_date("extracted_at"))
+    items = ingest.item_snapshot_load(spark, data_dir).withColumn("snapshot_date", utc_date("extracted_at"))
     counts: dict[str, int] = {}
     for item_class, (table, step) in ITEM_SNAPSHOT_TABLES.items():
         def work(item_class=item_class, table=table) -> int:
@@ -268,7 +268,7 @@ def refresh_currency_analytics(spark: SparkSession, data_dir: str, store: str, a
     def work() -> int:
         lines = distinct_lines(recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
         rows = (currency.analytics_rows(lines).select(*currency.ANALYTICS_COLUMNS)
-                .withColumn("snapshot_date", F.to_date("extracted_at"))
+                .withColumn("snapshot_date", utc_date("extracted_at"))
                 .withColumn("run_id", F.lit(run_id).cast("bigint")))
         written = append_new(rows, path, ("payload_id", "line_pos"))
         refresh_hourly_days(spark, store, run_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.functions.common import newest_first, recent
+from pricelake.functions.common import newest_first, recent, utc_date, utc_text
 from pricelake.functions.labels import market_band
 from pricelake.functions.pricing import with_market_metrics
 from pricelake.operators.ranking import top_k, top_k_per_group
@@ -71,7 +71,7 @@ def summary_history(spark: SparkSession, data_dir: str, n: int = 30) -> DataFram
     w = Window.orderBy(F.col("polled_at").asc(), F.col("payload_id").asc())
     return newest.select(
         F.row_number().over(w).cast("int").alias("position"), "payload_id", "league",
-        F.to_date("polled_at").alias("summary_date"), "total_rows",
+        utc_date("polled_at").alias("summary_date"), "total_rows",
         F.coalesce(F.col("total_market_cap"), F.lit(0.0)).alias("total_market_cap"),
         F.coalesce(F.col("avg_value"), F.lit(0.0)).alias("avg_value"))
 
@@ -202,7 +202,7 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   ("currency", "gems", "cards", "overall")])).alias("source")))
     out = grid.join(per, ["source", "league"], "left")
     return out.select("source", "league", "latest",
-                      F.coalesce(F.date_format("latest", "yyyy-MM-dd HH:mm:ss"), F.lit("Never")).alias("latest_text"))
+                      F.coalesce(utc_text("latest"), F.lit("Never")).alias("latest_text"))
 
 
 def recent_runs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

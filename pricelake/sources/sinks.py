@@ -24,7 +24,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("extraction_type", T.StringType()),
     T.StructField("status", T.StringType()),
-    T.StructField("records_processed", T.IntegerType()),
+    T.StructField("records_processed", T.LongType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("execution_time_seconds", T.DoubleType()),
     T.StructField("extracted_at", T.TimestampType()),

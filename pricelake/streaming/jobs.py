@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import config
-from pricelake.functions.common import newest_key
+from pricelake.functions.common import newest_key, utc_date
 from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows, build_currency_snapshot
 from pricelake.plans.ingest import currency_document_quotes, item_document_quotes
 from pricelake.session import run_folder
@@ -105,7 +105,7 @@ def start_analytics(lines: DataFrame, sink: str, checkpoint: str,
     """
     deduped = (lines.withWatermark("polled_at", lateness)
                .dropDuplicatesWithinWatermark(["payload_id", "line_pos"]))
-    rows = analytics_rows(deduped).withColumn("snapshot_date", F.to_date("polled_at"))
+    rows = analytics_rows(deduped).withColumn("snapshot_date", utc_date("polled_at"))
     writer = (rows.select(*ANALYTICS_COLUMNS, "snapshot_date").writeStream.format("parquet")
               .partitionBy(*PARTITIONS).option("path", sink).option("checkpointLocation", checkpoint)
               .outputMode("append"))

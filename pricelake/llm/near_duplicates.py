@@ -8,6 +8,12 @@ of them lie outside its main component; otherwise it branches by the next token.
 Independent trees raise the share of links found: a pair of similarity 0.75 meets
 in a first node with probability 0.75 per tree. Pairs are screened by short
 sketches, and links are confirmed on the full sets.
+
+A sketch has two parts. The first holds, for each of 1024 slots, whether an odd
+number of shingles fall into it. Two sets differ in at least as many shingles as
+these bits differ, so this screen drops no pair that is similar enough, and tells
+texts of up to some 1500 words apart almost exactly. The second part, four bits of
+each minwise token, screens longer texts.
 """
 
 from __future__ import annotations
@@ -30,7 +36,10 @@ TOKENS = 64
 TREES = 12
 LEAF_SIZE = 64
 MAX_DEPTH = 10
-#: Sketches hold four bits of each token. Sets of similarity 0.75 differ in 32 of the 256 bits on average,
+PARITY_BITS = 1024
+#: Links to confirm are sent to all tasks up to this many (two integers each), else they are shuffled.
+BROADCAST_PAIRS = 1_000_000
+#: The second part of a sketch holds four bits of each token. Sets of similarity 0.75 differ in 32 of the 256 bits on average,
 #: with a deviation of 8, and unrelated ones in 128.
 EXPECTED_DIFFERING_BITS = 32
 MAX_DIFFERING_BITS = 76
@@ -88,7 +97,10 @@ def _signatures(texts: pa.Array) -> pa.StructArray:
         name[full, 1] = np.add.reduceat(mix(shingles), starts)
     least = mix(least)
     nibbles = (least >> np.uint64(60)).reshape(len(texts), 4, 16)
-    sketch = np.bitwise_or.reduce(nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+    tokens = np.bitwise_or.reduce(nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+    slot = np.repeat(np.arange(len(texts)) * PARITY_BITS, counts) + (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(slot, minlength=len(texts) * PARITY_BITS) & 1).astype(np.uint8)
+    sketch = np.concatenate([np.packbits(odd).view(np.uint64).reshape(len(texts), -1), tokens], axis=1)
 
     def rows(values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
         width = values.shape[1]
@@ -115,18 +127,38 @@ def shingle_column(text: Column) -> Column:
     return of(text)
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    return sum((F.bit_count(F.get(a, k).bitwiseXOR(F.get(b, k))) for k in range(4)), F.lit(0))
+def _differing_bits(first: int, last: int) -> Column:
+    """Bits that differ between ``sketch_a`` and ``sketch_b`` in a range of their integers."""
+    return sum((F.bit_count(F.get("sketch_a", k).bitwiseXOR(F.get("sketch_b", k))) for k in range(first, last)), F.lit(0))
+
+
+def _token_bits() -> Column:
+    """Bits that differ between the sketches' second parts."""
+    return _differing_bits(PARITY_BITS // 64, PARITY_BITS // 64 + 4)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sketches and sizes allow two sets to have ``percent`` of their union in common."""
+    differing = F.greatest(_differing_bits(0, PARITY_BITS // 64), F.abs(F.col("n_a") - F.col("n_b")))
+    return (((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+            & (_token_bits() <= MAX_DIFFERING_BITS))
+
+
+def _side(sets: DataFrame, side: str) -> DataFrame:
+    """What the screen needs of one side of a pair."""
+    return sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of ids whose full shingle sets have at least ``percent`` of their union in common."""
+    """The stored pairs (``a``, ``b``) of ids whose full shingle sets have at least ``percent`` of their union in common."""
+    spread = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda df: df
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(ids, "id").select("id", shingle_column(F.col("text")).alias("set")), "shingles")
+    sets = stored(texts.join(spread(ids), "id", "left_semi").select("id", shingle_column(F.col("text")).alias("set")), "shingles")
+    of_a = sets.withColumnsRenamed({"id": "a", "set": "set_a"}).join(spread(pairs), "a")
+    of_b = sets.withColumnsRenamed({"id": "b", "set": "set_b"}).join(spread(pairs), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-            .filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+    return (of_a.join(of_b, ["a", "b"])
+            .filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct())
 
 
 def _token(depth: int) -> Column:
@@ -134,11 +166,27 @@ def _token(depth: int) -> Column:
     return F.get("tokens", F.pmod(F.col("tree") * (5 if depth else 1) + depth * 13 * (F.col("tree") % 4 + 1), F.lit(TOKENS)))
 
 
-def _similar_pairs(sets: DataFrame, trees: int) -> DataFrame:
-    """Candidate links between different components, from all trees; ``sets`` has id, component, tokens, sketch."""
+def _first_nodes(sets: DataFrame, trees: int) -> DataFrame:
+    """Every set's first node in every tree; the columns of ``sets`` other than its tokens stay."""
+    return (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+            .withColumn("node", F.xxhash64(_token(0))).drop("tokens"))
+
+
+def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
+    """One candidate link per set, to a hub: the smallest set of one of its first nodes. They join large groups early."""
+    members = _first_nodes(classes.select("id", "tokens"), trees)
+    hubs = members.groupBy("tree", "node").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    pairs = members.join(hubs, ["tree", "node"]).filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_may_be_similar(percent))
+            .groupBy("a").agg(F.min(F.struct(_token_bits() > EXPECTED_DIFFERING_BITS, "b")).alias("hub"))
+            .select("a", F.col("hub.b").alias("b")))
+
+
+def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: int) -> DataFrame:
+    """Candidate links between different components, from all trees."""
     node = ["tree", "node"]
-    members = (sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-               .withColumn("node", F.xxhash64(_token(0))))
+    members = _first_nodes(classes.select("id", "tokens").join(groups, "id", "left")
+                           .select("id", F.coalesce("component", "id").alias("component"), "tokens"), trees)
     found = None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = (members.groupBy(*node, "component").agg(F.count(F.lit(1)).alias("n"))
@@ -146,19 +194,21 @@ def _similar_pairs(sets: DataFrame, trees: int) -> DataFrame:
                  .filter("total > main.n")
                  .select(*node, F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("others")))
         members = stored(members.join(sizes, node), "nodes")
-        small = members.filter((F.col("others") <= LEAF_SIZE) | F.lit(depth == MAX_DEPTH))
+        small = stored(members.filter((F.col("others") <= LEAF_SIZE) | F.lit(depth == MAX_DEPTH))
+                       .join(classes.select("id", "n_shingles", "sketch"), "id"), "leaves")
         outside = small.filter("component <> main").select(
-            *node, F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
-        pairs = (small.join(outside, node)
+            *node, F.col("component").alias("component_a"), F.col("id").alias("a"), F.col("n_shingles").alias("n_a"),
+            F.col("sketch").alias("sketch_a"))
+        pairs = (small.withColumnsRenamed({"id": "b", "n_shingles": "n_b", "sketch": "sketch_b"}).join(outside, node)
                  .filter((F.col("component") != F.col("component_a"))
-                         & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("a")))
-                         & (_differing_bits(F.col("sketch"), F.col("sketch_a")) <= MAX_DIFFERING_BITS))
-                 .select(F.greatest("id", "a").alias("a"), F.least("id", "a").alias("b")).distinct())
+                         & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("a"))) & _may_be_similar(percent))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
         found = pairs if found is None else found.unionByName(pairs)
         members = members.filter(F.col("others") > LEAF_SIZE).drop("main", "others")
         if depth == MAX_DEPTH or members.isEmpty():
             return found.distinct()
-        members = members.withColumn("node", F.xxhash64("node", _token(depth)))
+        members = (members.join(classes.select("id", "tokens"), "id")
+                   .withColumn("node", F.xxhash64("node", _token(depth))).drop("tokens"))
 
 
 def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id",
@@ -177,28 +227,12 @@ def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", k
     signed = stored(df.select(*rest, F.col(key).cast("bigint").alias("_id"), signatures(F.col(text)).alias("_s"))
                     .select(*rest, "_id", "_s.*"), "signatures")
     classes = stored(signed.filter("n_shingles > 0 and _id is not null").groupBy("name")
-                     .agg(F.min("_id").alias("id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")),
-                     "classes")
+                     .agg(F.min("_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens", "sketch"))), "classes")
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
 
-    # First links: every set with one hub, the smallest set of a first node. They join large groups early.
-    members = (classes.select("id", "tokens", "sketch", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-               .select("id", "sketch", "tree", _token(0).alias("node")))
-    hubs = (members.groupBy("tree", "node").agg(F.min(F.struct("id", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
-            .filter("n > 1"))
-    stars = (members.join(hubs, ["tree", "node"]).filter(F.col("id") != F.col("hub.id"))
-             .withColumn("bits", _differing_bits(F.col("sketch"), F.col("hub.sketch")))
-             .filter(F.col("bits") <= MAX_DIFFERING_BITS)
-             .groupBy(F.col("id").alias("a"))
-             .agg(F.min(F.struct(F.col("bits") > EXPECTED_DIFFERING_BITS, "hub.id")).alias("hub"))
-             .select("a", F.col("hub.id").alias("b")))
-    links = stored(_confirmed(stored(stars, "pairs"), texts, percent), "links")
-    groups = connected_components(links)
-
-    sets = (classes.join(groups, "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component"), "tokens", "sketch"))
-    more = _confirmed(stored(_similar_pairs(sets, trees), "pairs"), texts, percent)
-    groups = connected_components(links.unionByName(more))
+    links = stored(_confirmed(stored(_hub_pairs(classes, trees, percent), "pairs"), texts, percent), "links")
+    more = stored(_similar_pairs(classes, connected_components(links), trees, percent), "pairs")
+    groups = connected_components(links.unionByName(_confirmed(more, texts, percent)))
 
     named = (classes.select("name", "id").join(groups, "id", "left")
              .select("name", F.coalesce("component", "id").alias("component_id")))

@@ -34,7 +34,8 @@ SHINGLE_WORDS = 5
 #: Minwise tokens per set. Each tree starts at its own token and goes on to others' in its own order.
 TOKENS = 64
 TREES = 12
-LEAF_SIZE = 64
+#: A node is compared exhaustively when at most this many of its sets lie outside its main component.
+LEAF_SIZE = 512
 MAX_DEPTH = 10
 PARITY_BITS = 1024
 #: Links to confirm are sent to all tasks up to this many (two integers each), else they are shuffled.
@@ -166,17 +167,17 @@ def _token(depth: int) -> Column:
     return F.get("tokens", F.pmod(F.col("tree") * (5 if depth else 1) + depth * 13 * (F.col("tree") % 4 + 1), F.lit(TOKENS)))
 
 
-def _first_nodes(sets: DataFrame, trees: int) -> DataFrame:
-    """Every set's first node in every tree; the columns of ``sets`` other than its tokens stay."""
+def _first_nodes(sets: DataFrame, trees: int, *more: Column) -> DataFrame:
+    """Every set's first node in every tree, in place of its tokens, and ``more`` columns made from these."""
     return (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-            .withColumn("node", F.xxhash64(_token(0))).drop("tokens"))
+            .select(*(c for c in sets.columns if c != "tokens"), F.xxhash64("tree", _token(0)).alias("node"), *more))
 
 
 def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
     """One candidate link per set, to a hub: the smallest set of one of its first nodes. They join large groups early."""
     members = _first_nodes(classes.select("id", "tokens"), trees)
-    hubs = members.groupBy("tree", "node").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = members.join(hubs, ["tree", "node"]).filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    hubs = members.groupBy("node").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    pairs = members.join(hubs, "node").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
     return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_may_be_similar(percent))
             .groupBy("a").agg(F.min(F.struct(_token_bits() > EXPECTED_DIFFERING_BITS, "b")).alias("hub"))
             .select("a", F.col("hub.b").alias("b")))
@@ -184,31 +185,30 @@ def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
 
 def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: int) -> DataFrame:
     """Candidate links between different components, from all trees."""
-    node = ["tree", "node"]
+    path = F.array(*(_token(depth) for depth in range(1, MAX_DEPTH))).alias("path")
     members = _first_nodes(classes.select("id", "tokens").join(groups, "id", "left")
-                           .select("id", F.coalesce("component", "id").alias("component"), "tokens"), trees)
-    found = None
+                           .select("id", F.coalesce("component", "id").alias("component"), "tokens"), trees, path)
+    leaves = None
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = (members.groupBy(*node, "component").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy(*node).agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
+        sizes = (members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
                  .filter("total > main.n")
-                 .select(*node, F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("others")))
-        members = stored(members.join(sizes, node), "nodes")
-        small = stored(members.filter((F.col("others") <= LEAF_SIZE) | F.lit(depth == MAX_DEPTH))
-                       .join(classes.select("id", "n_shingles", "sketch"), "id"), "leaves")
-        outside = small.filter("component <> main").select(
-            *node, F.col("component").alias("component_a"), F.col("id").alias("a"), F.col("n_shingles").alias("n_a"),
-            F.col("sketch").alias("sketch_a"))
-        pairs = (small.withColumnsRenamed({"id": "b", "n_shingles": "n_b", "sketch": "sketch_b"}).join(outside, node)
-                 .filter((F.col("component") != F.col("component_a"))
-                         & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("a"))) & _may_be_similar(percent))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-        found = pairs if found is None else found.unionByName(pairs)
+                 .select("node", F.col("main.component").alias("main"), (F.col("total") - F.col("main.n")).alias("others")))
+        members = stored(members.join(sizes, "node"), "nodes")
+        small = (members.filter((F.col("others") <= LEAF_SIZE) | F.lit(depth == MAX_DEPTH))
+                 .select("id", "node", "component", "main"))
+        leaves = small if leaves is None else leaves.unionByName(small)
         members = members.filter(F.col("others") > LEAF_SIZE).drop("main", "others")
         if depth == MAX_DEPTH or members.isEmpty():
-            return found.distinct()
-        members = (members.join(classes.select("id", "tokens"), "id")
-                   .withColumn("node", F.xxhash64("node", _token(depth))).drop("tokens"))
+            break
+        members = members.withColumn("node", F.xxhash64("node", F.get("path", F.lit(depth - 1))))
+    sets = stored(leaves.join(classes.select("id", "n_shingles", "sketch"), "id"), "leaves")
+    names = {"id": "a", "component": "component_a", "n_shingles": "n_a", "sketch": "sketch_a"}
+    outside = sets.filter("component <> main").drop("main").withColumnsRenamed(names)
+    return (sets.withColumnsRenamed({"id": "b", "n_shingles": "n_b", "sketch": "sketch_b"}).join(outside, "node")
+            .filter((F.col("component") != F.col("component_a"))
+                    & ((F.col("component") == F.col("main")) | (F.col("b") < F.col("a"))) & _may_be_similar(percent))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id",

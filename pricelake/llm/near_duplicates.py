@@ -174,13 +174,19 @@ def _first_nodes(sets: DataFrame, trees: int, *more: Column) -> DataFrame:
 
 
 def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
-    """One candidate link per set, to a hub: the smallest set of one of its first nodes. They join large groups early."""
+    """At most two candidate links per set, to join large groups early.
+
+    The hubs are the smallest and the largest set of each first node. A set gets its closest hub, which is
+    similar enough if any is, and the smallest likely one, which many sets have in common.
+    """
     members = _first_nodes(classes.select("id", "tokens"), trees)
-    hubs = members.groupBy("node").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pairs = members.join(hubs, "node").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    hubs = members.groupBy("node").agg(F.array(F.min("id"), F.max("id")).alias("hubs")).filter("hubs[0] < hubs[1]")
+    pairs = (members.join(hubs, "node").select(F.col("id").alias("a"), F.explode("hubs").alias("b"))
+             .filter("a <> b").distinct())
     return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_may_be_similar(percent))
-            .groupBy("a").agg(F.min(F.struct(_token_bits() > EXPECTED_DIFFERING_BITS, "b")).alias("hub"))
-            .select("a", F.col("hub.b").alias("b")))
+            .groupBy("a").agg(F.min(F.struct(_differing_bits(0, PARITY_BITS // 64 + 4), "b")).alias("closest"),
+                              F.min(F.struct(_token_bits() > EXPECTED_DIFFERING_BITS, "b")).alias("smallest"))
+            .select("a", F.explode(F.array_distinct(F.array("closest.b", "smallest.b"))).alias("b")))
 
 
 def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: int) -> DataFrame:

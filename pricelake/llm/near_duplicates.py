@@ -176,11 +176,13 @@ def _first_nodes(sets: DataFrame, trees: int, *more: Column) -> DataFrame:
 def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
     """At most two candidate links per set, to join large groups early.
 
-    The hubs are the smallest and the largest set of each first node. A set gets its closest hub, which is
+    The hubs of a first node are its sets with the smallest and largest ids and hashed ids. A set gets its closest hub, which is
     similar enough if any is, and the smallest likely one, which many sets have in common.
     """
     members = _first_nodes(classes.select("id", "tokens"), trees)
-    hubs = members.groupBy("node").agg(F.array(F.min("id"), F.max("id")).alias("hubs")).filter("hubs[0] < hubs[1]")
+    hubs = members.groupBy("node").agg(
+        F.array(F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id"))).alias("hubs"))
+    hubs = hubs.filter("hubs[0] < hubs[1]")
     pairs = (members.join(hubs, "node").select(F.col("id").alias("a"), F.explode("hubs").alias("b"))
              .filter("a <> b").distinct())
     return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_may_be_similar(percent))

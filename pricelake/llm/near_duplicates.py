@@ -176,8 +176,8 @@ def _first_nodes(sets: DataFrame, trees: int, *more: Column) -> DataFrame:
 def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
     """At most two candidate links per set, to join large groups early.
 
-    The hubs of a first node are its sets with the smallest and largest ids and hashed ids. A set gets its closest hub, which is
-    similar enough if any is, and the smallest likely one, which many sets have in common.
+    The hubs of a first node are its sets with the smallest and largest ids and hashed ids. A set gets its closest hub,
+    most likely similar enough if any is, and the smallest likely one, which many sets have in common.
     """
     members = _first_nodes(classes.select("id", "tokens"), trees)
     hubs = members.groupBy("node").agg(

@@ -1,9 +1,10 @@
 """Landed feed documents: explicit schemas, parsing and quarantine reasons.
 
 A landed document is one HTTP response body per row (``feed_documents``).
-Bodies are parsed with ``from_json`` and a fixed schema per feed, so a field
-of the wrong type becomes NULL without losing its neighbours, and a document
-that cannot be read yields no lines and one quarantine row with a reason.
+A body is parsed once as a whole, strictly, and every element of its arrays with
+a fixed schema per feed, so a field of the wrong type becomes NULL without losing
+its neighbours. A document yields either its lines or one quarantine row with a
+reason; both rest on the same parse.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelake.functions.common import utc_date
+
 SIDE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("league_id", T.IntegerType()),
@@ -46,15 +49,8 @@ CURRENCY_LINE = T.StructType([
 ])
 
 
-# Documents are read in two steps: the top level with each array element kept
-# as raw JSON text, then every element with its own schema. One malformed
-# element (a number, a string, null) then gives one row of NULLs instead of
-# voiding the whole array.
-RAW_DOCUMENT = T.StructType([
-    T.StructField("lines", T.ArrayType(T.StringType())),
-    T.StructField("currencyDetails", T.ArrayType(T.StringType())),
-])
-RAW_LINES = T.StructType([T.StructField("lines", T.ArrayType(T.StringType()))])
+#: Texts such as "NaN" or "Infinity" are no numbers.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 _ITEM_COMMON = [
     T.StructField("name", T.StringType()),
@@ -101,19 +97,36 @@ ITEM_FEED_SCHEMAS = {
 }
 
 
+def parsed_body(body: Column) -> Column:
+    """The JSON object that a body consists of, as a map of variants; NULL if it is anything else.
+
+    The parser stops at the end of the first value and ignores what follows. So
+    the body is parsed inside an array, alone and with one more element: only if
+    it is exactly one value do these arrays have one and two elements.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]"))), "$", "array<variant>")
+    return F.when((F.size(alone) == 1) & (F.size(followed) == 2),
+                  F.try_variant_get(F.get(alone, 0), "$", "map<string,variant>"))
+
+
+def _elements(document: Column, key: str) -> Column:
+    """The array under ``key`` of a parsed body, or NULL if there is none."""
+    return F.try_variant_get(F.try_element_at(document, F.lit(key)), "$", "array<variant>")
 
 
 def reject_reason(body: Column) -> Column:
     """Why a document yields no lines, or NULL when its lines array is readable.
 
-    'no_body' for a NULL body; 'bad_json' when the body is not one JSON object
-    (truncated text, HTML pages, bare arrays); 'no_lines' when the object has no
-    ``lines`` key or its value is null or not an array.
+    'no_body' for a NULL body; 'bad_json' when the body is not exactly one JSON
+    object (truncated text, HTML pages, bare arrays, text after the object, a key
+    given twice); 'no_lines' when the object has no ``lines`` key or its value is
+    null or not an array.
     """
-    lines_text = F.get_json_object(body, "$.lines")
+    document = parsed_body(body)
     return (F.when(body.isNull(), F.lit("no_body"))
-            .when(F.json_object_keys(body).isNull(), F.lit("bad_json"))
-            .when(F.json_array_length(lines_text).isNull(), F.lit("no_lines")))
+            .when(document.isNull(), F.lit("bad_json"))
+            .when(_elements(document, "lines").isNull(), F.lit("no_lines")))
 
 
 def rejected_documents(docs: DataFrame, dated: bool = False) -> DataFrame:
@@ -121,7 +134,7 @@ def rejected_documents(docs: DataFrame, dated: bool = False) -> DataFrame:
 
     ``dated`` adds the request's UTC date as ``snapshot_date`` for partitioned sinks.
     """
-    extra = [F.to_date("requested_at").alias("snapshot_date")] if dated else []
+    extra = [utc_date("requested_at").alias("snapshot_date")] if dated else []
     return (docs.withColumn("reason", reject_reason(F.col("body")))
             .filter(F.col("reason").isNotNull())
             .select("doc_id", "feed", "league", "http_status", "reason", *extra))
@@ -147,8 +160,7 @@ def json_field(value: Column, key: str, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(field, "$", kind))
 
 
-def _detail_entry(text: Column) -> Column:
-    v = F.try_parse_json(text)
+def _detail_entry(v: Column) -> Column:
     return F.struct(json_field(v, "id", "bigint").alias("id"), json_field(v, "name", "string").alias("name"),
                     json_field(v, "icon", "string").alias("icon"),
                     json_field(v, "tradeId", "string").alias("tradeId"))
@@ -172,17 +184,17 @@ def parse_currency_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     every currency query unchanged. Lines also carry ``currency_id`` from the
     document's last detail entry of the same name.
     """
-    raw = (docs.filter((F.col("feed") == "currency") & reject_reason(F.col("body")).isNull())
+    raw = (docs.filter(F.col("feed") == "currency")
            .select(F.col("doc_id").alias("payload_id"), "league",
                    F.col("requested_at").alias("polled_at"), "landed_at",
-                   F.from_json("body", RAW_DOCUMENT).alias("doc")))
+                   parsed_body(F.col("body")).alias("doc")))
     parsed = raw.select(
-        "payload_id", "league", "polled_at", "landed_at", F.col("doc.lines").alias("lines"),
-        F.transform("doc.currencyDetails", _detail_entry).alias("details"))
+        "payload_id", "league", "polled_at", "landed_at", _elements(F.col("doc"), "lines").alias("lines"),
+        F.transform(_elements(F.col("doc"), "currencyDetails"), _detail_entry).alias("details")).filter("lines is not null")
     lines = parsed.select("payload_id", "league", "polled_at", "landed_at",
                           F.col("details").alias("_details"),
-                          F.posexplode("lines").alias("line_pos", "_text")).withColumns({
-        "l": F.from_json("_text", CURRENCY_LINE), "_v": F.try_parse_json("_text")}).withColumn(
+                          F.posexplode("lines").alias("line_pos", "_v")).withColumn(
+        "l", F.from_json(F.to_json("_v"), CURRENCY_LINE, STRICT_NUMBERS)).withColumn(
         "_name", json_field(F.col("_v"), "currencyTypeName", "string")).select(
         "payload_id", "league", "polled_at", "landed_at", F.col("line_pos").cast("int"),
         detail_id_by_name(F.col("_details"), F.col("_name")).alias("currency_id"),
@@ -240,11 +252,10 @@ def parse_item_documents(docs: DataFrame) -> DataFrame:
     each feed reads exactly its explicit schema.
     """
     merged = _merged_item_schema()
-    items = (docs.filter(F.col("feed").isin(*ITEM_FEED_SCHEMAS) & reject_reason(F.col("body")).isNull())
+    items = (docs.filter(F.col("feed").isin(*ITEM_FEED_SCHEMAS))
              .select("doc_id", "feed", "league", "requested_at", "landed_at",
-                     F.posexplode(F.from_json("body", RAW_LINES).getField("lines"))
-                     .alias("line_pos", "_text"))
-             .withColumns({"l": F.from_json("_text", merged), "_v": F.try_parse_json("_text")}))
+                     F.posexplode(_elements(parsed_body(F.col("body")), "lines")).alias("line_pos", "_v"))
+             .withColumn("l", F.from_json(F.to_json("_v"), merged, STRICT_NUMBERS)))
     cols = []
     for name, dtype in ITEM_COLUMNS:
         key = ITEM_KEYS[name]

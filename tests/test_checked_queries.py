@@ -179,6 +179,13 @@ ODD_BODIES = [
     (11, '{"lines": []}', None),
     (12, '{"lines": [{"currencyTypeName": 7, "chaosEquivalent": "high"}]}', None),
     (13, '{"lines": [1, "x", null, {"currencyTypeName": "Orb"}]}', None),
+    (14, '{"lines": "[1,2]"}', "no_lines"),
+    (15, '{"lines": [{"currencyTypeName": "Orb"}]} and more', "bad_json"),
+    (16, '{"lines": []}{"lines": []}', "bad_json"),
+    (17, '{"lines": []}]', "bad_json"),
+    (18, '{"lines": []}, null] {}', "bad_json"),
+    (19, '{"lines": ["{\\"currencyTypeName\\": \\"Orb\\"}"]}', None),
+    (20, '{"lines": [{"currencyTypeName": "Orb", "chaosEquivalent": "NaN", "pay": {"value": "Infinity"}}]}', None),
 ]
 
 

@@ -31,11 +31,11 @@ from pricelake.plans import arbitrage, currency, gems, ingest, leagues, reports
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
 from pricelake.sources.sinks import (
-    append_new, append_partitioned, export_json, latest_version, log_run, new_run_id, unseen_rows,
-    write_report, write_version,
+    append_new, append_partitioned, export_json, latest_version, log_run, new_run_id, run_folder,
+    unseen_rows, write_report, write_version,
 )
 from pricelake.sources.tables import (
-    currency_lines, detail_lines, distinct_lines, read_partitioned, read_table,
+    currency_lines, detail_lines, distinct_lines, gem_lines, read_partitioned, read_table,
 )
 
 # Item feeds, the quote table each is appended to and its run-log step name.
@@ -46,15 +46,20 @@ ITEM_TABLES = {
 }
 
 
-def _step(spark: SparkSession, store: str, run_id: int, name: str, work) -> int:
-    """Run one step, log its outcome, and return its row count (0 when it failed)."""
+def _step(spark: SparkSession, store: str, run_id: int, name: str, work, source: DataFrame) -> int:
+    """Run one step, log its outcome, and return its row count (0 when it failed).
+
+    A step that finds nothing new in its ``source`` succeeds with 0 rows. If the
+    source itself is empty, the log says so as an error, and the other steps go on.
+    """
     started = time.perf_counter()
     try:
         rows = work()
+        error = "no rows" if not rows and source.isEmpty() else None
     except Exception as exc:
         log_run(spark, f"{store}/run_log", run_id, name, None, started, str(exc))
         return 0
-    log_run(spark, f"{store}/run_log", run_id, name, rows, started)
+    log_run(spark, f"{store}/run_log", run_id, name, rows, started, error)
     return rows
 
 
@@ -74,7 +79,7 @@ def ingest_currency_documents(spark: SparkSession, data_dir: str, store: str,
             quotes.unpersist()
         return rows
 
-    return _step(spark, store, run_id, "currency_documents", work)
+    return _step(spark, store, run_id, "currency_documents", work, docs)
 
 
 def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
@@ -97,7 +102,7 @@ def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
             finally:
                 rows.unpersist()
 
-        counts[feed] = _step(spark, store, run_id, step, work)
+        counts[feed] = _step(spark, store, run_id, step, work, feed_docs)
     return counts
 
 
@@ -150,7 +155,7 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
         scored = arbitrage.arbitrage_run(spark, data_dir).join(polled, "league").persist()
         try:
             batch, rejects = split_overflows(scored, ARBITRAGE_LIMITS)
-            rejects.write.mode("errorifexists").parquet(f"{store}/arbitrage_rejects/run={run_id}")
+            rejects.write.mode("errorifexists").parquet(run_folder(spark, f"{store}/arbitrage_rejects", run_id))
             counts = polled.join(scored.groupBy("league").agg(
                 F.count(F.lit(1)).alias("analysed"),
                 F.count_if(F.col("arbitrage_opportunity")).alias("flagged")), "league", "left")
@@ -163,7 +168,7 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
         finally:
             scored.unpersist()
 
-    return _step(spark, store, run_id, "arbitrage_analysis", work)
+    return _step(spark, store, run_id, "arbitrage_analysis", work, currency_lines(spark, data_dir))
 
 
 def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -201,7 +206,7 @@ def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of:
             f"{store}/reports/gems", run_id)
         return rows
 
-    return _step(spark, store, run_id, "transform_gems", work)
+    return _step(spark, store, run_id, "transform_gems", work, recent(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
 def load_currency_snapshots(spark: SparkSession, data_dir: str, store: str,
@@ -219,13 +224,14 @@ def load_currency_snapshots(spark: SparkSession, data_dir: str, store: str,
         rows = snap.select(*currency.SNAPSHOT_COLUMNS, "trade_info", "snapshot_date")
         new = unseen_rows(rows, path, ("payload_id", "line_pos")).persist()
         try:
-            written = append_partitioned(new, path)
+            # Exported first: stored rows are never new again, so a run stopped in between would leave them out.
             export_json(new.drop("snapshot_date"), f"{store}/exports/currency_snapshots", run_id)
+            written = append_partitioned(new, path)
         finally:
             new.unpersist()
         return written
 
-    return _step(spark, store, run_id, "currency", work)
+    return _step(spark, store, run_id, "currency", work, currency_lines(spark, data_dir))
 
 
 # Item class, its history table and its run-log step name.
@@ -245,13 +251,13 @@ def load_item_snapshots(spark: SparkSession, data_dir: str, store: str,
             rows = items.filter(F.col("item_class") == item_class)
             new = unseen_rows(rows, f"{store}/{table}", ("payload_id", "line_pos")).persist()
             try:
-                written = append_partitioned(new, f"{store}/{table}")
                 export_json(new.drop("snapshot_date"), f"{store}/exports/{table}", run_id)
+                written = append_partitioned(new, f"{store}/{table}")
             finally:
                 new.unpersist()
             return written
 
-        counts[item_class] = _step(spark, store, run_id, step, work)
+        counts[item_class] = _step(spark, store, run_id, step, work, items.filter(F.col("item_class") == item_class))
     return counts
 
 
@@ -260,7 +266,8 @@ def refresh_currency_analytics(spark: SparkSession, data_dir: str, store: str, a
     """Add analytics rows for the recent lines that have none, then refresh the hourly rollup.
 
     Only lines without an analytics row are appended, so a second run adds
-    nothing. The rollup is then recomputed for the days that received rows.
+    nothing. The rollup is then recomputed for the days it lags behind on, also
+    those that an interrupted run left.
     """
     run_id = run_id or new_run_id()
     path = f"{store}/currency_analytics"
@@ -274,28 +281,36 @@ def refresh_currency_analytics(spark: SparkSession, data_dir: str, store: str, a
         refresh_hourly_days(spark, store, run_id)
         return written
 
-    return _step(spark, store, run_id, "transform_currency_analytics", work)
+    return _step(spark, store, run_id, "transform_currency_analytics", work,
+                 recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
 def refresh_hourly_days(spark: SparkSession, store: str, run_id: int) -> int:
-    """Recompute the hourly rollup for the days that received analytics rows in run ``run_id``.
+    """Recompute the hourly rollup for the days whose stored analytics rows it does not cover.
 
-    Each refresh writes only those days, as version ``run_id`` of the rollup;
+    The rows of every day are counted, and each refresh keeps these counts beside
+    its rollup, once that is complete. Days whose counts differ are stale, whichever
+    run stored their rows. Only they are written, as version ``run_id``;
     ``current_hourly_metrics`` reads the newest version of every hour. A day's
     hours lie inside that day, so recomputing whole days is exact.
     """
     analytics = read_partitioned(spark, f"{store}/currency_analytics")
-    touched = analytics.filter(F.col("run_id") == F.lit(run_id)).select("snapshot_date").distinct()
-    days = analytics.join(touched, "snapshot_date", "left_semi")
-    return write_version(currency.hourly_rollup(days), f"{store}/hourly_metrics", run_id)
+    counts = analytics.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+    covered = latest_version(spark, f"{store}/hourly_metrics_days")
+    stale = counts if covered is None else counts.join(covered, ["snapshot_date", "rows"], "left_anti")
+    days = analytics.join(stale.select("snapshot_date"), "snapshot_date", "left_semi")
+    written = write_version(currency.hourly_rollup(days), f"{store}/hourly_metrics", run_id)
+    write_version(counts, f"{store}/hourly_metrics_days", run_id)
+    return written
 
 
 def current_hourly_metrics(spark: SparkSession, store: str) -> DataFrame:
     """The hourly rollup: for every (currency, league, hour), its row from the newest refresh."""
-    versions = spark.read.parquet(f"{store}/hourly_metrics")
+    versions = read_partitioned(spark, f"{store}/hourly_metrics")
+    version = F.transform(F.split("version", "[.]"), lambda part: part.cast("bigint"))
     keys = ["currency_name", "league", "hour"]
     values = [c for c in versions.columns if c not in keys and c != "version"]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_v"))
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), version).alias("_v"))
     return newest.select(*keys, "_v.*")
 
 
@@ -325,7 +340,8 @@ def run_currency_summary(spark: SparkSession, data_dir: str, store: str, as_of:
         write_report(report, f"{store}/reports/currency", run_id)
         return rows
 
-    return _step(spark, store, run_id, "transform_currency", work)
+    return _step(spark, store, run_id, "transform_currency", work,
+                 recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
 def run_market_report(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -337,7 +353,7 @@ def run_market_report(spark: SparkSession, data_dir: str, store: str, as_of: dat
         write_report(reports.market_report_run(spark, data_dir, as_of), f"{store}/reports/market", run_id)
         return 1
 
-    return _step(spark, store, run_id, "market_summary", work)
+    return _step(spark, store, run_id, "market_summary", work, currency_lines(spark, data_dir))
 
 
 def refresh_divine_rates(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -346,7 +362,8 @@ def refresh_divine_rates(spark: SparkSession, data_dir: str, store: str, as_of:
     run_id = run_id or new_run_id()
     return _step(spark, store, run_id, "divine_rate_history",
                  lambda: write_version(currency.divine_rate_history(spark, data_dir, as_of),
-                                       f"{store}/divine_rate_history", run_id))
+                                       f"{store}/divine_rate_history", run_id),
+                 currency_lines(spark, data_dir))
 
 
 def _dimension(spark: SparkSession, store: str, name: str, data_dir: str, landed: str) -> DataFrame:
@@ -362,10 +379,10 @@ def apply_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: i
     def work() -> int:
         current = _dimension(spark, store, "leagues", data_dir, "leagues")
         merged, rejects = leagues.apply_league_changes(current, read_table(spark, data_dir, "league_changes"))
-        rejects.write.mode("errorifexists").parquet(f"{store}/league_change_rejects/run={run_id}")
+        rejects.write.mode("errorifexists").parquet(run_folder(spark, f"{store}/league_change_rejects", run_id))
         return write_version(merged, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_changes", work)
+    return _step(spark, store, run_id, "league_changes", work, read_table(spark, data_dir, "league_changes"))
 
 
 def seed_league_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -378,7 +395,7 @@ def seed_league_dimension(spark: SparkSession, data_dir: str, store: str, as_of:
         seeded = leagues.seed_leagues(current, leagues.leagues_named_by_quotes(spark, data_dir), as_of)
         return write_version(seeded, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_seed", work)
+    return _step(spark, store, run_id, "league_seed", work, read_table(spark, data_dir, "leagues"))
 
 
 def delete_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
@@ -389,10 +406,10 @@ def delete_league_batch(spark: SparkSession, data_dir: str, store: str, run_id:
         current = _dimension(spark, store, "leagues", data_dir, "leagues")
         remaining, rejects = leagues.delete_unused_leagues(
             current, read_table(spark, data_dir, "league_changes"), leagues.leagues_named_by_quotes(spark, data_dir))
-        rejects.write.mode("errorifexists").parquet(f"{store}/league_delete_rejects/run={run_id}")
+        rejects.write.mode("errorifexists").parquet(run_folder(spark, f"{store}/league_delete_rejects", run_id))
         return write_version(remaining, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_deletes", work)
+    return _step(spark, store, run_id, "league_deletes", work, read_table(spark, data_dir, "league_changes"))
 
 
 def upsert_currency_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -406,7 +423,7 @@ def upsert_currency_dimension(spark: SparkSession, data_dir: str, store: str, as
                                                  as_of)
         return write_version(merged, f"{store}/currency_details", run_id)
 
-    return _step(spark, store, run_id, "currency_details", work)
+    return _step(spark, store, run_id, "currency_details", work, detail_lines(spark, data_dir))
 
 
 def validate_currency_lines(spark: SparkSession, data_dir: str, store: str,
@@ -418,13 +435,13 @@ def validate_currency_lines(spark: SparkSession, data_dir: str, store: str,
         checked = ingest.validate_quotes(currency_lines(spark, data_dir)).persist()
         try:
             checked.filter(F.col("reject_reason").isNotNull()).write.mode("errorifexists") \
-                .parquet(f"{store}/validation/rejects/run={run_id}")
+                .parquet(run_folder(spark, f"{store}/validation/rejects", run_id))
             valid = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "occurrence")
             return write_version(valid, f"{store}/validation/valid", run_id)
         finally:
             checked.unpersist()
 
-    return _step(spark, store, run_id, "validation", work)
+    return _step(spark, store, run_id, "validation", work, currency_lines(spark, data_dir))
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, store: str, as_of: datetime,

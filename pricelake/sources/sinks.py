@@ -5,8 +5,9 @@ UTC date. Small derived tables that a job replaces as a whole (arbitrage day
 results, retained opportunities, rollups, dimensions) are written as a new
 version folder ``<table>/version=<run_id>`` next to the old ones; readers take
 the greatest version. Nothing is overwritten or deleted, so a failed or
-retried run never damages what an earlier run left, and re-running a run id
-writes the same folder contents.
+retried run never damages what an earlier run left. A run that is repeated under
+its own id writes next to its earlier try (``version=<run_id>.<try>``), and the
+latest complete try counts.
 """
 
 from __future__ import annotations
@@ -42,6 +43,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def run_folder(spark: SparkSession, path: str, run_id: int, prefix: str = "run") -> str:
+    """The folder for what a run writes below ``path``: ``run=7``, or ``run=7.1`` and so on if it is tried again."""
+    folder, again = f"{path}/{prefix}={run_id}", 0
+    while _exists(spark, folder):
+        again += 1
+        folder = f"{path}/{prefix}={run_id}.{again}"
+    return folder
+
+
 def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = PARTITIONS) -> int:
     """Append rows to a partitioned Parquet table; returns the number of rows written.
 
@@ -108,7 +118,7 @@ def write_version(df: DataFrame, table: str, run_id: int, partitions: tuple[str,
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
-    writer.parquet(f"{table}/version={run_id}")
+    writer.parquet(run_folder(df.sparkSession, table, run_id, "version"))
     return int(obs.get["rows"])
 
 
@@ -123,26 +133,20 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
 
 def export_json(df: DataFrame, path: str, run_id: int) -> None:
     """JSON export of a run's rows under ``<path>/run=<run_id>``; NULL fields are written as null."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{path}/run={run_id}")
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(run_folder(df.sparkSession, path, run_id))
 
 
 def write_report(report: DataFrame, path: str, run_id: int) -> None:
     """One JSON report document (the single row of ``report``) stamped with the run id."""
     stamped = report.withColumn("run_id", F.lit(run_id).cast("bigint"))
     stamped.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false") \
-        .json(f"{path}/run={run_id}")
+        .json(run_folder(report.sparkSession, path, run_id))
 
 
 def log_run(spark: SparkSession, log_path: str, run_id: int, step: str, rows: int | None,
             started: float, error: str | None = None) -> None:
-    """Append one run-log row: step, 'success' or 'error', row count, message and duration.
-
-    An empty input is logged as an error without raising, so a quiet feed shows
-    up in the log instead of stopping the other steps.
-    """
-    status = "error" if error or not rows else "success"
-    message = error or (None if rows else "no rows")
-    row = (run_id, step, status, None if rows is None else int(rows), message,
+    """Append one run-log row: step, 'success' or 'error', row count, message and duration."""
+    row = (run_id, step, "error" if error else "success", None if rows is None else int(rows), error,
            round(time.perf_counter() - started, 3), datetime.now(timezone.utc))
     spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
@@ -154,9 +158,9 @@ def _latest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    runs = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
-    runs = [r for r in runs if _exists(spark, f"{path}/{prefix}={r}/_SUCCESS")]
-    return f"{path}/{prefix}={runs[-1]}" if runs else None
+    tries = sorted((n for n in names if n.startswith(prefix + "=")),
+                   key=lambda n: [int(part) for part in n.split("=", 1)[1].split(".")], reverse=True)
+    return next((f"{path}/{n}" for n in tries if _exists(spark, f"{path}/{n}/_SUCCESS")), None)
 
 
 def read_latest_export(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame | None:

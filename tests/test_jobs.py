@@ -50,9 +50,28 @@ def test_pipeline_twice_appends_quotes_and_replaces_derived_tables(spark, tmp_pa
              "market_summary"}
     assert set(log.extraction_type) == steps
     assert (log.groupby("run_id").size() == len(steps) + 2).all()
-    failed = log[log.status != "success"]
-    assert (failed.error_message == "no rows").all(), failed.error_message.tolist()
-    assert (log[log.run_id == 1].status == "success").all(), log[log.run_id == 1]
+    assert (log.status == "success").all(), log[log.status != "success"].error_message.tolist()
+
+
+def test_run_stopped_before_its_rollup_is_completed_under_the_same_id(spark, tmp_path, monkeypatch):
+    folder, store = data_dir("odd"), str(tmp_path / "store")
+    with monkeypatch.context() as stopped:  # as if the run died after it stored the analytics rows
+        stopped.setattr(jobs, "refresh_hourly_days", lambda *args: 1 / 0)
+        assert jobs.refresh_currency_analytics(spark, folder, store, AS_OF, run_id=5) == 0
+    for _ in range(2):
+        assert jobs.refresh_currency_analytics(spark, folder, store, AS_OF, run_id=5) == 0
+        hourly = jobs.current_hourly_metrics(spark, store)
+        expected = currency.hourly_rollup(currency.currency_analytics_refresh(spark, folder, AS_OF))
+        assert_frames_match(hourly.select(*expected.columns).toPandas(), expected.toPandas())
+    log = spark.read.parquet(f"{store}/run_log").orderBy("extracted_at").collect()
+    assert [r.status for r in log] == ["error", "success", "success"]
+
+
+def test_empty_source_is_logged_as_an_error(spark, tmp_path):
+    folder, store = str(tmp_path / "landed"), str(tmp_path / "store")
+    spark.read.parquet(f"{data_dir('odd')}/feed_documents.parquet").limit(0).write.parquet(f"{folder}/feed_documents.parquet")
+    assert jobs.ingest_currency_documents(spark, folder, store, run_id=1) == 0
+    assert [r.error_message for r in spark.read.parquet(f"{store}/run_log").collect()] == ["no rows"]
 
 
 def test_empty_batch_still_clears_its_day(spark):

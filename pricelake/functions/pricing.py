@@ -14,6 +14,11 @@ from pricelake import config
 from pricelake.functions.common import false_if_null, text_or_null, zero_if_null
 
 
+def with_side_fields(df: DataFrame, *fields: str) -> DataFrame:
+    """Lines whose two sides hold only the given fields, so that the scan reads no others; no side is NULL any more."""
+    return df.withColumns({side: F.struct(*(F.col(f"{side}.{f}").alias(f) for f in fields)) for side in ("pay", "receive")})
+
+
 def side_value(side: str) -> Column:
     """A side's quoted value; an absent side or value counts as 0."""
     return F.coalesce(F.col(f"{side}.value"), F.lit(0.0))

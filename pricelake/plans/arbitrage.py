@@ -17,14 +17,20 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.functions.arbitrage import ARBITRAGE_COLUMNS, score_arbitrage
 from pricelake.functions.common import newest_first, recent, utc_date
+from pricelake.functions.pricing import with_side_fields
 from pricelake.operators.ranking import top_k
 from pricelake.operators.resolve import resolve_currency
 from pricelake.sources.tables import currency_lines, detail_lines, distinct_lines
 
 
+#: What the reports on scored lines take from the landed line itself.
+SCORED_LINE_COLUMNS = ("payload_id", "line_pos", "league", "polled_at", "landed_at")
+
+
 def scored_lines(lines: DataFrame) -> DataFrame:
     """Scores of distinct lines, named by the line's own currency name."""
-    return score_arbitrage(distinct_lines(lines)).withColumn("currency_name", F.col("currency_type_name"))
+    scored = score_arbitrage(with_side_fields(lines, "value", "listing_count")).withColumn("currency_name", F.col("currency_type_name"))
+    return distinct_lines(scored.drop(*(c for c in lines.columns if c not in SCORED_LINE_COLUMNS)))
 
 
 def arbitrage_scores(spark: SparkSession, data_dir: str) -> DataFrame:

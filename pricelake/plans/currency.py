@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from pricelake.functions.labels import (
 )
 from pricelake.functions.pricing import (
     parse_sample_time, sample_time_text, total_listing_count, with_analytics_metrics,
-    with_chaos_prices, with_market_metrics, with_side_metrics, with_sparkline_metrics,
+    with_chaos_prices, with_market_metrics, with_side_fields, with_side_metrics,
+    with_sparkline_metrics,
 )
 from pricelake.operators.latest import latest_per_key
 from pricelake.operators.ranking import page, top_k, with_global_position
@@ -41,24 +42,22 @@ def chaos_prices(lines: DataFrame) -> DataFrame:
 
 def currency_chaos_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and chaos-denominated buy and sell prices and the price gap of every line."""
-    return chaos_prices(distinct_lines(currency_lines(spark, data_dir)))
+    return distinct_lines(chaos_prices(currency_lines(spark, data_dir)))
 
 
 def quote_side_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both quote sides merged into line-level counts, flags, sample time and liquidity."""
-    lines = distinct_lines(currency_lines(spark, data_dir))
-    return with_side_metrics(lines).select(
+    return distinct_lines(with_side_metrics(currency_lines(spark, data_dir)).select(
         "payload_id", "line_pos", "data_point_count", "includes_secondary",
-        "total_listing_count", "sample_time_utc", "league_id", "liquidity_score")
+        "total_listing_count", "sample_time_utc", "league_id", "liquidity_score"))
 
 
 def sparkline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility and total change of each line's sparklines."""
-    lines = distinct_lines(currency_lines(spark, data_dir))
-    return with_sparkline_metrics(lines).select(
+    return distinct_lines(with_sparkline_metrics(currency_lines(spark, data_dir)).select(
         "payload_id", "line_pos", "pay_volatility", "receive_volatility", "total_change_pay",
         "total_change_receive", "total_change_low_confidence_pay",
-        "total_change_low_confidence_receive", "average_price_change")
+        "total_change_low_confidence_receive", "average_price_change"))
 
 
 # ---------------------------------------------------------------- trade_info
@@ -181,11 +180,11 @@ def comprehensive_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_comprehensive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest full derived quote per currency name, all leagues together.
 
-    The newest line per name is chosen first (a partial aggregate), and the
-    derived figures are then computed for those lines only.
+    The newest line per name is chosen first (a partial aggregate, which copies of
+    a line cannot change), and the derived figures are then computed for those
+    lines only.
     """
-    lines = distinct_lines(currency_lines(spark, data_dir)).filter(
-        F.col("currency_type_name").isNotNull())
+    lines = currency_lines(spark, data_dir).filter(F.col("currency_type_name").isNotNull())
     latest = latest_per_key(lines, ["currency_type_name"], newest_key(), lines.columns)
     derived = with_sparkline_metrics(with_chaos_prices(latest))
     return derived.select(
@@ -233,16 +232,16 @@ def market_metrics(lines: DataFrame) -> DataFrame:
 
 def currency_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap, summary liquidity and keyword tier of every priced currency quote."""
-    rows = market_metrics(distinct_lines(currency_lines(spark, data_dir)))
-    return rows.select("payload_id", "line_pos", F.col("currency_type_name").alias("currency_name"),
-                       "value", "listings", "market_cap", "liquidity_score", "tier")
+    return distinct_lines(market_metrics(currency_lines(spark, data_dir)).select(
+        "payload_id", "line_pos", F.col("currency_type_name").alias("currency_name"),
+        "value", "listings", "market_cap", "liquidity_score", "tier"))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced currency quotes per keyword tier, with each tier's share of all of them."""
-    rows = market_metrics(distinct_lines(currency_lines(spark, data_dir)))
+    rows = distinct_lines(market_metrics(currency_lines(spark, data_dir)).select("payload_id", "line_pos", "tier"))
     counts = rows.groupBy("tier").agg(F.count(F.lit(1)).alias("n"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     return counts.select("tier", "n", (F.col("n") / total * F.lit(100.0)).alias("share"))
 
 
@@ -281,8 +280,8 @@ def analytics_rows(lines: DataFrame) -> DataFrame:
 def currency_analytics_refresh(spark: SparkSession, data_dir: str,
                                as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
     """Analytics rows for the last two hours' lines (against an empty analytics table)."""
-    lines = distinct_lines(recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
-    return analytics_rows(lines).select(*ANALYTICS_COLUMNS)
+    lines = recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)
+    return distinct_lines(analytics_rows(lines).select(*ANALYTICS_COLUMNS))
 
 
 def unprocessed_lines(lines: DataFrame, analytics: DataFrame, as_of: datetime,
@@ -339,8 +338,11 @@ def hourly_rollup(analytics: DataFrame) -> DataFrame:
 
 def hourly_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of the analytics figures over the whole history."""
-    lines = distinct_lines(currency_lines(spark, data_dir))
-    return hourly_rollup(analytics_rows(lines))
+    lines = with_side_fields(currency_lines(spark, data_dir), "value", "get_currency_id", "pay_currency_id",
+                             "listing_count", "count", "sample_time_utc")
+    return hourly_rollup(distinct_lines(analytics_rows(lines).select(
+        "payload_id", "line_pos", "currency_name", "league", "extracted_at", "buy_price", "sell_price", "chaos_buy_price",
+        "chaos_sell_price", "price_gap_percentage", "liquidity_score", "total_listing_count")))
 
 
 # ---------------------------------------------------------------- rate currency
@@ -372,7 +374,8 @@ def divine_values(spark: SparkSession, data_dir: str,
                   as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
     """Last-week currency values in units of the league's current rate currency."""
     lines = currency_lines(spark, data_dir)
-    week = distinct_lines(recent(lines, as_of, config.WEEK_LOOKBACK))
+    week = distinct_lines(recent(lines, as_of, config.WEEK_LOOKBACK)
+                          .select("payload_id", "line_pos", "league", "currency_type_name", "chaos_equivalent"))
     out = with_divine_value(week, divine_rates(lines, as_of))
     return out.select("payload_id", "line_pos", "league",
                       F.col("currency_type_name").alias("currency_name"),
@@ -388,7 +391,6 @@ def divine_rate_history(spark: SparkSession, data_dir: str,
     week reach it: at most one per poll, so a partition is bounded by the poll
     rate, not by the history.
     """
-    from pyspark.sql import Window
     rate_lines = distinct_lines(recent(currency_lines(spark, data_dir), as_of, config.WEEK_LOOKBACK)
                                 .filter(F.col("currency_type_name") == F.lit(rate_name)))
     w = Window.partitionBy("league").orderBy(*newest_first())

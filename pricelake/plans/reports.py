@@ -57,16 +57,17 @@ def currency_summary_run(spark: SparkSession, data_dir: str,
         "most_valuable", "most_liquid", "high_value_count")
 
 
-def poll_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_summaries(lines: DataFrame) -> DataFrame:
     """One market summary per currency poll, over that poll's priced lines alone."""
-    rows = with_market_metrics(distinct_lines(currency_lines(spark, data_dir)))
+    rows = distinct_lines(with_market_metrics(lines).select(
+        "payload_id", "line_pos", "league", "polled_at", "currency_type_name", "value", "listings", "market_cap"))
     return summary_figures(rows, ["payload_id", "league", "polled_at"]).withColumn(
         "created_at", F.col("polled_at"))
 
 
 def summary_history(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The newest poll summaries, oldest first for charting, with missing figures as 0."""
-    newest = poll_summaries(spark, data_dir).orderBy(
+    newest = poll_summaries(currency_lines(spark, data_dir)).orderBy(
         F.col("polled_at").desc(), F.col("payload_id").desc()).limit(n)
     w = Window.orderBy(F.col("polled_at").asc(), F.col("payload_id").asc())
     return newest.select(
@@ -78,7 +79,7 @@ def summary_history(spark: SparkSession, data_dir: str, n: int = 30) -> DataFram
 
 def market_stats(spark: SparkSession, data_dir: str, as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
     """Summaries of the last two hours and the plain mean of their average currency values."""
-    recent_rows = recent(poll_summaries(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK, "created_at")
+    recent_rows = poll_summaries(recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
     return recent_rows.agg(
         F.count(F.lit(1)).alias("summaries"),
         F.avg("avg_value").alias("avg_currency_value"),

@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per line key; copies of a key are identical rows, so any copy will do.
 
-    Apply filters before this so that they prune the scan rather than the
-    deduplicated rows. The aggregation is partial (map-side), and a key holds
+    Apply filters and compute the columns to return before this: filters then
+    prune the scan, and only those columns are read and shuffled. The aggregation is partial (map-side), and a key holds
     at most the few copies of one re-delivered poll, so it cannot be skewed.
     """
     return df.dropDuplicates(key or LINE_KEY)

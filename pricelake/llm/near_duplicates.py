@@ -4,10 +4,11 @@ A document is the set of its distinct five-word shingles. Documents with equal
 sets are one to begin with. Every tree sends each set down a path of nodes named
 by its minwise tokens, so similar sets tend to stay together. A node is done
 when its sets belong to one component; it is compared exhaustively when few
-of them lie outside its main component; otherwise it branches by the next token.
-Independent trees raise the share of links found: a pair of similarity 0.75 meets
-in a first node with probability 0.75 per tree. Pairs are screened by short
-sketches, and links are confirmed on the full sets.
+of them lie outside its main component; otherwise it branches by further tokens.
+A set goes on by several tokens at once, so many that a similar pair is expected to
+stay together by more than one of them. Its chance to meet then hardly falls with
+depth, and the number of trees follows from the share of pairs to be found. Pairs are
+screened by short sketches, and links are confirmed on the full sets.
 
 A sketch has two parts. The first holds, for each of 1024 slots, whether an odd
 number of shingles fall into it. Two sets differ in at least as many shingles as
@@ -18,6 +19,7 @@ each minwise token, screens longer texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +33,10 @@ from pricelake.llm.pieces import blocks
 from pricelake.llm.storage import stored
 
 SHINGLE_WORDS = 5
-#: Minwise tokens per set. Each tree starts at its own token and goes on to others' in its own order.
+#: Minwise tokens per set. Each tree starts at its own token, and each node goes on by others of its own choice.
 TOKENS = 64
-TREES = 12
+#: Expected share of the pairs just similar enough that meet in a compared node, if all of them lie at the greatest depth.
+RECALL = 0.99999
 #: A node is compared exhaustively when at most this many of its sets lie outside its main component.
 LEAF_SIZE = 512
 MAX_DEPTH = 10
@@ -162,15 +165,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct())
 
 
-def _token(depth: int) -> Column:
-    """The minwise token that a tree branches by at a depth: its own first, then others' in an order of its own."""
-    return F.get("tokens", F.pmod(F.col("tree") * (5 if depth else 1) + depth * 13 * (F.col("tree") % 4 + 1), F.lit(TOKENS)))
+def tree_plan(percent: int, recall: float) -> tuple[int, int]:
+    """How many trees, and by how many tokens at once a node branches, to find ``recall`` of the pairs at any depth."""
+    alike = min(percent, 99) / 100
+    branches = int(1 / alike) + 1
+    meet = 1.0
+    for _ in range(MAX_DEPTH - 1):
+        meet = 1 - (1 - alike * meet) ** branches
+    return math.ceil(math.log(1 - recall) / math.log(1 - alike * meet)), branches
 
 
-def _first_nodes(sets: DataFrame, trees: int, *more: Column) -> DataFrame:
-    """Every set's first node in every tree, in place of its tokens, and ``more`` columns made from these."""
+def _next_nodes(branches: int) -> Column:
+    """The nodes that a set goes on to from ``node``, which also chooses the tokens."""
+    token = [F.get("tokens", F.pmod(F.col("node") + k * (TOKENS // branches), F.lit(TOKENS))) for k in range(branches)]
+    return F.explode(F.array(*(F.xxhash64("node", F.lit(k), t) for k, t in enumerate(token))))
+
+
+def _first_nodes(sets: DataFrame, trees: int) -> DataFrame:
+    """Every set's first node in every tree, in place of its tokens."""
     return (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-            .select(*(c for c in sets.columns if c != "tokens"), F.xxhash64("tree", _token(0)).alias("node"), *more))
+            .select(*(c for c in sets.columns if c != "tokens"), F.xxhash64("tree", F.get("tokens", F.pmod("tree", F.lit(TOKENS)))).alias("node")))
 
 
 def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
@@ -191,11 +205,10 @@ def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
             .select("a", F.explode(F.array_distinct(F.array("closest.b", "smallest.b"))).alias("b")))
 
 
-def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: int) -> DataFrame:
+def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, branches: int, percent: int) -> DataFrame:
     """Candidate links between different components, from all trees."""
-    path = F.array(*(_token(depth) for depth in range(1, MAX_DEPTH))).alias("path")
     members = _first_nodes(classes.select("id", "tokens").join(groups, "id", "left")
-                           .select("id", F.coalesce("component", "id").alias("component"), "tokens"), trees, path)
+                           .select("id", F.coalesce("component", "id").alias("component"), "tokens"), trees)
     leaves = None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = (members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -209,7 +222,8 @@ def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: i
         members = members.filter(F.col("others") > LEAF_SIZE).drop("main", "others")
         if depth == MAX_DEPTH or members.isEmpty():
             break
-        members = members.withColumn("node", F.xxhash64("node", F.get("path", F.lit(depth - 1))))
+        members = (members.join(classes.select("id", "tokens"), "id")
+                   .select("id", "component", _next_nodes(branches).alias("node")))
     sets = stored(leaves.join(classes.select("id", "n_shingles", "sketch"), "id"), "leaves")
     names = {"id": "a", "component": "component_a", "n_shingles": "n_a", "sketch": "sketch_a"}
     outside = sets.filter("component <> main").drop("main").withColumnsRenamed(names)
@@ -220,7 +234,7 @@ def _similar_pairs(classes: DataFrame, groups: DataFrame, trees: int, percent: i
 
 
 def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", key: str = "doc_id",
-                         trees: int = TREES) -> DataFrame:
+                         recall: float = RECALL) -> DataFrame:
     """For each row: ``n_shingles``, ``component_id`` and ``kept`` (whether it is the one to stay).
 
     Texts are linked when their sets of five-word shingles, A-Z lower-cased, have
@@ -229,7 +243,9 @@ def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", k
     words, and NULL, link with nothing. Returned with the other columns of
     ``df``, text excepted; rows repeated with their key stay or go together.
     ``key`` must be an integer; rows without one are kept, each on its own.
+    ``recall`` is the expected share of links found among pairs just similar enough.
     """
+    trees, branches = tree_plan(percent, recall)
     made = ["n_shingles", "component_id", "kept"]
     rest = [c for c in df.columns if c not in (text, *made)]
     signed = stored(df.select(*rest, F.col(key).cast("bigint").alias("_id"), signatures(F.col(text)).alias("_s"))
@@ -239,7 +255,7 @@ def mark_near_duplicates(df: DataFrame, percent: int = 75, text: str = "text", k
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
 
     links = stored(_confirmed(stored(_hub_pairs(classes, trees, percent), "pairs"), texts, percent), "links")
-    more = stored(_similar_pairs(classes, connected_components(links), trees, percent), "pairs")
+    more = stored(_similar_pairs(classes, connected_components(links), trees, branches, percent), "pairs")
     groups = connected_components(links.unionByName(_confirmed(more, texts, percent)))
 
     named = (classes.select("name", "id").join(groups, "id", "left")

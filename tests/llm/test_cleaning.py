@@ -94,6 +94,14 @@ def test_near_duplicates(spark):
     assert out == {i: (len(sets[i]), expected[i], expected[i] == i) for i in range(len(texts))}
 
 
+def test_pairs_among_thousands_that_share_a_passage(spark):
+    passage = " ".join(f"common{k}" for k in range(74))
+    texts = [" ".join([passage, *(f"pair{i // 2}of{k}" for k in range(5)), *(f"own{i}of{k}" for k in range(12))])
+             for i in range(3000)]
+    out = mark_near_duplicates(spark.createDataFrame(rows(*texts), SCHEMA)).collect()
+    assert [r.doc_id for r in out if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"xx": ["lorem", "ipsum", "dolor", "sit"], "yy": ["größe", "über", "straße", "öde"]}
     texts = [(" ".join(random.Random(i).choices(words[c], k=6)), c) for i in range(40) for c in words]

@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 10_000
-TRAINING_ROWS = 10_000
+#: Texts of each language to learn from; a language with fewer is used whole.
+TEXTS_PER_LANGUAGE = 5_000
 REMEMBERED_WORDS = 600_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -111,18 +112,26 @@ def _stretches(word: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.struct(F.lit(n).alias("level"), F.substring(marked, i, F.lit(n)).alias("item")))
 
 
+def sample_by_language(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """Rows of about so many distinct texts of each ``lang``, picked by their hash; all rows of a language with fewer rows."""
+    wanted = F.lit(float(texts_per_language))
+    shares = labelled.groupBy("lang").agg(
+        F.when(F.count(F.lit(1)) <= wanted, 1.0).otherwise(wanted / F.approx_count_distinct("text")).alias("_share"))
+    place = F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return labelled.join(F.broadcast(shares), "lang").filter(place < F.col("_share")).drop("_share")
+
+
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                         training_rows: int = TRAINING_ROWS) -> LanguageModel:
+                         texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Frequencies of each language's commonest words, and of the n-grams in them.
 
     Rows without a language or text are left out. The model is fitted on about
-    ``training_rows`` texts, picked by their hash, and holds at most
+    ``texts_per_language`` texts of each language, so rare ones are learned too, and holds at most
     ``WORDS_PER_LANGUAGE`` words and ``GRAMS_PER_LANGUAGE`` n-grams of each
     length per language, so it is as small for any corpus.
     """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = min(1.0, training_rows / max(1, labelled.count()))
-    picked = labelled.filter(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    picked = sample_by_language(labelled, texts_per_language)
     words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
              .filter("item <> ''").groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")))
     stretches = F.flatten(F.array(*(_stretches(F.col("item"), n) for n in range(1, LONGEST_GRAM + 1))))

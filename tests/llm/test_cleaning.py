@@ -113,6 +113,16 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= s <= 1 for _, s in out.values())
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(f"lorem ipsum dolor {'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100]}", "xx") for i in range(600)]
+    rare = [("größe über straße", "yy"), ("öde über", "yy")]
+    copies = [("один два три", "zz")] * 300
+    df = spark.createDataFrame([*common, *rare, *copies], "text string, lang string")
+    model = train_language_model(df, texts_per_language=20)
+    assert model.languages == ["xx", "yy", "zz"] and {"größe", "öde"} <= set(model.levels[0])
+    assert 5 < len(set(model.levels[0]) - {"lorem", "ipsum", "dolor"}) < 60
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     out = queries.document_languages(spark, data_dir("sf0.01")).filter("held_out")
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")

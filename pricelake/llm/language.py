@@ -3,6 +3,11 @@
 A word that the model knows scores its log frequency in each language. An unknown
 word is scored by its four-letter stretches, if any is known, else by its
 three-letter ones, and so on down to single letters.
+
+The likeliest of the known languages may still be wrong for a text that is in none
+of them. How familiar its words are tells: a known word counts 1, an unknown one the
+share of its stretches that are known, halved for four letters and again for each
+letter fewer.
 """
 
 from __future__ import annotations
@@ -48,15 +53,18 @@ class LanguageModel:
     levels: list[dict[str, tuple[float, ...]]]
 
     def word_score(self, word: str) -> tuple[float, ...]:
+        """The word's score in each language, then how familiar it is."""
         known = self.levels[0].get(word)
         if known is not None:
-            return known
+            return (*known, 1.0)
         for n in range(LONGEST_GRAM, 0, -1):
             level = self.levels[n]
-            found = [level[g] for g in grams(word, n) if g in level]
+            stretches = grams(word, n)
+            found = [level[g] for g in stretches if g in level]
             if found:
-                return tuple(sum(column) / len(found) for column in zip(*found))
-        return (0.0,) * len(self.languages)
+                familiar = len(found) / len(stretches) / 2 ** (LONGEST_GRAM + 1 - n)
+                return (*(sum(column) / len(found) for column in zip(*found)), familiar)
+        return (0.0,) * (len(self.languages) + 1)
 
 
 class _Memory:
@@ -68,20 +76,21 @@ class _Memory:
 
     def clear(self) -> None:
         self.code: dict[str, int] = {}
-        # One column per language, then the number of words.
-        self.scores = np.zeros((0, len(self.model.languages) + 1))
+        # One column per language, then how familiar the words are, and their number.
+        self.scores = np.zeros((0, len(self.model.languages) + 2))
 
     def learn(self, stretches: list[str]) -> None:
         rows = []
         for stretch in stretches:
             words = [stretch.lower()] if stretch.isalpha() else _WORD.findall(stretch.lower())
             scores = [self.model.word_score(w) for w in words]
-            total = scores[0] if len(scores) == 1 else map(sum, zip(*scores)) if scores else (0.0,) * len(self.model.languages)
+            total = scores[0] if len(scores) == 1 else map(sum, zip(*scores)) if scores else (0.0,) * (len(self.model.languages) + 1)
             rows.append((*total, len(words)))
         self.code.update(zip(stretches, range(len(self.code), len(self.code) + len(stretches))))
         self.scores = np.concatenate([self.scores, np.array(rows, float).reshape(-1, self.scores.shape[1])])
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Likeliest language, score and familiarity of each text."""
         if len(self.code) > REMEMBERED_WORDS:
             self.clear()
         stretches: list[str] = []
@@ -95,14 +104,14 @@ class _Memory:
         total = total[ends[1:]] - total[ends[:-1]]
         words = np.round(total[:, -1])
         # Words of a text are not independent: their evidence grows with the root of their number.
-        logit = total[:, :-1] / np.sqrt(np.maximum(words, 1))[:, None]
+        logit = total[:, :-2] / np.sqrt(np.maximum(words, 1))[:, None]
         if not logit.shape[1]:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         share = np.exp(logit - logit.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
         best = share.argmax(axis=1)
         named = [self.model.languages[b] if n else UNDETERMINED for b, n in zip(best, words)]
-        return named, np.where(words > 0, share.max(axis=1), 0.0)
+        return named, np.where(words > 0, share.max(axis=1), 0.0), total[:, -2] / np.maximum(words, 1)
 
 
 def _stretches(word: Column, n: int) -> Column:
@@ -157,26 +166,38 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred``, the likeliest language of the whole text, and its ``score`` between 0 and 1.
+    """``df`` with ``lang_pred``, the likeliest language of the whole text, its ``score`` and ``familiarity``.
 
+    Both lie between 0 and 1. The score compares the known languages with each other; the familiarity
+    of the words is low if the text is in none of them.
     NULL texts and texts without letters are ``und`` with score 0. Languages on a
     par go by name. Repeated rows are predicted alike. Existing columns of the
     new names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred string, score double>")
+    @F.arrow_udf("struct<lang_pred string, score double, familiarity double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         memory = _models.setdefault(model.name, _Memory(model))
         for texts in batches:
-            names, scores = [], [np.zeros(0)]
+            names, scores, familiar = [], [np.zeros(0)], [np.zeros(0)]
             for a, b in blocks(texts):
-                named, score = memory.predict(texts[a:b].to_pylist())
+                named, score, known = memory.predict(texts[a:b].to_pylist())
                 names += named
                 scores.append(score)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
-                                             ["lang_pred", "score"])
+                familiar.append(known)
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(familiar))],
+                ["lang_pred", "score", "familiarity"])
 
-    rest = [c for c in df.columns if c not in ("lang_pred", "score")]
+    rest = [c for c in df.columns if c not in ("lang_pred", "score", "familiarity")]
     return df.withColumn("_language", predict(F.col(text))).select(*rest, "_language.*")
+
+
+def usual_familiarity(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang",
+                      texts_per_language: int = 500) -> DataFrame:
+    """One row per language (``lang_pred``): the median familiarity (``usual``) of about so many texts labelled with it."""
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    found = with_language(sample_by_language(labelled, texts_per_language), model).filter(F.col("lang_pred") != UNDETERMINED)
+    return found.groupBy(F.col("lang").alias("lang_pred")).agg(F.percentile_approx("familiarity", 0.5).alias("usual"))

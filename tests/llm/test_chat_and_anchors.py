@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -66,3 +67,14 @@ def test_likeness(spark):
                        fingerprint(F.col("t")).alias("g")).collect()
     assert 0.3 < rows[0].like < 0.7 and [r.like for r in rows[1:]] == [1.0, 0.0, 1.0]
     assert [r.f == r.g for r in rows] == [False, True, False, True]
+
+
+def test_short_and_unspaced_texts_stay_alike_after_an_edit(spark):
+    pick = random.Random(2)
+    texts = ["green tea", "three plain words", "seven words are still a short text", "one two three four five six seven eight nine ten eleven",
+             "".join(pick.choices("กขคงจฉชซ", k=900)), "".join(pick.choices("acgt", k=900)), " ".join(f"w{k}" for k in range(66))]
+    edited = [t[:len(t) - len(t) // 3] + "#" * (len(t) // 3) for t in texts]
+    df = spark.createDataFrame(list(zip(range(len(texts)), texts, edited, texts[1:] + texts[:1])), "i int, a string, b string, c string")
+    sketched = with_sketch(with_sketch(with_sketch(df, "a", "s"), "b", "t"), "c", "u")
+    out = sketched.select("i", likeness(F.col("s"), F.col("t")).alias("near"), likeness(F.col("s"), F.col("u")).alias("far")).collect()
+    assert all(r.near > 0.2 and r.far < 0.2 for r in out), out

@@ -43,10 +43,8 @@ MAX_DEPTH = 10
 PARITY_BITS = 1024
 #: Links to confirm are sent to all tasks up to this many (two integers each), else they are shuffled.
 BROADCAST_PAIRS = 1_000_000
-#: The second part of a sketch holds four bits of each token. Sets of similarity 0.75 differ in 32 of the 256 bits on average,
-#: with a deviation of 8, and unrelated ones in 128.
-EXPECTED_DIFFERING_BITS = 32
-MAX_DIFFERING_BITS = 76
+#: Pairs are dropped that differ in more bits of their tokens than expected of similar ones by so many deviations.
+DEVIATIONS = 5.5
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
 _FACTORS = mix(np.arange(101, TOKENS + 101, dtype=np.uint64)) | np.uint64(1)
@@ -141,11 +139,21 @@ def _token_bits() -> Column:
     return _differing_bits(PARITY_BITS // 64, PARITY_BITS // 64 + 4)
 
 
+def differing_token_bits(percent: int) -> tuple[float, float]:
+    """Mean and deviation of the bits that differ in the sketches' second parts, if sets have ``percent`` in common.
+
+    It holds four bits of each token. Tokens that differ, differ in two of them on average, with a variance of one.
+    """
+    other = 1 - percent / 100
+    return 2 * other * TOKENS, math.sqrt((5 * other - 4 * other ** 2) * TOKENS)
+
+
 def _may_be_similar(percent: int) -> Column:
     """Whether sketches and sizes allow two sets to have ``percent`` of their union in common."""
+    mean, deviation = differing_token_bits(percent)
     differing = F.greatest(_differing_bits(0, PARITY_BITS // 64), F.abs(F.col("n_a") - F.col("n_b")))
     return (((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-            & (_token_bits() <= MAX_DIFFERING_BITS))
+            & (_token_bits() <= mean + DEVIATIONS * deviation))
 
 
 def _side(sets: DataFrame, side: str) -> DataFrame:
@@ -201,7 +209,7 @@ def _hub_pairs(classes: DataFrame, trees: int, percent: int) -> DataFrame:
              .filter("a <> b").distinct())
     return (pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").filter(_may_be_similar(percent))
             .groupBy("a").agg(F.min(F.struct(_differing_bits(0, PARITY_BITS // 64 + 4), "b")).alias("closest"),
-                              F.min(F.struct(_token_bits() > EXPECTED_DIFFERING_BITS, "b")).alias("smallest"))
+                              F.min(F.struct(_token_bits() > differing_token_bits(percent)[0], "b")).alias("smallest"))
             .select("a", F.explode(F.array_distinct(F.array("closest.b", "smallest.b"))).alias("b")))
 
 

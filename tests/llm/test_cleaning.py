@@ -102,6 +102,12 @@ def test_pairs_among_thousands_that_share_a_passage(spark):
     assert [r.doc_id for r in out if r.component_id != r.doc_id - r.doc_id % 2] == []
 
 
+def test_half_alike_pairs_are_found_if_asked_for(spark):
+    texts = [" ".join([*(f"pair{i // 2}of{k}" for k in range(68)), *(f"own{i}of{k}" for k in range(32))]) for i in range(400)]
+    out = mark_near_duplicates(spark.createDataFrame(rows(*texts), SCHEMA), percent=50).collect()
+    assert [r.doc_id for r in out if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"xx": ["lorem", "ipsum", "dolor", "sit"], "yy": ["größe", "über", "straße", "öde"]}
     texts = [(" ".join(random.Random(i).choices(words[c], k=6)), c) for i in range(40) for c in words]

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pricelake.llm.bpe import decode_ids, encode_texts
 from pricelake.llm.duplicates import mark_exact_duplicates
 from pricelake.llm.language import train_language_model, with_language
+from pricelake.llm.lexical_search import best_documents
 from pricelake.llm.lines import drop_frequent_lines
 from pricelake.llm.near_duplicates import mark_near_duplicates
 from pricelake.llm.packing import pack, token_pieces
+from pricelake.llm.periodic import with_periodic_runs, with_strongest_run
 from pricelake.llm.quality import train_quality_scorer, with_quality
+from pricelake.llm.similar_vectors import mark_similar_vectors
 from pricelake.llm.token_counts import with_token_counts
 from pricelake.llm.vocabulary import vocabulary_path
 from pricelake.sources.tables import read_table
@@ -84,3 +87,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
     model = train_language_model(docs.filter("not held_out"))
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """For every document: its passages that go round in circles, the strongest of them, and the text without the rounds."""
+    found = with_strongest_run(with_periodic_runs(docs.select("doc_id", "text")))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label that point almost the same way, and which one stays."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    return mark_similar_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return best_documents(docs.select("doc_id", "text"), items.select("item_id", "text"))

@@ -226,21 +226,25 @@ def top_opportunities_by_type(spark: SparkSession, data_dir: str,
                        "item_name", "profit_percentage")
 
 
-def gem_profit_run(spark: SparkSession, data_dir: str, as_of: datetime = config.REPORT_AS_OF,
-                   per_league: int = config.OPPORTUNITIES_PER_POLL) -> DataFrame:
-    """Per league, the best leveling opportunities of the last two hours."""
-    rows = gem_estimates(recent(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
-    rows = rows.filter(F.col("estimated_profit") > 0).withColumn("profit_percentage", rounded_margin())
-    kept = top_k_per_group(rows, ["league"], [F.col("profit_percentage").desc()] + newest_first(),
-                           per_league)
+def best_of_group(lines: DataFrame, group: list[str], n: int = config.OPPORTUNITIES_PER_POLL) -> DataFrame:
+    """The best leveling opportunities among distinct gem lines, ranked within each ``group``, which includes the league."""
+    rows = with_gem_profit(lines).filter(F.col("estimated_profit") > 0).withColumn("profit_percentage", rounded_margin())
+    kept = top_k_per_group(rows, group, [F.col("profit_percentage").desc()] + newest_first(), n)
     return kept.select(
-        "league", F.col("rank").cast("int"), "payload_id", "line_pos",
+        *group, F.col("rank").cast("int"), "payload_id", "line_pos",
         F.lit("gem").alias("opportunity_type"), F.col("name").alias("item_name"),
         F.col("variant").alias("item_variant"), F.col("chaos_value").alias("current_chaos_value"),
         "profit_percentage", opportunity_confidence(F.col("listing_count")).alias("confidence_score"),
         "listing_count", "gem_level", "gem_quality")
 
 
+def gem_profit_run(spark: SparkSession, data_dir: str, as_of: datetime = config.REPORT_AS_OF,
+                   per_league: int = config.OPPORTUNITIES_PER_POLL) -> DataFrame:
+    """Per league, the best leveling opportunities of the last two hours."""
+    lines = recent(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)
+    return best_of_group(distinct_lines(lines), ["league"], per_league)
+
+
 def opportunity_retention(spark: SparkSession, data_dir: str,
                           as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
     """Opportunities left after every gem poll inserted its list with one-day expiry.

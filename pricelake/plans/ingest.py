@@ -68,7 +68,7 @@ ITEM_SNAPSHOT_COLUMNS = [
 ]
 
 
-def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column]) -> DataFrame:
+def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column], extra: tuple[str, ...]) -> DataFrame:
     types = {"item_type": "string", "variant": "string", "gem_level": "int", "gem_quality": "int",
              "stack_size": "int", "links": "int", "item_level": "int", "base_type": "string",
              "corrupted": "boolean"}
@@ -81,11 +81,11 @@ def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column]) ->
             cols.append(F.lit(None).cast(types[name]).alias(name))
         else:
             cols.append(F.col(name))
-    return distinct_lines(df).select(*cols)
+    return distinct_lines(df).select(*cols, *extra)
 
 
-def normalise_items(gems: DataFrame, cards: DataFrame, uniques: DataFrame) -> DataFrame:
-    """Gem, card and unique lines as one item-quote layout with feed defaults applied."""
+def normalise_item_lines(lines: DataFrame, item_class: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Gem, card or unique lines in the item-quote layout with feed defaults applied, and their ``extra`` columns."""
     amounts = {
         "chaos_value": F.coalesce(F.col("chaos_value"), F.lit(0.0)),
         "divine_value": F.coalesce(F.col("divine_value"), F.lit(0.0)),
@@ -94,16 +94,19 @@ def normalise_items(gems: DataFrame, cards: DataFrame, uniques: DataFrame) -> Da
         "low_confidence": F.coalesce(F.col("low_confidence"), F.lit(False)),
     }
     flag = {"corrupted": F.coalesce(F.col("corrupted"), F.lit(False))}
-    gem_rows = _item_rows(gems, "gem", {**amounts, **flag, "variant": F.col("variant"),
-                                        "gem_level": F.col("gem_level"),
-                                        "gem_quality": F.col("gem_quality")})
-    card_rows = _item_rows(cards, "card", {**amounts, "corrupted": F.lit(False),
-                                           "stack_size": F.col("stack_size")})
-    unique_rows = _item_rows(uniques, "unique", {**amounts, **flag, "item_type": F.col("item_type"),
-                                                 "variant": F.col("variant"), "links": F.col("links"),
-                                                 "item_level": F.col("level_required"),
-                                                 "base_type": F.col("base_type")})
-    return gem_rows.unionByName(card_rows).unionByName(unique_rows)
+    present = {
+        "gem": {**flag, "variant": F.col("variant"), "gem_level": F.col("gem_level"), "gem_quality": F.col("gem_quality")},
+        "card": {"corrupted": F.lit(False), "stack_size": F.col("stack_size")},
+        "unique": {**flag, "item_type": F.col("item_type"), "variant": F.col("variant"), "links": F.col("links"),
+                   "item_level": F.col("level_required"), "base_type": F.col("base_type")},
+    }[item_class]
+    return _item_rows(lines, item_class, {**amounts, **present}, extra)
+
+
+def normalise_items(gems: DataFrame, cards: DataFrame, uniques: DataFrame) -> DataFrame:
+    """Gem, card and unique lines as one item-quote layout with feed defaults applied."""
+    return (normalise_item_lines(gems, "gem").unionByName(normalise_item_lines(cards, "card"))
+            .unionByName(normalise_item_lines(uniques, "unique")))
 
 
 def item_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

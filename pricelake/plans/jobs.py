@@ -19,7 +19,6 @@ Layout under the store folder:
 
 from __future__ import annotations
 
-import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,11 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.functions.common import recent, since, ts_lit, utc_date
 from pricelake.plans import arbitrage, currency, gems, ingest, leagues, reports
+from pricelake.plans.steps import run_step
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
 from pricelake.sources.sinks import (
-    append_new, append_partitioned, export_json, latest_version, log_run, new_run_id, run_folder,
+    append_new, append_partitioned, export_json, latest_version, new_run_id, run_folder,
     unseen_rows, write_report, write_version,
 )
 from pricelake.sources.tables import (
@@ -46,23 +46,6 @@ ITEM_TABLES = {
 }
 
 
-def _step(spark: SparkSession, store: str, run_id: int, name: str, work, source: DataFrame) -> int:
-    """Run one step, log its outcome, and return its row count (0 when it failed).
-
-    A step that finds nothing new in its ``source`` succeeds with 0 rows. If the
-    source itself is empty, the log says so as an error, and the other steps go on.
-    """
-    started = time.perf_counter()
-    try:
-        rows = work()
-        error = "no rows" if not rows and source.isEmpty() else None
-    except Exception as exc:
-        log_run(spark, f"{store}/run_log", run_id, name, None, started, str(exc))
-        return 0
-    log_run(spark, f"{store}/run_log", run_id, name, rows, started, error)
-    return rows
-
-
 def ingest_currency_documents(spark: SparkSession, data_dir: str, store: str,
                               run_id: int | None = None) -> int:
     """Landed currency documents into the quote table, the quarantine and a JSON export."""
@@ -79,7 +62,7 @@ def ingest_currency_documents(spark: SparkSession, data_dir: str, store: str,
             quotes.unpersist()
         return rows
 
-    return _step(spark, store, run_id, "currency_documents", work, docs)
+    return run_step(spark, store, run_id, "currency_documents", work, docs)
 
 
 def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
@@ -102,7 +85,7 @@ def ingest_item_documents(spark: SparkSession, data_dir: str, store: str,
             finally:
                 rows.unpersist()
 
-        counts[feed] = _step(spark, store, run_id, step, work, feed_docs)
+        counts[feed] = run_step(spark, store, run_id, step, work, feed_docs)
     return counts
 
 
@@ -168,7 +151,7 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
         finally:
             scored.unpersist()
 
-    return _step(spark, store, run_id, "arbitrage_analysis", work, currency_lines(spark, data_dir))
+    return run_step(spark, store, run_id, "arbitrage_analysis", work, currency_lines(spark, data_dir))
 
 
 def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -206,7 +189,7 @@ def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of:
             f"{store}/reports/gems", run_id)
         return rows
 
-    return _step(spark, store, run_id, "transform_gems", work, recent(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
+    return run_step(spark, store, run_id, "transform_gems", work, recent(gem_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
 def load_currency_snapshots(spark: SparkSession, data_dir: str, store: str,
@@ -231,7 +214,7 @@ def load_currency_snapshots(spark: SparkSession, data_dir: str, store: str,
             new.unpersist()
         return written
 
-    return _step(spark, store, run_id, "currency", work, currency_lines(spark, data_dir))
+    return run_step(spark, store, run_id, "currency", work, currency_lines(spark, data_dir))
 
 
 # Item class, its history table and its run-log step name.
@@ -257,7 +240,7 @@ def load_item_snapshots(spark: SparkSession, data_dir: str, store: str,
                 new.unpersist()
             return written
 
-        counts[item_class] = _step(spark, store, run_id, step, work, items.filter(F.col("item_class") == item_class))
+        counts[item_class] = run_step(spark, store, run_id, step, work, items.filter(F.col("item_class") == item_class))
     return counts
 
 
@@ -281,7 +264,7 @@ def refresh_currency_analytics(spark: SparkSession, data_dir: str, store: str, a
         refresh_hourly_days(spark, store, run_id)
         return written
 
-    return _step(spark, store, run_id, "transform_currency_analytics", work,
+    return run_step(spark, store, run_id, "transform_currency_analytics", work,
                  recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
@@ -340,7 +323,7 @@ def run_currency_summary(spark: SparkSession, data_dir: str, store: str, as_of:
         write_report(report, f"{store}/reports/currency", run_id)
         return rows
 
-    return _step(spark, store, run_id, "transform_currency", work,
+    return run_step(spark, store, run_id, "transform_currency", work,
                  recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK))
 
 
@@ -353,14 +336,14 @@ def run_market_report(spark: SparkSession, data_dir: str, store: str, as_of: dat
         write_report(reports.market_report_run(spark, data_dir, as_of), f"{store}/reports/market", run_id)
         return 1
 
-    return _step(spark, store, run_id, "market_summary", work, currency_lines(spark, data_dir))
+    return run_step(spark, store, run_id, "market_summary", work, currency_lines(spark, data_dir))
 
 
 def refresh_divine_rates(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
                          run_id: int | None = None) -> int:
     """Recompute the rate-currency history as a new version of its derived table."""
     run_id = run_id or new_run_id()
-    return _step(spark, store, run_id, "divine_rate_history",
+    return run_step(spark, store, run_id, "divine_rate_history",
                  lambda: write_version(currency.divine_rate_history(spark, data_dir, as_of),
                                        f"{store}/divine_rate_history", run_id),
                  currency_lines(spark, data_dir))
@@ -382,7 +365,7 @@ def apply_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: i
         rejects.write.mode("errorifexists").parquet(run_folder(spark, f"{store}/league_change_rejects", run_id))
         return write_version(merged, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_changes", work, read_table(spark, data_dir, "league_changes"))
+    return run_step(spark, store, run_id, "league_changes", work, read_table(spark, data_dir, "league_changes"))
 
 
 def seed_league_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -395,7 +378,7 @@ def seed_league_dimension(spark: SparkSession, data_dir: str, store: str, as_of:
         seeded = leagues.seed_leagues(current, leagues.leagues_named_by_quotes(spark, data_dir), as_of)
         return write_version(seeded, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_seed", work, read_table(spark, data_dir, "leagues"))
+    return run_step(spark, store, run_id, "league_seed", work, read_table(spark, data_dir, "leagues"))
 
 
 def delete_league_batch(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
@@ -409,7 +392,7 @@ def delete_league_batch(spark: SparkSession, data_dir: str, store: str, run_id:
         rejects.write.mode("errorifexists").parquet(run_folder(spark, f"{store}/league_delete_rejects", run_id))
         return write_version(remaining, f"{store}/leagues", run_id)
 
-    return _step(spark, store, run_id, "league_deletes", work, read_table(spark, data_dir, "league_changes"))
+    return run_step(spark, store, run_id, "league_deletes", work, read_table(spark, data_dir, "league_changes"))
 
 
 def upsert_currency_dimension(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
@@ -423,7 +406,7 @@ def upsert_currency_dimension(spark: SparkSession, data_dir: str, store: str, as
                                                  as_of)
         return write_version(merged, f"{store}/currency_details", run_id)
 
-    return _step(spark, store, run_id, "currency_details", work, detail_lines(spark, data_dir))
+    return run_step(spark, store, run_id, "currency_details", work, detail_lines(spark, data_dir))
 
 
 def validate_currency_lines(spark: SparkSession, data_dir: str, store: str,
@@ -441,7 +424,7 @@ def validate_currency_lines(spark: SparkSession, data_dir: str, store: str,
         finally:
             checked.unpersist()
 
-    return _step(spark, store, run_id, "validation", work, currency_lines(spark, data_dir))
+    return run_step(spark, store, run_id, "validation", work, currency_lines(spark, data_dir))
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, store: str, as_of: datetime,

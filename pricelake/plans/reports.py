@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.functions.common import newest_first, recent, utc_date, utc_text
+from pricelake.functions.common import newest_first, recent, since, utc_date, utc_text
 from pricelake.functions.labels import market_band
 from pricelake.functions.pricing import with_market_metrics
 from pricelake.operators.ranking import top_k, top_k_per_group
@@ -214,6 +214,27 @@ def recent_runs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
                        "records_processed", "error_message", "extracted_at")
 
 
+def task_health(spark: SparkSession, data_dir: str, as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
+    """Per task type: runs, failures, last success, how many runs have failed since, and the newest failure's message.
+
+    The last success per type comes from one aggregate, the runs after it from a second one; no task's log is sorted.
+    """
+    log = read_table(spark, data_dir, "run_log")
+    failed, moment = F.lower("status") != "success", F.struct("extracted_at", "run_id")
+    by_type = log.groupBy("extraction_type").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(failed).alias("failures"),
+        F.count_if(failed & (F.col("extracted_at") >= since(as_of, config.DAY_LOOKBACK))).alias("failures_24h"),
+        F.max(F.when(~failed, moment)).alias("_success"),
+        F.max_by("error_message", F.when(failed, moment)).alias("last_error"))
+    successes = by_type.filter(F.col("_success").isNotNull()).select("extraction_type", "_success")
+    since_then = (log.join(successes, "extraction_type").filter(moment > F.col("_success"))
+                  .groupBy("extraction_type").agg(F.count(F.lit(1)).alias("_since")))
+    streak = F.when(F.col("_success").isNull(), F.col("runs")).otherwise(F.coalesce("_since", F.lit(0)))
+    return by_type.join(since_then, "extraction_type", "left").select(
+        "extraction_type", "runs", "failures", "failures_24h", F.col("_success.extracted_at").alias("last_success"),
+        streak.alias("failing_streak"), "last_error")
+
+
 def recent_activity_check(spark: SparkSession, data_dir: str,
                           as_of: datetime = config.REPORT_AS_OF) -> DataFrame:
     """Data check: currency quotes of the last hour and the day's opportunities with their mean."""

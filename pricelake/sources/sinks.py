@@ -13,12 +13,14 @@ latest complete try counts.
 from __future__ import annotations
 
 import time
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelake.sources.tables import read_partitioned
+
 PARTITIONS = ("league", "snapshot_date")
 
 RUN_LOG_SCHEMA = T.StructType([
@@ -37,7 +39,7 @@ def new_run_id() -> int:
     return time.time_ns() // 1000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
@@ -46,7 +48,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def run_folder(spark: SparkSession, path: str, run_id: int, prefix: str = "run") -> str:
     """The folder for what a run writes below ``path``: ``run=7``, or ``run=7.1`` and so on if it is tried again."""
     folder, again = f"{path}/{prefix}={run_id}", 0
-    while _exists(spark, folder):
+    while table_exists(spark, folder):
         again += 1
         folder = f"{path}/{prefix}={run_id}.{again}"
     return folder
@@ -59,6 +61,8 @@ def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = P
     computed once.
     """
     obs = Observation()
+    if partitions:
+        df = gathered(df, partitions)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partitions:
         writer = writer.partitionBy(*partitions)
@@ -66,41 +70,43 @@ def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = P
     return int(obs.get["rows"])
 
 
+def gathered(df: DataFrame, partitions: tuple[str, ...]) -> DataFrame:
+    """Rows of a stored partition brought together, so that it gets few files; Spark splits large ones over several tasks."""
+    return df.hint("rebalance", *(F.col(c) for c in partitions))
+
+
+def place_of(partitions: tuple[str, ...] = PARTITIONS) -> Column:
+    """The partition a row is stored in, as text. Empty texts are stored like NULL."""
+    values = (F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("\0")) for c in partitions)
+    return F.concat_ws("/", *values)
+
+
+def in_places(df: DataFrame, places: list[str], partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
+    """The rows of a stored table in these partitions; no file of another partition is opened."""
+    return df.filter(place_of(partitions).isin(places))
+
+
 def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...],
                 partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
     """The rows of ``df`` whose key is not stored under ``path`` yet.
 
-    Only the stored partitions the new rows fall in are read: the stored table
-    is semi-joined with the batch's partition values, which Spark turns into
-    dynamic partition pruning of the stored scan. Keys match null-safely. A row
-    with a NULL partition value is stored in the default partition folder,
-    which plain equality can never match, so such rows are matched null-safely
-    against those folders alone (a static partition filter).
+    Only the stored partitions that the new rows fall in are read. Their values are
+    listed first, at most one per folder that the rows will be written to, and go
+    into the scan as a constant filter. Keys and NULL partition values match null-safely.
     """
     spark = df.sparkSession
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return df
     # Read with the batch's own types: partition values stay as written, and
     # a table whose earlier batches were all empty reads as empty.
-    schema = df.select(*key, *partitions).schema
-    stored = spark.read.schema(schema).parquet(path)
-    if not partitions:
-        return _anti_join(df, stored, [], list(key))
-    no_value = F.lit(False)
-    for c in partitions:
-        no_value = no_value | F.col(c).isNull()
-    valued = df.filter(~no_value)
-    touched = valued.select(*partitions).distinct()
-    known = stored.join(touched, list(partitions), "left_semi")
-    fresh = _anti_join(valued, known, list(partitions), list(key))
-    unplaced = _anti_join(df.filter(no_value), stored.filter(no_value), [], [*partitions, *key])
-    return fresh.unionByName(unplaced)
-
-
-def _anti_join(df: DataFrame, stored: DataFrame, equal: list[str], null_safe: list[str]) -> DataFrame:
-    """Rows of ``df`` with no stored row equal on ``equal`` and null-safely equal on ``null_safe``."""
-    cond = [df[c] == stored[c] for c in equal] + [df[c].eqNullSafe(stored[c]) for c in null_safe]
-    return df.join(stored, cond, "left_anti")
+    stored = spark.read.schema(df.select(*key, *partitions).schema).parquet(path)
+    equal = []
+    if partitions:
+        places = [row[0] for row in df.select(place_of(partitions)).distinct().collect()]
+        stored = in_places(stored, places, partitions).withColumn("_place", place_of(partitions))
+        df = df.withColumn("_place", place_of(partitions))
+        equal = [df["_place"] == stored["_place"]]
+    return df.join(stored, equal + [df[c].eqNullSafe(stored[c]) for c in key], "left_anti").drop("_place")
 
 
 def append_new(df: DataFrame, path: str, key: tuple[str, ...],
@@ -131,6 +137,38 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(folder)
 
 
+def write_days(df: DataFrame, table: str, run_id: int, days: list[date]) -> int:
+    """Replace whole days of a table that is stored by ``snapshot_date``; returns the rows written.
+
+    Only these days are written, next to their earlier versions. An index entry per day, added when all rows are
+    stored, makes them current; a day without rows is emptied. Until then readers see the table as it was.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, f"{table}/rows", run_id, "version")
+    obs = Observation()
+    (gathered(df, ("snapshot_date",)).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").partitionBy("snapshot_date").parquet(folder))
+    version = folder.rsplit("=", 1)[1]
+    entries = [(day, version, *([int(n) for n in version.split(".")] + [0])[:2]) for day in days]
+    spark.createDataFrame(entries, "snapshot_date date, version string, run_id bigint, attempt int").coalesce(1) \
+        .write.mode("append").parquet(f"{table}/days")
+    return int(obs.get["rows"])
+
+
+def current_days(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of every day of a table written by ``write_days``, or None before the first one.
+
+    The index (a row per day and refresh) names the folders to read; superseded ones stay unread.
+    """
+    if not table_exists(spark, f"{table}/days"):
+        return None
+    newest = spark.read.parquet(f"{table}/days").groupBy("snapshot_date").agg(
+        F.max_by("version", F.struct("run_id", "attempt")).alias("version"))
+    partitions = ("version", "snapshot_date")
+    places = [row[0] for row in newest.select(place_of(partitions)).collect()]
+    return in_places(read_partitioned(spark, f"{table}/rows"), places, partitions).drop("version")
+
+
 def export_json(df: DataFrame, path: str, run_id: int) -> None:
     """JSON export of a run's rows under ``<path>/run=<run_id>``; NULL fields are written as null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(run_folder(df.sparkSession, path, run_id))
@@ -152,7 +190,7 @@ def log_run(spark: SparkSession, log_path: str, run_id: int, step: str, rows: in
 
 
 def _latest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return None
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -160,7 +198,7 @@ def _latest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
     tries = sorted((n for n in names if n.startswith(prefix + "=")),
                    key=lambda n: [int(part) for part in n.split("=", 1)[1].split(".")], reverse=True)
-    return next((f"{path}/{n}" for n in tries if _exists(spark, f"{path}/{n}/_SUCCESS")), None)
+    return next((f"{path}/{n}" for n in tries if table_exists(spark, f"{path}/{n}/_SUCCESS")), None)
 
 
 def read_latest_export(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame | None:

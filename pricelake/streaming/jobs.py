@@ -21,6 +21,9 @@ functions put them in a fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,11 +40,17 @@ from pricelake.sources.tables import read_partitioned, read_table, table_path
 PARTITIONS = ["league", "snapshot_date"]
 
 
+#: A micro-batch takes files up to about this size, so that a long backlog does not become one batch.
+BATCH_BYTES = "4g"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its files, in file order, with the table's own schema."""
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if not files_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path + "*")
@@ -53,7 +62,7 @@ def _trigger(writer, available_now: bool):
 
 # ---------------------------------------------------------------- quote ingest
 
-def start_quote_ingest(lines: DataFrame, details: DataFrame, sink: str, checkpoint: str,
+def start_quote_ingest(lines: DataFrame, details: DataFrame | Callable[[], DataFrame], sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch's new currency lines to the partitioned quote history.
 
@@ -61,13 +70,15 @@ def start_quote_ingest(lines: DataFrame, details: DataFrame, sink: str, checkpoi
     same poll) and anti-joined against the history on the line key and its
     partition columns, so dynamic partition pruning limits the history scan to
     the partitions the batch touches. A replayed batch and a re-delivered poll
-    therefore add nothing.
+    therefore add nothing. A function for ``details`` is called in every batch, so that it
+    finds the files that have landed since the stream started.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             polls = batch.select("payload_id").distinct()
-            rows = unseen_rows(build_currency_snapshot(batch, details.join(polls, "payload_id", "left_semi")),
+            known = details() if callable(details) else details
+            rows = unseen_rows(build_currency_snapshot(batch, known.join(polls, "payload_id", "left_semi")),
                                sink, ("payload_id", "line_pos"))
             rows.drop("trade_info").write.mode("append").partitionBy(*PARTITIONS).parquet(sink)
         finally:
@@ -80,7 +91,7 @@ def start_quote_ingest(lines: DataFrame, details: DataFrame, sink: str, checkpoi
 def run_quote_ingest(spark: SparkSession, data_dir: str) -> str:
     folder = run_folder(spark, "quote_ingest")
     q = start_quote_ingest(table_stream(spark, data_dir, "currency_lines"),
-                           read_table(spark, data_dir, "currency_detail_lines"),
+                           lambda: read_table(spark, data_dir, "currency_detail_lines"),
                            f"{folder}/currency_quotes", f"{folder}/_checkpoint")
     q.awaitTermination()
     return f"{folder}/currency_quotes"
@@ -233,14 +244,51 @@ def start_document_ingest(docs: DataFrame, folder: str,
     return [_trigger(writer, available_now).start()]
 
 
-def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed documents through the ingest and return the quote rows of both sinks."""
-    folder = run_folder(spark, "document_ingest")
-    for q in start_document_ingest(table_stream(spark, data_dir, "feed_documents"), folder):
-        q.awaitTermination()
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Stop a query once it has completed so many batches, whatever it is doing then; it may also end before."""
+    while query.isActive and len(query.recentProgress) < batches:
+        time.sleep(0.05)
+    query.stop()
+
+
+def document_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote rows of both sinks of a document ingest, in the columns they share; the currency sink's come as 'currency'."""
     cur = read_partitioned(spark, f"{folder}/currency_quotes").select(
         "doc_id", "line_pos", F.lit("currency").alias("feed"), "league",
         F.col("currency_name").alias("name"), F.col("chaos_equivalent").alias("chaos_value"))
     items = read_partitioned(spark, f"{folder}/item_quotes").select(
         "doc_id", "line_pos", "feed", "league", F.col("item_name").alias("name"), "chaos_value")
     return cur.unionByName(items)
+
+
+def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed documents through the ingest and return the quote rows of both sinks."""
+    folder = run_folder(spark, "document_ingest")
+    for q in start_document_ingest(table_stream(spark, data_dir, "feed_documents"), folder):
+        q.awaitTermination()
+    return document_quotes(spark, folder)
+
+
+def stream_document_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Stream the archived documents in several batches, stop part-way, resume, and return all three sinks.
+
+    The archive is dealt into files first, as many as there are to be batches, since a file is the least that a
+    stream takes at a time.
+    """
+    folder = run_folder(spark, "document_restart")
+    archive = read_table(spark, data_dir, "feed_archive")
+    size = max(1, -(-archive.count() // batches))
+    archive.write.option("maxRecordsPerFile", size).parquet(f"{folder}/landed")
+
+    def start() -> StreamingQuery:
+        landed = spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/landed")
+        return start_document_ingest(landed, folder)[0]
+
+    stop_after(start(), 1)
+    start().awaitTermination()
+    quotes = document_quotes(spark, folder).select(
+        F.when(F.col("feed") == "currency", "currency").otherwise("item").alias("sink"), "*", F.lit(None).cast("string").alias("reason"))
+    rejects = read_partitioned(spark, f"{folder}/quarantine").select(
+        F.lit("quarantine").alias("sink"), "doc_id", F.lit(None).cast("int").alias("line_pos"), "feed", "league",
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("chaos_value"), "reason")
+    return quotes.unionByName(rejects)

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from pricelake.plans import arbitrage, cards, currency, gems, ingest, leagues, reports
+from pricelake.plans import (
+    arbitrage, cards, currency, gems, histories, ingest, leagues, opportunity_history, reports,
+)
 from pricelake.plans.oracle import reference_sql
 from tests.conftest import assert_frames_match, data_dir, run_duckdb
 
-MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest]
+MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest, histories, opportunity_history]
 
 
 def query_function(name):

@@ -16,7 +16,8 @@ import pandas as pd
 import pytest
 
 from pricelake.plans import currency, ingest
-from pricelake.sources.tables import read_partitioned
+from pricelake.sources.feeds import rejected_documents
+from pricelake.sources.tables import read_partitioned, read_table
 from pricelake.streaming import jobs
 from tests.conftest import assert_frames_match, data_dir
 
@@ -167,3 +168,34 @@ def test_document_stream_sinks_equal_batch_ingest(spark, scale, tmp_path):
     assert_frames_match(cur.select(*expected_cur.columns).toPandas(), expected_cur.toPandas())
     assert_frames_match(items.select(*expected_items.columns).toPandas(), expected_items.toPandas())
     assert_frames_match(rejects.select(*expected_rejects.columns).toPandas(), expected_rejects.toPandas())
+
+
+def restart_result(spark, folder):
+    """What the three sinks must hold, from the batch functions."""
+    docs = read_table(spark, folder, "feed_archive")
+    rows = [("currency", r.doc_id, r.line_pos, "currency", r.league, r.currency_name, r.chaos_equivalent, None)
+            for r in ingest.currency_document_quotes(docs).collect()]
+    rows += [("item", r.doc_id, r.line_pos, r.feed, r.league, r.item_name, r.chaos_value, None) for r in ingest.item_document_quotes(docs).collect()]
+    rows += [("quarantine", r.doc_id, None, r.feed, r.league, None, None, r.reason) for r in rejected_documents(docs).collect()]
+    return sorted(map(str, rows))
+
+
+def test_document_stream_stopped_and_resumed(spark):
+    found = jobs.stream_document_ingest_restart(spark, data_dir("sf0.001"), batches=3)
+    assert sorted(str(tuple(r)) for r in found.collect()) == restart_result(spark, data_dir("sf0.001"))
+
+
+def test_document_stream_stopped_between_its_sinks(spark, monkeypatch):
+    append, calls = jobs.append_new, []
+
+    def dies_once(*args):
+        calls.append(args)
+        if len(calls) == 5:  # the second batch has written one of its three sinks
+            raise RuntimeError("made up for the test")
+        return append(*args)
+
+    monkeypatch.setattr(jobs, "append_new", dies_once)
+    monkeypatch.setattr(jobs, "stop_after", lambda query, batches: pytest.raises(Exception, query.awaitTermination))
+    found = jobs.stream_document_ingest_restart(spark, data_dir("sf0.001"), batches=3)
+    assert len(calls) > 5
+    assert sorted(str(tuple(r)) for r in found.collect()) == restart_result(spark, data_dir("sf0.001"))

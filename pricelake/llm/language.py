@@ -12,30 +12,29 @@ letter fewer.
 
 from __future__ import annotations
 
+import hashlib
 import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.pieces import blocks
 from pricelake.llm.storage import stored
-from pricelake.operators.ranking import top_k_per_group
+from pricelake.llm.worker_memory import memory_of
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-WORDS_PER_LANGUAGE = 20_000
-GRAMS_PER_LANGUAGE = 10_000
-#: Texts of each language to learn from; a language with fewer is used whole.
-TEXTS_PER_LANGUAGE = 5_000
-REMEMBERED_WORDS = 600_000
+#: Texts of each language to learn from; a language with fewer is used whole. This alone bounds the model.
+TEXTS_PER_LANGUAGE = 1_000
+REMEMBERED_WORDS = 300_000
 
-_WORD = re.compile(r"[^\W\d_]+")
-_models: dict[str, _Memory] = {}
+_WORD = regex.compile(r"\p{L}+")
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -44,6 +43,51 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+def _key(level: int, item: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{level}{item}".encode(), digest_size=8).digest(), "little")
+
+
+@dataclass
+class ScoreTable:
+    """A model as the workers hold it: log frequencies by the hashes of words and n-grams, in two flat arrays."""
+
+    name: str
+    languages: list[str]
+    keys: np.ndarray
+    scores: np.ndarray
+
+    def look_up(self, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of the keys, a row each, and whether they are known."""
+        wanted = np.array(keys, np.uint64)
+        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return self.scores[place], self.keys[place] == wanted
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row per word: its score in each language, then how familiar it is."""
+        out = np.zeros((len(words), len(self.languages) + 1))
+        if not len(self.keys) or not words:
+            return out
+        scores, known = self.look_up([_key(0, word) for word in words])
+        out[known, :-1], out[known, -1] = scores[known], 1.0
+        rest = np.flatnonzero(~known)
+        for n in range(LONGEST_GRAM, 0, -1):
+            if not len(rest):
+                break
+            stretches = [grams(words[i], n) for i in rest]
+            sizes = np.fromiter(map(len, stretches), np.int64, len(rest))
+            if sizes.sum():
+                owner = np.repeat(np.arange(len(rest)), sizes)
+                scores, known = self.look_up([_key(n, g) for own in stretches for g in own])
+                total = np.zeros((len(rest), len(self.languages)))
+                np.add.at(total, owner[known], scores[known])
+                found = np.bincount(owner[known], minlength=len(rest))
+                some = found > 0
+                out[rest[some], :-1] = total[some] / found[some, None]
+                out[rest[some], -1] = found[some] / sizes[some] / 2 ** (LONGEST_GRAM + 1 - n)
+                rest = rest[~some]
+        return out
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language of words (level 0) and of n-grams (levels 1 to ``LONGEST_GRAM``)."""
@@ -51,26 +95,34 @@ class LanguageModel:
     name: str
     languages: list[str]
     levels: list[dict[str, tuple[float, ...]]]
+    sent: Broadcast | None = field(default=None, compare=False)
+
+    def table(self) -> ScoreTable:
+        keys = np.array([_key(n, item) for n, level in enumerate(self.levels) for item in level], np.uint64)
+        scores = np.array([s for level in self.levels for s in level.values()], float).reshape(len(keys), len(self.languages))
+        order = np.argsort(keys)
+        return ScoreTable(self.name, self.languages, keys[order], scores[order])
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """The model as sent to the workers, once for all uses, so that they hold one copy."""
+        if self.sent is None:
+            self.sent = spark.sparkContext.broadcast(self.table())
+        return self.sent
 
-    def word_score(self, word: str) -> tuple[float, ...]:
-        """The word's score in each language, then how familiar it is."""
-        known = self.levels[0].get(word)
-        if known is not None:
-            return (*known, 1.0)
-        for n in range(LONGEST_GRAM, 0, -1):
-            level = self.levels[n]
-            stretches = grams(word, n)
-            found = [level[g] for g in stretches if g in level]
-            if found:
-                familiar = len(found) / len(stretches) / 2 ** (LONGEST_GRAM + 1 - n)
-                return (*(sum(column) / len(found) for column in zip(*found)), familiar)
-        return (0.0,) * (len(self.languages) + 1)
+
+def _memory_of(model: ScoreTable) -> _Memory:
+    """This worker's memory for ``model``; that of an earlier model is dropped."""
+    kept = memory_of("language")
+    if model.name not in kept:
+        kept.clear()
+        kept[model.name] = _Memory(model)
+    return kept[model.name]
 
 
 class _Memory:
     """Scores of the white-space separated stretches met so far by a worker; emptied when it has grown too large."""
 
-    def __init__(self, model: LanguageModel):
+    def __init__(self, model: ScoreTable):
         self.model = model
         self.clear()
 
@@ -80,14 +132,17 @@ class _Memory:
         self.scores = np.zeros((0, len(self.model.languages) + 2))
 
     def learn(self, stretches: list[str]) -> None:
-        rows = []
-        for stretch in stretches:
-            words = [stretch.lower()] if stretch.isalpha() else _WORD.findall(stretch.lower())
-            scores = [self.model.word_score(w) for w in words]
-            total = scores[0] if len(scores) == 1 else map(sum, zip(*scores)) if scores else (0.0,) * (len(self.model.languages) + 1)
-            rows.append((*total, len(words)))
+        words: list[str] = []
+        counts = np.zeros(len(stretches), np.int64)
+        for k, stretch in enumerate(stretches):
+            found = [stretch.lower()] if stretch.isalpha() else _WORD.findall(stretch.lower())
+            words += found
+            counts[k] = len(found)
+        rows = np.zeros((len(stretches), self.scores.shape[1]))
+        np.add.at(rows[:, :-1], np.repeat(np.arange(len(stretches)), counts), self.model.word_scores(words))
+        rows[:, -1] = counts
         self.code.update(zip(stretches, range(len(self.code), len(self.code) + len(stretches))))
-        self.scores = np.concatenate([self.scores, np.array(rows, float).reshape(-1, self.scores.shape[1])])
+        self.scores = np.concatenate([self.scores, rows])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Likeliest language, score and familiarity of each text."""
@@ -132,24 +187,21 @@ def sample_by_language(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Frequencies of each language's commonest words, and of the n-grams in them.
+    """Frequencies of each language's words, and of the n-grams in them.
 
     Rows without a language or text are left out. The model is fitted on about
-    ``texts_per_language`` texts of each language, so rare ones are learned too, and holds at most
-    ``WORDS_PER_LANGUAGE`` words and ``GRAMS_PER_LANGUAGE`` n-grams of each
-    length per language, so it is as small for any corpus.
+    ``texts_per_language`` texts of each language, so rare ones are learned too, and it is as small for any corpus.
     """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     picked = sample_by_language(labelled, texts_per_language)
     words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item"))
              .filter("item <> ''").groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n")))
     stretches = F.flatten(F.array(*(_stretches(F.col("item"), n) for n in range(1, LONGEST_GRAM + 1))))
-    best = [F.desc("n"), F.asc("item")]
-    words = stored(top_k_per_group(words, ["lang"], best, WORDS_PER_LANGUAGE), "language-words")
+    words = stored(words, "language-words")
     parts = (words.select("lang", "n", F.explode(stretches).alias("g")).select("lang", "g.*", "n")
              .filter(F.char_length("item") == F.col("level"))
              .groupBy("lang", "level", "item").agg(F.sum("n").alias("n")))
-    kept = (words.withColumn("level", F.lit(0)).unionByName(top_k_per_group(parts, ["lang", "level"], best, GRAMS_PER_LANGUAGE))
+    kept = (words.withColumn("level", F.lit(0)).unionByName(parts)
             .select("lang", "level", "item", "n").toArrow().to_pydict())
 
     languages = sorted(set(kept["lang"]))
@@ -174,30 +226,58 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
     par go by name. Repeated rows are predicted alike. Existing columns of the
     new names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = model.shared(df.sparkSession)
 
     @F.arrow_udf("struct<lang_pred string, score double, familiarity double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        memory = _models.setdefault(model.name, _Memory(model))
+        memory = _memory_of(shared.value)
         for texts in batches:
-            names, scores, familiar = [], [np.zeros(0)], [np.zeros(0)]
-            for a, b in blocks(texts):
-                named, score, known = memory.predict(texts[a:b].to_pylist())
-                names += named
-                scores.append(score)
-                familiar.append(known)
-            yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(familiar))],
-                ["lang_pred", "score", "familiarity"])
+            yield pa.StructArray.from_arrays([pa.array(column) for column in _predicted(texts, memory)],
+                                             ["lang_pred", "score", "familiarity"])
 
     rest = [c for c in df.columns if c not in ("lang_pred", "score", "familiarity")]
     return df.withColumn("_language", predict(F.col(text))).select(*rest, "_language.*")
 
 
+def _predicted(texts: pa.Array, memory: _Memory) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Likeliest language, score and familiarity of each text of a batch."""
+    names, scores, familiar = [], [np.zeros(0)], [np.zeros(0)]
+    for a, b in blocks(texts):
+        named, score, known = memory.predict(texts[a:b].to_pylist())
+        names += named
+        scores.append(score)
+        familiar.append(known)
+    return pa.array(names, pa.string()), np.concatenate(scores), np.concatenate(familiar)
+
+
 def usual_familiarity(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang",
-                      texts_per_language: int = 500) -> DataFrame:
-    """One row per language (``lang_pred``): the median familiarity (``usual``) of about so many texts labelled with it."""
+                      texts_per_language: int = 500) -> dict[str, float]:
+    """For each language, the median familiarity of about so many texts labelled with it.
+
+    The texts are drawn and stored first, so that no others are predicted.
+    """
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    found = with_language(sample_by_language(labelled, texts_per_language), model).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.groupBy(F.col("lang").alias("lang_pred")).agg(F.percentile_approx("familiarity", 0.5).alias("usual"))
+    found = with_language(stored(sample_by_language(labelled, texts_per_language), "language-sample"), model)
+    return {r["lang"]: r["usual"] for r in found.filter(F.col("lang_pred") != UNDETERMINED)
+            .groupBy("lang").agg(F.percentile_approx("familiarity", 0.5).alias("usual")).collect()}
+
+
+def in_known_language(text: Column, model: LanguageModel, usual: dict[str, float], spark: SparkSession,
+                      min_score: float, min_familiarity: float) -> Column:
+    """Whether a text is in one of the model's languages; NULL texts and texts without letters are not.
+
+    Its language must score ``min_score`` or more, and its words be at least ``min_familiarity`` times as familiar as
+    is ``usual`` in that language.
+    """
+    shared = model.shared(spark)
+
+    @F.arrow_udf("boolean")
+    def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory = _memory_of(shared.value)
+        for texts in batches:
+            names, scores, familiar = _predicted(texts, memory)
+            needed = min_familiarity * np.array([usual.get(name, 0.0) for name in names.to_pylist()], float)
+            lettered = np.array([name != UNDETERMINED for name in names.to_pylist()], bool)
+            yield pa.array(lettered & (scores >= min_score) & (familiar >= needed))
+
+    return known(text)

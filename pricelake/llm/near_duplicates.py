@@ -31,6 +31,7 @@ from pricelake.llm.components import connected_components
 from pricelake.llm.flat import find_words, mix
 from pricelake.llm.pieces import blocks
 from pricelake.llm.storage import stored
+from pricelake.llm.worker_memory import memory_of
 
 SHINGLE_WORDS = 5
 #: Minwise tokens per set. Each tree starts at its own token, and each node goes on by others of its own choice.
@@ -79,6 +80,7 @@ def signatures(text: Column) -> Column:
 
     @F.arrow_udf("struct<n_shingles bigint, name array<bigint>, tokens array<int>, sketch array<bigint>>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory_of("shingles")
         for texts in batches:
             parts = [_signatures(texts[a:b]) for a, b in blocks(texts)] or [_signatures(texts)]
             yield pa.concat_arrays(parts)
@@ -121,6 +123,7 @@ def shingle_column(text: Column) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory_of("shingles")
         for texts in batches:
             shingles, counts = shingle_sets(texts)
             yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.flat import find_words, mix, sums
 from pricelake.llm.pieces import blocks
+from pricelake.llm.worker_memory import memory_of
 
 #: Trait: (good up to, bad from). In between, or without words, the labeller is silent.
 LABELLERS = {
@@ -110,15 +111,16 @@ def hashed_features(texts: pa.Array, found: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_scorer(features: np.ndarray, target: np.ndarray, rounds: int = 300, rate: float = 1.0,
+def train_scorer(features: np.ndarray, target: np.ndarray, copies: np.ndarray, rounds: int = 300, rate: float = 1.0,
                  penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic scorer for soft targets, by gradient descent."""
+    """Weights and bias of a logistic scorer for soft targets of rows that occur so many times, by gradient descent."""
     weights, bias = np.zeros(features.shape[1], features.dtype), 0.0
-    scale = rate / max(1.0, float((features ** 2).sum(1).mean()) / 4) if len(features) else 0.0
+    part = copies / copies.sum()
+    scale = rate / max(1.0, float(part @ (features ** 2).sum(1)) / 4) if len(features) else 0.0
     for _ in range(rounds if len(features) else 0):
-        error = 1 / (1 + np.exp(-(features @ weights + bias))) - target
-        weights -= scale * (features.T @ error / len(target) + penalty * weights)
-        bias -= scale * float(error.mean())
+        error = part * (1 / (1 + np.exp(-(features @ weights + bias))) - target)
+        weights -= scale * (features.T @ error + penalty * weights)
+        bias -= scale * float(error.sum())
     return weights, bias
 
 
@@ -137,13 +139,14 @@ def train_quality_scorer(df: DataFrame, text: str = "text", training_rows: int =
     """A scorer learned from ``df`` itself.
 
     Votes are counted over all texts; at most 3^6 combinations reach the driver.
-    The linear scorer is fitted on about ``training_rows`` texts, picked by hash:
-    their hashed features, of fixed width, are all that is gathered.
+    The linear scorer is fitted on about ``training_rows`` different texts, picked by hash and weighted by their number
+    of copies: their hashed features, of fixed width, are all that is gathered.
     """
     spark = df.sparkSession
 
     @F.arrow_udf("array<tinyint>")
     def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory_of("traits")
         for texts in batches:
             rows = [votes(traits(texts[a:b])) for a, b in blocks(texts)]
             yield pa.array([r for block in rows for r in block.tolist()], pa.list_(pa.int8()))
@@ -164,27 +167,41 @@ def train_quality_scorer(df: DataFrame, text: str = "text", training_rows: int =
                 rows = hashed_features(texts, found).astype(np.float32)
                 target = [shared.value.get(bytes(v), 0.5) for v in votes(found)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(target, pa.float64())],
-                    ["features", "target"])
+                    [pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(target, pa.float64()), batch.column(1)[a:b]],
+                    ["features", "target", "copies"])
 
-    share = min(1.0, training_rows / counts.sum())
-    picked = df.select(text).filter(F.pmod(F.xxhash64(F.lit(7), text), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    rows = picked.mapInArrow(examples, "features binary, target double").toArrow()
+    different = df.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0]
+    picked = training_texts(df.select(F.col(text).alias("text")), training_rows / max(different, 1))
+    rows = picked.mapInArrow(examples, "features binary, target double, copies bigint").toArrow()
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-    return QualityScorer(*train_scorer(features, rows["target"].to_numpy().astype(np.float32)))
+    return QualityScorer(*train_scorer(features, rows["target"].to_numpy().astype(np.float32),
+                                       rows["copies"].to_numpy().astype(np.float32)))
 
 
-def with_quality(df: DataFrame, scorer: QualityScorer, threshold: float = 0.5, text: str = "text") -> DataFrame:
-    """``df`` with ``quality`` (probability that the text is good) and ``accepted`` (at least ``threshold``).
+def training_texts(df: DataFrame, share: float) -> DataFrame:
+    """About this share of the different values of ``text``, however small it is, picked by hash, with their ``copies``."""
+    place = F.xxhash64(F.lit(7), "text") / F.lit(2.0 ** 64) + 0.5
+    return df.filter(place < F.lit(float(share))).groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
 
-    NULL texts and texts without words score 0. Repeated rows score alike.
-    Existing columns of the new names are replaced.
-    """
-    shared = df.sparkSession.sparkContext.broadcast(scorer)
+
+def quality_of(text: Column, scorer: QualityScorer, spark: SparkSession) -> Column:
+    """Probability that a text is good; 0 for NULL texts and texts without words."""
+    shared = spark.sparkContext.broadcast(scorer)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory_of("traits")
         for texts in batches:
             yield pa.array(np.concatenate([np.zeros(0), *(shared.value.score(texts[a:b]) for a, b in blocks(texts))]))
 
-    return df.withColumn("quality", score(F.col(text))).withColumn("accepted", F.col("quality") >= threshold)
+    return score(text)
+
+
+def with_quality(df: DataFrame, scorer: QualityScorer, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """``df`` with ``quality`` (probability that the text is good) and ``accepted`` (at least ``threshold``).
+
+    NULL texts and texts without words score 0. Repeated rows score alike.
+    Existing columns of the new names are replaced.
+    """
+    scored = df.withColumn("quality", quality_of(F.col(text), scorer, df.sparkSession))
+    return scored.withColumn("accepted", F.col("quality") >= threshold)

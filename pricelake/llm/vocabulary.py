@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_loaded: dict[tuple[str, str], object] = {}
+from pricelake.llm.worker_memory import memory_of
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,10 +32,11 @@ class SharedVocabulary:
     def load(self, build: Callable, as_text: bool = True):
         """``build(content)``, made once per Python worker."""
         key = (self.digest, build.__qualname__)
-        if key not in _loaded:
+        loaded = memory_of("vocabulary")
+        if key not in loaded:
             raw = self.content.value
-            _loaded[key] = build(raw.decode() if as_text else raw)
-        return _loaded[key]
+            loaded[key] = build(raw.decode() if as_text else raw)
+        return loaded[key]
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> SharedVocabulary:

@@ -17,7 +17,7 @@ from pricelake.llm.flat import find_words
 from pricelake.llm.language import train_language_model, with_language
 from pricelake.llm.lines import drop_frequent_lines
 from pricelake.llm.near_duplicates import mark_near_duplicates
-from pricelake.llm.quality import train_quality_scorer, with_quality
+from pricelake.llm.quality import train_quality_scorer, training_texts, with_quality
 from tests.conftest import assert_frames_match, data_dir
 
 SQL = os.path.join(os.path.dirname(queries.__file__), "sql")
@@ -112,10 +112,11 @@ def test_languages_of_unseen_texts(spark):
     words = {"xx": ["lorem", "ipsum", "dolor", "sit"], "yy": ["größe", "über", "straße", "öde"]}
     texts = [(" ".join(random.Random(i).choices(words[c], k=6)), c) for i in range(40) for c in words]
     model = train_language_model(spark.createDataFrame([*texts, (None, "xx"), ("zzz", None)], "text string, lang string"))
-    df = spark.createDataFrame([(0, "Dolores IPSUM!", 1), (1, "ößen über", 1), (2, None, 1), (3, "12 ...", 1), (4, "", 1)],
-                               "doc_id long, text string, score int")
+    df = spark.createDataFrame([(0, "Dolores IPSUM!", 1), (1, "ößen über", 1), (2, None, 1), (3, "12 ...", 1), (4, "", 1),
+                                (5, "½ ² ①", 1), (6, "Ⅷ x²", 1), (7, "Ⅷ", 1)], "doc_id long, text string, score int")
     out = {r.doc_id: (r.lang_pred, r.score) for r in with_language(df, model).collect()}
-    assert [out[i][0] for i in range(5)] == ["xx", "yy", "und", "und", "und"]
+    assert [out[i][0] for i in (0, 1, 2, 3, 4, 5, 7)] == ["xx", "yy", "und", "und", "und", "und", "und"]
+    assert out[6][0] != "und" and with_language(df.limit(0), model).count() == 0
     assert all(0 <= s <= 1 for _, s in out.values())
 
 
@@ -152,6 +153,13 @@ def test_quality_of_odd_rows(spark):
     assert with_quality(df.limit(0), train_quality_scorer(df.limit(0))).collect() == []
 
 
+def test_training_texts_are_found_however_small_their_share(spark):
+    df = spark.range(30_000_000).selectExpr("cast(id as string) as text")
+    assert 3 <= training_texts(df, 5e-7).count() <= 40  # as of 5,000 among ten billion
+    few = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "text string")
+    assert sorted((str(r.text), r.copies) for r in training_texts(few, 1.0).collect()) == [("None", 1), ("a", 2), ("b", 1)]
+
+
 def test_words_end_with_their_text():
     found = find_words(pa.array(["ab", "cd", None, "", " AB  cd ", "abcd"]))
     assert found.counts.tolist() == [1, 1, 0, 0, 2, 1]

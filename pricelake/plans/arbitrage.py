@@ -117,10 +117,10 @@ def rank_batch(batch: DataFrame) -> DataFrame:
 
 
 def arbitrage_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per league, the scored lines of the newest currency poll, ranked by spread."""
+    """Per league, the scored lines of the newest currency poll, ranked by spread; none if that poll has no lines."""
     lines = currency_lines(spark, data_dir)
     details = detail_lines(spark, data_dir)
-    chosen = newest_polls(lines.select("payload_id", "league", "polled_at"), ["league"]).select("payload_id")
+    chosen = newest_polls(poll_index(lines, details), ["league"]).select("payload_id")
     batch = arbitrage_batch(lines.join(chosen, "payload_id", "left_semi"),
                             details.join(chosen, "payload_id", "left_semi"))
     return rank_batch(batch).select(*RUN_COLUMNS)

@@ -129,12 +129,10 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
     table = f"{store}/arbitrage"
 
     def work() -> int:
-        lines = currency_lines(spark, data_dir).select("payload_id", "league", "polled_at")
-        polls = arbitrage.newest_polls(lines, ["league"])
-        dates = lines.select("payload_id", utc_date("polled_at").alias("snapshot_date")) \
-            .dropDuplicates(["payload_id"])
-        # One row per league: the day its newest poll replaces.
-        polled = polls.join(dates, "payload_id").select("league", "snapshot_date")
+        polls = arbitrage.poll_index(currency_lines(spark, data_dir), detail_lines(spark, data_dir))
+        # One row per league: the day its newest poll replaces, also if that poll has no lines.
+        polled = polls.groupBy("league").agg(F.max("polled_at").alias("_newest")).select(
+            "league", utc_date("_newest").alias("snapshot_date"))
         scored = arbitrage.arbitrage_run(spark, data_dir).join(polled, "league").persist()
         try:
             batch, rejects = split_overflows(scored, ARBITRAGE_LIMITS)

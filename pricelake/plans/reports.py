@@ -50,8 +50,7 @@ def currency_summary_run(spark: SparkSession, data_dir: str,
     rows = with_market_metrics(distinct_lines(
         recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)))
     figures = summary_figures(rows, ["league"])
-    medians = exact_quantiles(rows, ["league"], "value", {"median_value": 0.5},
-                              tiebreak=["payload_id", "line_pos"])
+    medians = exact_quantiles(rows, ["league"], "value", {"median_value": 0.5})
     return figures.join(medians, "league", "left").select(
         "league", "total_rows", "total_market_cap", "avg_value", "median_value",
         "most_valuable", "most_liquid", "high_value_count")
@@ -272,16 +271,15 @@ DESCRIBED_COLUMNS = {
 
 def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of the numeric quote columns."""
-    lines = distinct_lines(currency_lines(spark, data_dir))
-    long = lines.select("payload_id", "line_pos", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(source).cast("double").alias("v"))
-        for name, source in DESCRIBED_COLUMNS.items()
-    ])).alias("_kv")).select("payload_id", "line_pos", "_kv.column_name", "_kv.v")
+    lines = distinct_lines(currency_lines(spark, data_dir).select(
+        "payload_id", "line_pos", *(F.col(source).alias(name) for name, source in DESCRIBED_COLUMNS.items())))
+    long = lines.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("v")) for name in DESCRIBED_COLUMNS
+    ])).alias("_kv")).select("_kv.column_name", "_kv.v")
     basic = long.groupBy("column_name").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    quartiles = exact_quantiles(long, ["column_name"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75},
-                                tiebreak=["payload_id", "line_pos"])
+    quartiles = exact_quantiles(long, ["column_name"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     return basic.join(quartiles, "column_name", "left").select(
         "column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
@@ -319,8 +317,7 @@ def trade_recommendations(spark: SparkSession, data_dir: str,
     first = F.struct("payload_id", "line_pos")
     cur = market_metrics(distinct_lines(
         recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)))
-    p70 = exact_quantiles(cur.withColumn("_all", F.lit(1)), ["_all"], "listings", {"p70": 0.7},
-                          tiebreak=["payload_id", "line_pos"]) \
+    p70 = exact_quantiles(cur.withColumn("_all", F.lit(1)), ["_all"], "listings", {"p70": 0.7}) \
         .select("p70").scalar()
     cur_pick = cur.filter((F.col("listings") > p70) & (F.col("value") > 1)).agg(F.min_by(F.struct(
         F.lit("Currency Trading").alias("type"), F.col("currency_type_name").alias("item_name"),

@@ -202,6 +202,9 @@ def _latest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
 
 
 def read_latest_export(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame | None:
-    """The newest complete export under ``path`` (greatest ``run=`` folder), or None if there is none."""
+    """The newest complete export under ``path`` (greatest ``run=`` folder), or None if there is none.
+
+    A CSV export starts with its column names.
+    """
     folder = _latest_folder(spark, path, "run")
-    return None if folder is None else spark.read.format(fmt).load(folder)
+    return None if folder is None else spark.read.format(fmt).options(**({"header": True} if fmt == "csv" else {})).load(folder)

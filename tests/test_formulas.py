@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from pricelake.functions.gems import with_gem_profit
 from pricelake.functions.labels import currency_tier, gap_grade, gem_category, price_category
 from pricelake.functions.pricing import sparkline_volatility, with_chaos_prices
 from pricelake.operators.ranking import page
+from pricelake.operators.stats import exact_quantiles
 from pricelake.plans.currency import with_divine_value
 
 SIDE = ("struct<pay_currency_id: bigint, get_currency_id: bigint, value: double, "
@@ -160,3 +162,15 @@ def test_pages_are_disjoint_and_complete(spark):
     positions = [r.position for p in pages for r in p]
     assert positions == list(range(1, 102))
     assert math.ceil(101 / 50) == 3
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_quantiles_are_those_of_numpy(spark, accuracy):
+    pick = np.random.default_rng(4)
+    groups = {"even": pick.normal(size=3000), "ties": np.repeat([1.0, 2.0, 7.0], [900, 5, 700]), "few": np.array([3.0, 1.0, 2.0]),
+              "one": np.array([5.0]), None: pick.integers(0, 30, 500).astype(float)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("even", None), ("empty", None)]
+    probs = {"low": 0.0, "q25": 0.25, "q50": 0.5, "p97": 0.97, "high": 1.0}
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", probs, accuracy)
+    assert {r.g: [r[q] for q in probs] for r in found.collect()} == {
+        g: pytest.approx(np.quantile(values, list(probs.values())).tolist()) for g, values in groups.items()}

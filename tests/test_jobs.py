@@ -248,3 +248,26 @@ def test_rows_with_null_partition_values_or_keys_are_appended_once(spark, tmp_pa
     more = first + [(5, 0, "Ember", "2026-06-01"), (6, 1, None, "2026-06-02")]
     assert append_new(batch(more), path, ("payload_id", "line_pos")) == 2
     assert spark.read.parquet(path).count() == 6
+
+
+def test_csv_exports_keep_their_column_names(spark, tmp_path):
+    from pricelake.sources.sinks import read_latest_export
+    spark.range(3).withColumnRenamed("id", "listings").write.option("header", True).csv(f"{tmp_path}/run=4")
+    found = read_latest_export(spark, str(tmp_path), "csv")
+    assert found.columns == ["listings"] and found.count() == 3
+
+
+def test_newest_poll_without_lines_clears_its_day(spark, tmp_path):
+    """The last poll of every league is made to lose its lines."""
+    landed, store = str(tmp_path / "landed"), str(tmp_path / "store")
+    lines, details = (spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in ("currency_lines", "currency_detail_lines"))
+    newest = arbitrage.newest_polls(arbitrage.poll_index(lines, details), ["league"])
+    lines.write.parquet(f"{landed}/currency_lines.parquet")
+    details.write.parquet(f"{landed}/currency_detail_lines.parquet")
+    assert jobs.run_arbitrage(spark, landed, store, run_id=1) > 0
+    lines.join(newest, "payload_id", "left_anti").write.parquet(f"{tmp_path}/later/currency_lines.parquet")
+    details.write.parquet(f"{tmp_path}/later/currency_detail_lines.parquet")
+    polled = newest.select("league")
+    assert arbitrage.arbitrage_run(spark, f"{tmp_path}/later").join(polled, "league").count() == 0
+    jobs.run_arbitrage(spark, f"{tmp_path}/later", store, run_id=2)
+    assert latest_version(spark, f"{store}/arbitrage").join(polled, "league").count() == 0

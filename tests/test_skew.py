@@ -44,7 +44,7 @@ def test_quantiles_with_a_hot_value_are_exact(spark):
     df = spark.range(0, n, numPartitions=8).select(
         (F.col("id") % 2).alias("g"), F.col("id").alias("k"),
         F.when(F.col("id") % 10 < 6, F.lit(3.0)).otherwise(F.col("id") / 7.0).alias("v"))
-    got = exact_quantiles(df, ["g"], "v", {"q25": 0.25, "q50": 0.5, "q90": 0.9}, tiebreak=["k"]) \
+    got = exact_quantiles(df, ["g"], "v", {"q25": 0.25, "q50": 0.5, "q90": 0.9}) \
         .toPandas().set_index("g")
     values = df.toPandas()
     for g, part in values.groupby("g"):

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.plans import jobs
+from pricelake.plans import cycles, histories, jobs, opportunity_history
 from pricelake.session import SESSION_SETTINGS
 
 JOBS = {
@@ -39,6 +39,11 @@ JOBS = {
     "league-changes": lambda s, a: jobs.apply_league_batch(s, a.data, a.store, a.run_id),
     "league-deletes": lambda s, a: jobs.delete_league_batch(s, a.data, a.store, a.run_id),
     "currency-details": lambda s, a: jobs.upsert_currency_dimension(s, a.data, a.store, a.as_of, a.run_id),
+    "histories": lambda s, a: histories.load_histories(s, a.data, a.store, run_id=a.run_id),
+    "hourly-history": lambda s, a: histories.refresh_hourly(s, a.data, a.store, run_id=a.run_id),
+    "daily-summary": lambda s, a: histories.run_daily_summary(s, a.store, run_id=a.run_id),
+    "opportunity-runs": lambda s, a: opportunity_history.run_opportunity_schedule(s, a.data, a.store, a.as_of),
+    "cycles": lambda s, a: cycles.log_cycles(s, a.data, a.store, a.run_id),
     "validate-lines": lambda s, a: jobs.validate_currency_lines(s, a.data, a.store, a.run_id),
 }
 

@@ -18,6 +18,7 @@ from pricelake.plans.arbitrage import RUN_COLUMNS, arbitrage_batch
 from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows
 from pricelake.plans.gems import best_of_group
 from pricelake.plans.reports import summary_figures
+from pricelake.plans.steps import run_step
 from pricelake.session import run_folder as session_folder
 from pricelake.sources.feeds import UNIQUE_FEEDS, parse_currency_documents, parse_item_documents, reject_reason, with_item_defaults
 from pricelake.sources.sinks import append_partitioned, new_run_id, run_folder, table_exists
@@ -137,6 +138,13 @@ def run_cycles(spark: SparkSession, data_dir: str, store: str, run_id: int | Non
     return append_partitioned(entries.coalesce(1), f"{store}/cycle_ledger", ())
 
 
+def log_cycles(spark: SparkSession, data_dir: str, store: str, run_id: int | None = None) -> int:
+    """``run_cycles`` as a step of its own in the run log."""
+    run_id = run_id or new_run_id()
+    return run_step(spark, store, run_id, "scheduled_cycles", lambda: run_cycles(spark, data_dir, store, run_id),
+                    read_table(spark, data_dir, "feed_archive"))
+
+
 def cycle_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The rows of one table of all cycles, each from the last batch that completed it."""
     current = spark.read.parquet(f"{store}/cycle_ledger").groupBy(*CYCLE).agg(

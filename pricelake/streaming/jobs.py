@@ -41,7 +41,7 @@ PARTITIONS = ["league", "snapshot_date"]
 
 
 #: A micro-batch takes files up to about this size, so that a long backlog does not become one batch.
-BATCH_BYTES = "4g"
+BATCH_BYTES = 4 << 30
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import config
-from pricelake.plans import cycles, histories, jobs, opportunity_history
+from pricelake.plans import cycles, forecasts, histories, jobs, opportunity_history
 from pricelake.session import SESSION_SETTINGS
 
 JOBS = {
@@ -43,6 +43,8 @@ JOBS = {
     "hourly-history": lambda s, a: histories.refresh_hourly(s, a.data, a.store, run_id=a.run_id),
     "daily-summary": lambda s, a: histories.run_daily_summary(s, a.store, run_id=a.run_id),
     "opportunity-runs": lambda s, a: opportunity_history.run_opportunity_schedule(s, a.data, a.store, a.as_of),
+    "undervalued-items": lambda s, a: jobs.run_undervalued_items(s, a.data, a.store, a.as_of, a.run_id),
+    "price-forecast": lambda s, a: forecasts.run_price_forecast(s, a.data, a.store, a.as_of, a.run_id),
     "cycles": lambda s, a: cycles.log_cycles(s, a.data, a.store, a.run_id),
     "validate-lines": lambda s, a: jobs.validate_currency_lines(s, a.data, a.store, a.run_id),
 }

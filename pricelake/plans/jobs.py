@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricelake import config
 from pricelake.functions.common import recent, since, ts_lit, utc_date
-from pricelake.plans import arbitrage, currency, gems, ingest, leagues, reports
+from pricelake.plans import arbitrage, currency, gems, ingest, items, leagues, reports
 from pricelake.plans.steps import run_step
 from pricelake.plans.ingest import ITEM_OUTPUT, currency_document_quotes, item_document_quotes
 from pricelake.sources.feeds import UNIQUE_FEEDS, rejected_documents
@@ -152,6 +152,36 @@ def run_arbitrage(spark: SparkSession, data_dir: str, store: str, run_id: int |
     return run_step(spark, store, run_id, "arbitrage_analysis", work, currency_lines(spark, data_dir))
 
 
+def store_opportunities(fresh: DataFrame, table: str, as_of: datetime, run_id: int) -> int:
+    """Drop stored opportunities more than a day older than ``as_of``, add the fresh ones; returns the rows now stored.
+
+    A rerun adds nothing, and a line whose stored row expired comes back.
+    """
+    previous = latest_version(fresh.sparkSession, table)
+    kept = fresh
+    if previous is not None:
+        live = previous.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK))
+        line = ["opportunity_type", "payload_id", "line_pos"]
+        kept = live.unionByName(fresh.join(live.select(*line), line, "left_anti"), allowMissingColumns=True)
+    return write_version(kept, table, run_id)
+
+
+def run_undervalued_items(spark: SparkSession, data_dir: str, store: str, as_of: datetime, run_id: int | None = None) -> int:
+    """Add the items priced below their own history to the stored profit opportunities, of which one day is kept."""
+    run_id = run_id or new_run_id()
+
+    def work() -> int:
+        fresh = items.undervalued_items_run(spark, data_dir, as_of).select(
+            "league", "payload_id", "line_pos", "opportunity_type", "item_name", "item_variant", "current_chaos_value",
+            "profit_percentage", "confidence_score",
+            F.struct(F.lit(None).cast("int").alias("gem_level"), F.lit(None).cast("int").alias("gem_quality"),
+                     F.col("listing_count").cast("int").alias("listing_count"), F.lit("below_history").alias("strategy"))
+            .alias("analysis_data"), ts_lit(as_of).alias("created_at"), "historical_avg_chaos_value")
+        return store_opportunities(fresh, f"{store}/profit_opportunities", as_of, run_id)
+
+    return run_step(spark, store, run_id, "undervalued_items", work, currency_lines(spark, data_dir))
+
+
 def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of: datetime,
                           run_id: int | None = None) -> int:
     """Store each league's best recent gem opportunities, keep one day of them, and report.
@@ -171,15 +201,7 @@ def run_gem_opportunities(spark: SparkSession, data_dir: str, store: str, as_of:
             F.struct("gem_level", "gem_quality", "listing_count",
                      F.lit("gem_leveling").alias("strategy")).alias("analysis_data"),
             ts_lit(as_of).alias("created_at"))
-        previous = latest_version(spark, table)
-        kept = fresh
-        if previous is not None:
-            # Expire first, then add the fresh lines not among the rows kept, so a
-            # rerun adds nothing and a line whose stored row expired comes back.
-            live = previous.filter(F.col("created_at") >= since(as_of, config.DAY_LOOKBACK))
-            kept = live.unionByName(
-                fresh.join(live.select("payload_id", "line_pos"), ["payload_id", "line_pos"], "left_anti"))
-        rows = write_version(kept, table, run_id)
+        rows = store_opportunities(fresh, table, as_of, run_id)
         summary = gems.gem_summary(spark, data_dir, as_of).withColumn("run_id", F.lit(run_id).cast("bigint"))
         append_partitioned(summary.withColumn("created_at", ts_lit(as_of)), f"{store}/gem_summary", ())
         write_report(fresh.agg(F.sort_array(F.collect_list(F.struct(

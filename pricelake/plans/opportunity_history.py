@@ -18,7 +18,7 @@ from pricelake.sources.tables import LINE_KEY, distinct_lines, gem_lines
 ITEM = ["league", "item_name", "item_variant"]
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+def same_values(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Equality on all ``columns``, with NULL equal to NULL."""
     out = F.lit(True)
     for c in columns:
@@ -26,24 +26,27 @@ def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return out
 
 
-def with_earlier_prices(opportunities: DataFrame, quotes: DataFrame, start: Column) -> DataFrame:
+def with_earlier_prices(opportunities: DataFrame, quotes: DataFrame, start: Column, item: list[str] = ITEM,
+                        key: list[str] = LINE_KEY) -> DataFrame:
     """Opportunities with the number and mean of their item's quotes (``price``) before ``created_at``.
 
+    ``item`` names the columns that tell items apart, ``key`` those that tell lines apart.
+
     All opportunities are created at ``start`` or later, so older quotes count for each of them and are summed up
     once per item. Later ones are summed per item and poll, and a running sum over the polls gives what came before
     each. However popular an item is, only these sums are ordered.
     """
-    asked = opportunities.select(*ITEM).distinct()
-    known = quotes.join(asked, _same(quotes, asked, ITEM), "left_semi")
+    asked = opportunities.select(*item).distinct()
+    known = quotes.join(asked, same_values(quotes, asked, item), "left_semi")
     sums = [F.count(F.lit(1)).alias("n"), F.sum("price").alias("total")]
-    old = distinct_lines(known.filter(F.col("polled_at") < start)).groupBy(*ITEM).agg(*sums)
-    polls = distinct_lines(known.filter(F.col("polled_at") >= start)).groupBy(*ITEM, "polled_at").agg(*sums)
-    before = Window.partitionBy(*ITEM).orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
-    polls = polls.select(*ITEM, F.col("polled_at").alias("created_at"), F.sum("n").over(before).alias("n_day"),
+    old = distinct_lines(known.filter(F.col("polled_at") < start), key).groupBy(*item).agg(*sums)
+    polls = distinct_lines(known.filter(F.col("polled_at") >= start), key).groupBy(*item, "polled_at").agg(*sums)
+    before = Window.partitionBy(*item).orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
+    polls = polls.select(*item, F.col("polled_at").alias("created_at"), F.sum("n").over(before).alias("n_day"),
                          F.sum("total").over(before).alias("total_day"))
-    own = opportunities.join(polls, _same(opportunities, polls, [*ITEM, "created_at"]), "left").select(
+    own = opportunities.join(polls, same_values(opportunities, polls, [*item, "created_at"]), "left").select(
         *(opportunities[c] for c in opportunities.columns), "n_day", "total_day")
-    found = own.join(old, _same(own, old, ITEM), "left").select(*(own[c] for c in own.columns), "n", "total")
+    found = own.join(old, same_values(own, old, item), "left").select(*(own[c] for c in own.columns), "n", "total")
     count = F.coalesce("n", F.lit(0)) + F.coalesce("n_day", F.lit(0))
     total = F.coalesce("total", F.lit(0.0)) + F.coalesce("total_day", F.lit(0.0))
     return found.select(*opportunities.columns, count.cast("bigint").alias("historical_quotes"),

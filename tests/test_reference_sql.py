@@ -9,12 +9,13 @@ from __future__ import annotations
 import pytest
 
 from pricelake.plans import (
-    arbitrage, cards, currency, gems, histories, ingest, leagues, opportunity_history, reports,
+    arbitrage, cards, currency, gems, histories, ingest, items, leagues, opportunity_history, reports,
 )
 from pricelake.plans.oracle import reference_sql
+from pricelake.streaming import alerts
 from tests.conftest import assert_frames_match, data_dir, run_duckdb
 
-MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest, histories, opportunity_history]
+MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest, histories, opportunity_history, items, alerts]
 
 
 def query_function(name):

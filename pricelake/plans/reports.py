@@ -317,8 +317,7 @@ def trade_recommendations(spark: SparkSession, data_dir: str,
     first = F.struct("payload_id", "line_pos")
     cur = market_metrics(distinct_lines(
         recent(currency_lines(spark, data_dir), as_of, config.TRANSFORM_LOOKBACK)))
-    p70 = exact_quantiles(cur.withColumn("_all", F.lit(1)), ["_all"], "listings", {"p70": 0.7}) \
-        .select("p70").scalar()
+    p70 = exact_quantiles(cur, [], "listings", {"p70": 0.7}).scalar()
     cur_pick = cur.filter((F.col("listings") > p70) & (F.col("value") > 1)).agg(F.min_by(F.struct(
         F.lit("Currency Trading").alias("type"), F.col("currency_type_name").alias("item_name"),
         "payload_id", "line_pos", F.lit("Low").alias("risk"), F.lit("Steady").alias("expected_return"),

@@ -174,3 +174,9 @@ def test_exact_quantiles_are_those_of_numpy(spark, accuracy):
     found = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", probs, accuracy)
     assert {r.g: [r[q] for q in probs] for r in found.collect()} == {
         g: pytest.approx(np.quantile(values, list(probs.values())).tolist()) for g, values in groups.items()}
+
+
+def test_exact_quantiles_of_a_whole_table(spark):
+    values = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (None,)], "v double")
+    assert exact_quantiles(values, [], "v", {"p50": 0.5, "p75": 0.75}).collect() == [(2.0, 3.0)]
+    assert exact_quantiles(values.filter("v > 9"), [], "v", {"p50": 0.5}).collect() == [(None,)]

@@ -16,10 +16,10 @@ import io
 import pytest
 from pyspark.sql import DataFrame
 
-from pricelake.plans import arbitrage, cards, currency, gems, ingest, leagues, reports
+from pricelake.plans import arbitrage, cards, currency, gems, ingest, items, leagues, reports
 from tests.conftest import data_dir
 
-MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest]
+MODULES = [currency, arbitrage, gems, cards, reports, leagues, ingest, items]
 
 
 def batch_queries() -> dict:

@@ -170,8 +170,12 @@ def current_days(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def export_json(df: DataFrame, path: str, run_id: int) -> None:
-    """JSON export of a run's rows under ``<path>/run=<run_id>``; NULL fields are written as null."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(run_folder(df.sparkSession, path, run_id))
+    """JSON export of a run's rows under ``<path>/run=<run_id>``, gzipped; NULL fields are written as null.
+
+    Every row repeats its field names, so plain JSON takes many times the room of the table it comes from.
+    """
+    df.write.mode("errorifexists").options(ignoreNullFields="false", compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}) \
+        .json(run_folder(df.sparkSession, path, run_id))
 
 
 def write_report(report: DataFrame, path: str, run_id: int) -> None:

@@ -119,3 +119,12 @@ def test_opportunity_runs_made_up_for_later_leave_the_same_table(spark, tmp_path
     table = latest_version(spark, f"{store}/scheduled_opportunities")
     assert_frames_match(table.select(*[c for c in expected.columns if c in table.columns], "analysis_data.*").toPandas()[expected.columns], expected)
     assert spark.read.parquet(f"{store}/run_log").agg(F.count_distinct("run_id")).first()[0] == 481
+
+
+def test_exports_are_compressed_and_whole(spark, tmp_path):
+    store = str(tmp_path / "store")
+    histories.load_histories(spark, data_dir(FOLDER), store, histories=("gem",), run_id=3)
+    folder = tmp_path / "store/exports/histories/gem/run=3"
+    files = list(folder.glob("part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert spark.read.json(str(folder)).count() == read_partitioned(spark, f"{store}/histories/gem").count()

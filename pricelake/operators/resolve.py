@@ -13,35 +13,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def detail_by_name(details: DataFrame) -> DataFrame:
-    """Per (payload_id, name): the detail row with the greatest pos."""
+def detail_by_name(details: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per (payload_id, name), and the columns ``within``: the detail row with the greatest pos."""
     return (details.filter(F.col("name").isNotNull())
-            .groupBy("payload_id", "name")
+            .groupBy(*within, "payload_id", "name")
             .agg(F.max_by(F.struct("currency_id", "icon", "trade_id"), F.col("pos")).alias("_d"))
-            .select("payload_id", F.col("name").alias("_detail_name"),
+            .select(*within, "payload_id", F.col("name").alias("_detail_name"),
                     F.col("_d.currency_id").alias("currency_id"),
                     F.col("_d.icon").alias("icon_url"),
                     F.col("_d.trade_id").alias("trade_id")))
 
 
-def enrich_by_name(lines: DataFrame, details: DataFrame) -> DataFrame:
+def enrich_by_name(lines: DataFrame, details: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Left-join currency id, icon and trade id by exact name within the same poll.
 
     Lines with a NULL name or no match keep NULLs in the three columns. NULL
     names never match, so those lines carry their line position as an extra
     join key (named lines carry 0 on both sides): a poll full of unnamed lines
     is spread over the shuffle instead of landing in one task.
+
+    ``within`` names columns that a poll's lines and details have in common; rows
+    that are dealt by them already can then be joined where they lie.
     """
-    winners = detail_by_name(details).withColumn("_spread", F.lit(0))
+    winners = detail_by_name(details, within).withColumn("_spread", F.lit(0))
     keyed = lines.withColumn("_spread", F.when(F.col("currency_type_name").isNull(), F.col("line_pos"))
                              .otherwise(F.lit(0)))
+    shared = [*within, "payload_id", "_spread"]
     joined = keyed.join(
-        winners,
-        (keyed["payload_id"] == winners["payload_id"])
-        & (keyed["currency_type_name"] == winners["_detail_name"])
-        & (keyed["_spread"] == winners["_spread"]),
-        "left")
-    return joined.drop(winners["payload_id"]).drop("_detail_name").drop(keyed["_spread"]).drop(winners["_spread"])
+        winners, [keyed["currency_type_name"] == winners["_detail_name"], *(keyed[c] == winners[c] for c in shared)], "left")
+    return joined.drop(*(winners[c] for c in (*within, "payload_id"))).drop("_detail_name").drop(keyed["_spread"]).drop(winners["_spread"])
 
 
 def slug(name_col):

@@ -29,7 +29,8 @@ from pricelake.functions.pricing import (
 from pricelake.operators.latest import latest_per_key
 from pricelake.operators.ranking import page, top_k, with_global_position
 from pricelake.operators.resolve import enrich_by_name, resolve_currency
-from pricelake.sources.tables import currency_lines, detail_lines, distinct_lines
+from pricelake.sources.sinks import place_of
+from pricelake.sources.tables import LINE_KEY, currency_lines, detail_lines, distinct_lines
 
 
 # ---------------------------------------------------------------- line figures
@@ -130,14 +131,15 @@ def currency_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshot history
 
-def build_currency_snapshot(lines: DataFrame, details: DataFrame) -> DataFrame:
+def build_currency_snapshot(lines: DataFrame, details: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Normalised currency quote rows (the stored history layout) from landed lines.
 
     Keeps every landed field plus the looked-up details, chaos prices, gap,
     side metrics, sparkline metrics, nested ``trade_info`` and the partition
-    columns ``snapshot_date``. ``extracted_at`` is the poll time.
+    columns ``snapshot_date``. ``extracted_at`` is the poll time. ``within`` names
+    columns in which a poll's lines and details agree.
     """
-    enriched = enrich_by_name(distinct_lines(lines), details)
+    enriched = enrich_by_name(distinct_lines(lines, [*within, *LINE_KEY]), details, within)
     packed = pack_trade_info(enriched)
     return (packed
             .withColumn("currency_name", F.col("currency_type_name"))
@@ -145,6 +147,17 @@ def build_currency_snapshot(lines: DataFrame, details: DataFrame) -> DataFrame:
             .withColumn("snapshot_date", utc_date("polled_at")))
 
 
+def snapshot_by_place(new: DataFrame, lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Quote rows of the ``new`` ones of the landed ``lines``, dealt by the partition they are stored in.
+
+    Copies of a line go by that partition too, and details by that of their poll. So the wide lines are moved once, as
+    they landed, and find their copies, their details and their file in the same task. Both need ``snapshot_date``.
+    """
+    dealt = new.withColumn("_place", place_of()).repartition("_place")
+    polls = lines.select("payload_id", place_of().alias("_place")).distinct()
+    return build_currency_snapshot(dealt, details.join(polls, "payload_id"), ("_place",)).drop("_place")
+
+
 SNAPSHOT_COLUMNS = [
     "payload_id", "line_pos", "league", "extracted_at", "currency_name", "icon_url", "trade_id",
     "chaos_buy_price", "chaos_sell_price", "price_gap_percentage", "total_listing_count",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelake.session import setting
 from pricelake.sources.tables import read_partitioned
 
 PARTITIONS = ("league", "snapshot_date")
@@ -60,13 +61,18 @@ def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = P
     The count comes from an ``Observation`` of the write itself, so the rows are
     computed once.
     """
+    return append_dealt(gathered(df, partitions) if partitions else df, path, partitions)
+
+
+def append_dealt(df: DataFrame, path: str, partitions: tuple[str, ...] = PARTITIONS) -> int:
+    """As ``append_partitioned``, for rows that are already dealt to tasks by the partition they are stored in."""
     obs = Observation()
-    if partitions:
-        df = gathered(df, partitions)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partitions:
         writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
+    # Joins may then take rows where they lie, and need not deal them anew by all of their keys.
+    with setting(df.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        writer.parquet(path)
     return int(obs.get["rows"])
 
 
@@ -86,8 +92,7 @@ def in_places(df: DataFrame, places: list[str], partitions: tuple[str, ...] = PA
     return df.filter(place_of(partitions).isin(places))
 
 
-def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...],
-                partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
+def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
     """The rows of ``df`` whose key is not stored under ``path`` yet.
 
     Only the stored partitions that the new rows fall in are read. Their values are
@@ -109,8 +114,7 @@ def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...],
     return df.join(stored, equal + [df[c].eqNullSafe(stored[c]) for c in key], "left_anti").drop("_place")
 
 
-def append_new(df: DataFrame, path: str, key: tuple[str, ...],
-               partitions: tuple[str, ...] = PARTITIONS) -> int:
+def append_new(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS) -> int:
     """Append only the rows whose key is not stored yet; returns the rows written.
 
     A re-run of the same input, or a re-delivered poll, adds nothing.

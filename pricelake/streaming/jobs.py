@@ -30,14 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake import config
 from pricelake.functions.common import newest_key, utc_date
-from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows, build_currency_snapshot
+from pricelake.plans.currency import ANALYTICS_COLUMNS, analytics_rows, snapshot_by_place
 from pricelake.plans.ingest import currency_document_quotes, item_document_quotes
 from pricelake.session import run_folder
-from pricelake.sources.sinks import append_new, unseen_rows
+from pricelake.sources.sinks import append_dealt, append_new, unseen_rows
 from pricelake.sources.feeds import rejected_documents
 from pricelake.sources.tables import read_partitioned, read_table, table_path
 
-PARTITIONS = ["league", "snapshot_date"]
+PARTITIONS = ("league", "snapshot_date")
 
 
 #: A micro-batch takes files up to about this size, so that a long backlog does not become one batch.
@@ -69,18 +69,16 @@ def start_quote_ingest(lines: DataFrame, details: DataFrame | Callable[[], DataF
     A batch is normalised with the batch code (details looked up by name in the
     same poll) and anti-joined against the history on the line key and its
     partition columns, so dynamic partition pruning limits the history scan to
-    the partitions the batch touches. A replayed batch and a re-delivered poll
+    the partitions the batch touches. Its rows are dealt by these partitions, so that each gets one file. A replayed batch and a re-delivered poll
     therefore add nothing. A function for ``details`` is called in every batch, so that it
     finds the files that have landed since the stream started.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("snapshot_date", utc_date("polled_at")).persist()
         try:
-            polls = batch.select("payload_id").distinct()
             known = details() if callable(details) else details
-            rows = unseen_rows(build_currency_snapshot(batch, known.join(polls, "payload_id", "left_semi")),
-                               sink, ("payload_id", "line_pos"))
-            rows.drop("trade_info").write.mode("append").partitionBy(*PARTITIONS).parquet(sink)
+            new = unseen_rows(batch, sink, ("payload_id", "line_pos"))
+            append_dealt(snapshot_by_place(new, batch, known).drop("trade_info"), sink)
         finally:
             batch.unpersist()
 

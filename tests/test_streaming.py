@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 
 from pricelake.plans import currency, ingest
+from pricelake.session import setting
 from pricelake.sources.feeds import rejected_documents
 from pricelake.sources.tables import read_partitioned, read_table
 from pricelake.streaming import jobs
@@ -199,3 +200,17 @@ def test_document_stream_stopped_between_its_sinks(spark, monkeypatch):
     found = jobs.stream_document_ingest_restart(spark, data_dir("sf0.001"), batches=3)
     assert len(calls) > 5
     assert sorted(str(tuple(r)) for r in found.collect()) == restart_result(spark, data_dir("sf0.001"))
+
+
+def files_and_places(spark, sink):
+    table = read_partitioned(spark, sink)
+    return len(table.inputFiles()), table.select("league", "snapshot_date").distinct().count()
+
+
+def test_quote_ingest_adds_one_file_to_a_partition(spark, tmp_path):
+    source = data_dir("sf0.01")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        jobs.start_quote_ingest(jobs.table_stream(spark, source, "currency_lines"), read_table(spark, source, "currency_detail_lines"),
+                                f"{tmp_path}/quotes", f"{tmp_path}/_checkpoint").awaitTermination()
+    files, places = files_and_places(spark, f"{tmp_path}/quotes")
+    assert files == places > 0

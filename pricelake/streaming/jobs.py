@@ -111,11 +111,13 @@ def start_analytics(lines: DataFrame, sink: str, checkpoint: str,
 
     The watermark bounds the dedupe state: a key is forgotten once the
     watermark passes its time, and any copy arriving after that is itself late.
+    Rows are then dealt by league and date, so that a batch adds one file to each
+    stored partition, not one from every task.
     """
     deduped = (lines.withWatermark("polled_at", lateness)
                .dropDuplicatesWithinWatermark(["payload_id", "line_pos"]))
     rows = analytics_rows(deduped).withColumn("snapshot_date", utc_date("polled_at"))
-    writer = (rows.select(*ANALYTICS_COLUMNS, "snapshot_date").writeStream.format("parquet")
+    writer = (rows.select(*ANALYTICS_COLUMNS, "snapshot_date").repartition(*PARTITIONS).writeStream.format("parquet")
               .partitionBy(*PARTITIONS).option("path", sink).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _trigger(writer, available_now).start()

@@ -214,3 +214,10 @@ def test_quote_ingest_adds_one_file_to_a_partition(spark, tmp_path):
                                 f"{tmp_path}/quotes", f"{tmp_path}/_checkpoint").awaitTermination()
     files, places = files_and_places(spark, f"{tmp_path}/quotes")
     assert files == places > 0
+
+
+def test_analytics_stream_adds_one_file_to_a_partition(spark, tmp_path):
+    jobs.start_analytics(jobs.table_stream(spark, data_dir("sf0.01"), "currency_lines"),
+                         f"{tmp_path}/analytics", f"{tmp_path}/_checkpoint").awaitTermination()
+    files, places = files_and_places(spark, f"{tmp_path}/analytics")
+    assert files == places > 0

@@ -250,15 +250,10 @@ def _predicted(texts: pa.Array, memory: _Memory) -> tuple[pa.Array, np.ndarray,
     return pa.array(names, pa.string()), np.concatenate(scores), np.concatenate(familiar)
 
 
-def usual_familiarity(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang",
-                      texts_per_language: int = 500) -> dict[str, float]:
-    """For each language, the median familiarity of about so many texts labelled with it.
-
-    The texts are drawn and stored first, so that no others are predicted.
-    """
+def usual_familiarity(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[str, float]:
+    """For each language, the median familiarity of all texts labelled with it."""
     labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    found = with_language(stored(sample_by_language(labelled, texts_per_language), "language-sample"), model)
-    return {r["lang"]: r["usual"] for r in found.filter(F.col("lang_pred") != UNDETERMINED)
+    return {r["lang"]: r["usual"] for r in with_language(labelled, model).filter(F.col("lang_pred") != UNDETERMINED)
             .groupBy("lang").agg(F.percentile_approx("familiarity", 0.5).alias("usual")).collect()}
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricelake.llm.language import train_language_model, usual_familiarity, with_language
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string"
@@ -64,3 +66,13 @@ def test_whole_pipeline_packs_every_kept_document(spark):
     used = found.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.filter("n > 1024 or n <> end").count() == 0
     assert 0 < found.select("doc_id").distinct().count() <= 200
+
+
+def test_usual_familiarity_is_the_median_of_all_texts(spark):
+    # Texts made up for the test: each mixes known words with ever more unknown ones.
+    known = spark.createDataFrame([("en", "the small house stands near the river")] * 3, "lang string, text string")
+    model = train_language_model(known)
+    texts = spark.range(2001).select(F.lit("en").alias("lang"), F.concat(
+        F.repeat(F.lit("house "), 2001 - F.col("id").cast("int")), F.repeat(F.lit("qqq "), F.col("id").cast("int"))).alias("text"))
+    every = [r.familiarity for r in with_language(texts, model).select("familiarity").collect()]
+    assert usual_familiarity(texts, model) == {"en": pytest.approx(float(np.median(every)), abs=1e-9)}

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pricelake import config
 from pricelake.functions.common import ts_lit, utc_date
 from pricelake.functions.pricing import with_side_fields
-from pricelake.plans.currency import ANALYTICS_COLUMNS, SNAPSHOT_COLUMNS, analytics_rows, build_currency_snapshot, hourly_rollup
+from pricelake.plans.currency import ANALYTICS_COLUMNS, SNAPSHOT_COLUMNS, analytics_rows, hourly_rollup, snapshot_by_place
 from pricelake.plans.ingest import ITEM_SNAPSHOT_COLUMNS, normalise_item_lines
 from pricelake.plans.steps import checked, run_step
 from pricelake.session import run_folder as session_folder
 from pricelake.sources.sinks import (
-    append_new, append_partitioned, current_days, export_json, in_places, new_run_id, place_of, table_exists, write_days,
+    append_dealt, append_new, append_partitioned, current_days, export_json, in_places, new_run_id, place_of, table_exists,
+    unseen_rows, write_days,
 )
 from pricelake.sources.tables import LINE_KEY, currency_lines, detail_lines, distinct_lines, read_partitioned, read_table
 
@@ -51,15 +52,19 @@ def newly_landed(lines: DataFrame, ledger: str, until: date | None) -> DataFrame
     return lines if until is None else lines.filter(F.col("landed_at") < ts_lit(_midnight(until)))
 
 
-def _history_rows(spark: SparkSession, data_dir: str, history: str, lines: DataFrame) -> DataFrame:
-    """Landed lines in the layout of their history."""
+def _history_rows(spark: SparkSession, data_dir: str, history: str, lines: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` ones of the landed ``lines`` in the layout of their history, dealt by the partition they are stored in.
+
+    Copies of a line go by that partition too, so lines are moved once.
+    """
     if history != "currency":
-        rows = normalise_item_lines(lines, history, ("landed_at",)).select(*ITEM_SNAPSHOT_COLUMNS, "landed_at")
+        dealt = new.withColumn("_place", place_of()).repartition("_place")
+        rows = normalise_item_lines(dealt, history, ("landed_at",), ("_place",)).select(*ITEM_SNAPSHOT_COLUMNS, "landed_at")
         return rows.withColumn("snapshot_date", utc_date("extracted_at"))
     # The details lie in the same polls, so only those of the lines' time are read.
     first, last = lines.agg(F.min("polled_at"), F.max("polled_at")).first()
     details = detail_lines(spark, data_dir).filter(F.col("polled_at").between(F.lit(first), F.lit(last)))
-    return build_currency_snapshot(lines, details).select(
+    return snapshot_by_place(new, lines, details).select(
         *SNAPSHOT_COLUMNS, "chaos_equivalent", "trade_info", "landed_at", "snapshot_date")
 
 
@@ -71,12 +76,13 @@ def load_history(spark: SparkSession, data_dir: str, store: str, history: str, r
     dates = [row["run_date"] for row in received.collect()]
     if not dates:
         return 0
-    rows = _history_rows(spark, data_dir, history, lines).withColumn("loaded_on", utc_date("landed_at")).drop("landed_at")
-    added = append_new(rows, table, tuple(LINE_KEY))
+    lines = lines.withColumn("snapshot_date", utc_date("polled_at"))
+    new = unseen_rows(lines, table, tuple(LINE_KEY))
+    rows = _history_rows(spark, data_dir, history, lines, new).withColumn("loaded_on", utc_date("landed_at")).drop("landed_at")
+    added = append_dealt(rows, table)
 
     # Counted from the stored rows, so that they are complete after a stopped load too.
-    places = [row[0] for row in lines.select("league", utc_date("polled_at").alias("snapshot_date"))
-              .select(place_of()).distinct().collect()]
+    places = [row[0] for row in lines.select(place_of()).distinct().collect()]
     loaded = in_places(read_partitioned(spark, table), places).filter(F.col("loaded_on").isin(dates))
     export_json(loaded, f"{store}/exports/histories/{history}", run_id)
     counts = loaded.groupBy(F.col("loaded_on").alias("run_date")).agg(

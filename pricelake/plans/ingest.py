@@ -11,7 +11,7 @@ from pricelake.sources.feeds import (
     parse_currency_documents, parse_item_documents, rejected_documents, with_item_defaults,
 )
 from pricelake.sources.tables import (
-    card_lines, currency_lines, distinct_lines, gem_lines, read_table, unique_lines,
+    LINE_KEY, card_lines, currency_lines, distinct_lines, gem_lines, read_table, unique_lines,
 )
 
 
@@ -68,7 +68,8 @@ ITEM_SNAPSHOT_COLUMNS = [
 ]
 
 
-def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column], extra: tuple[str, ...]) -> DataFrame:
+def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column], extra: tuple[str, ...],
+               within: tuple[str, ...]) -> DataFrame:
     types = {"item_type": "string", "variant": "string", "gem_level": "int", "gem_quality": "int",
              "stack_size": "int", "links": "int", "item_level": "int", "base_type": "string",
              "corrupted": "boolean"}
@@ -81,11 +82,14 @@ def _item_rows(df: DataFrame, item_class: str, present: dict[str, F.Column], ext
             cols.append(F.lit(None).cast(types[name]).alias(name))
         else:
             cols.append(F.col(name))
-    return distinct_lines(df).select(*cols, *extra)
+    return distinct_lines(df, [*within, *LINE_KEY]).select(*cols, *extra)
 
 
-def normalise_item_lines(lines: DataFrame, item_class: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Gem, card or unique lines in the item-quote layout with feed defaults applied, and their ``extra`` columns."""
+def normalise_item_lines(lines: DataFrame, item_class: str, extra: tuple[str, ...] = (), within: tuple[str, ...] = ()) -> DataFrame:
+    """Gem, card or unique lines in the item-quote layout with feed defaults applied, and their ``extra`` columns.
+
+    ``within`` names columns in which the copies of a line agree.
+    """
     amounts = {
         "chaos_value": F.coalesce(F.col("chaos_value"), F.lit(0.0)),
         "divine_value": F.coalesce(F.col("divine_value"), F.lit(0.0)),
@@ -100,7 +104,7 @@ def normalise_item_lines(lines: DataFrame, item_class: str, extra: tuple[str, ..
         "unique": {**flag, "item_type": F.col("item_type"), "variant": F.col("variant"), "links": F.col("links"),
                    "item_level": F.col("level_required"), "base_type": F.col("base_type")},
     }[item_class]
-    return _item_rows(lines, item_class, {**amounts, **present}, extra)
+    return _item_rows(lines, item_class, {**amounts, **present}, extra, within)
 
 
 def normalise_items(gems: DataFrame, cards: DataFrame, uniques: DataFrame) -> DataFrame:

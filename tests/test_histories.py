@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import histories, opportunity_history, steps
+from pricelake.sources import sinks
 from pricelake.sources.sinks import current_days, in_places, latest_version
 from pricelake.sources.tables import read_partitioned
 from tests.conftest import assert_frames_match, data_dir
@@ -128,3 +129,12 @@ def test_exports_are_compressed_and_whole(spark, tmp_path):
     files = list(folder.glob("part-*"))
     assert files and all(f.name.endswith(".json.gz") for f in files)
     assert spark.read.json(str(folder)).count() == read_partitioned(spark, f"{store}/histories/gem").count()
+
+
+def test_item_lines_are_not_dealt_again_for_their_files(spark, tmp_path, monkeypatch):
+    stop_at(monkeypatch, sinks, "gathered")
+    store = str(tmp_path / "store")
+    assert histories.load_histories(spark, data_dir(FOLDER), store, histories=("gem", "card", "unique"))["gem"] > 0
+    steps.checked(spark, store)
+    table = read_partitioned(spark, f"{store}/histories/gem")
+    assert len(table.inputFiles()) == table.select("league", "snapshot_date").distinct().count()

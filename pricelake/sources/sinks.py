@@ -67,7 +67,7 @@ def append_partitioned(df: DataFrame, path: str, partitions: tuple[str, ...] = P
 def append_dealt(df: DataFrame, path: str, partitions: tuple[str, ...] = PARTITIONS) -> int:
     """As ``append_partitioned``, for rows that are already dealt to tasks by the partition they are stored in."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").option("compression", "zstd")
     if partitions:
         writer = writer.partitionBy(*partitions)
     # Joins may then take rows where they lie, and need not deal them anew by all of their keys.

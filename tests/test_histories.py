@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.plans import histories, opportunity_history, steps
+from pricelake.session import setting
 from pricelake.sources import sinks
 from pricelake.sources.sinks import current_days, in_places, latest_version
-from pricelake.sources.tables import read_partitioned
+from pricelake.sources.tables import read_partitioned, read_table
 from tests.conftest import assert_frames_match, data_dir
 
 FOLDER = "sf0.001"
@@ -131,6 +132,17 @@ def test_exports_are_compressed_and_whole(spark, tmp_path):
     assert spark.read.json(str(folder)).count() == read_partitioned(spark, f"{store}/histories/gem").count()
 
 
+def test_currency_lines_are_moved_once(spark):
+    lines = read_table(spark, data_dir(FOLDER), "currency_lines").withColumn("snapshot_date", F.to_date("polled_at"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), \
+            setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        rows = histories._history_rows(spark, data_dir(FOLDER), "currency", lines, lines)
+        plan = rows._jdf.queryExecution().executedPlan()
+        moved = [node for node in _nodes(plan) if "ShuffleExchange" in node.getClass().getSimpleName()
+                 and "pay_spark_line" in node.output().toString()]
+    assert len(moved) == 1
+
+
 def test_item_lines_are_not_dealt_again_for_their_files(spark, tmp_path, monkeypatch):
     stop_at(monkeypatch, sinks, "gathered")
     store = str(tmp_path / "store")

@@ -92,12 +92,14 @@ def in_places(df: DataFrame, places: list[str], partitions: tuple[str, ...] = PA
     return df.filter(place_of(partitions).isin(places))
 
 
-def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
+def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS,
+                source: DataFrame | None = None) -> DataFrame:
     """The rows of ``df`` whose key is not stored under ``path`` yet.
 
     Only the stored partitions that the new rows fall in are read. Their values are
     listed first, at most one per folder that the rows will be written to, and go
     into the scan as a constant filter. Keys and NULL partition values match null-safely.
+    If ``df`` is costly to compute, its partitions can be taken from the ``source`` it is made of.
     """
     spark = df.sparkSession
     if not table_exists(spark, path):
@@ -107,19 +109,21 @@ def unseen_rows(df: DataFrame, path: str, key: tuple[str, ...], partitions: tupl
     stored = spark.read.schema(df.select(*key, *partitions).schema).parquet(path)
     equal = []
     if partitions:
-        places = [row[0] for row in df.select(place_of(partitions)).distinct().collect()]
+        listed = df if source is None else source
+        places = [row[0] for row in listed.select(place_of(partitions)).distinct().collect()]
         stored = in_places(stored, places, partitions).withColumn("_place", place_of(partitions))
         df = df.withColumn("_place", place_of(partitions))
         equal = [df["_place"] == stored["_place"]]
     return df.join(stored, equal + [df[c].eqNullSafe(stored[c]) for c in key], "left_anti").drop("_place")
 
 
-def append_new(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS) -> int:
+def append_new(df: DataFrame, path: str, key: tuple[str, ...], partitions: tuple[str, ...] = PARTITIONS,
+               source: DataFrame | None = None) -> int:
     """Append only the rows whose key is not stored yet; returns the rows written.
 
     A re-run of the same input, or a re-delivered poll, adds nothing.
     """
-    return append_partitioned(unseen_rows(df, path, key, partitions), path, partitions)
+    return append_partitioned(unseen_rows(df, path, key, partitions, source), path, partitions)
 
 
 def write_version(df: DataFrame, table: str, run_id: int, partitions: tuple[str, ...] = ()) -> int:

@@ -231,12 +231,13 @@ def start_document_ingest(docs: DataFrame, folder: str,
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        dated = batch.withColumn("snapshot_date", utc_date("requested_at"))
         try:
             append_new(currency_document_quotes(batch, dated=True), f"{folder}/currency_quotes",
-                       ("doc_id", "line_pos"))
+                       ("doc_id", "line_pos"), PARTITIONS, dated)
             append_new(item_document_quotes(batch, dated=True), f"{folder}/item_quotes",
-                       ("doc_id", "line_pos"))
-            append_new(rejected_documents(batch, dated=True), f"{folder}/quarantine", ("doc_id",))
+                       ("doc_id", "line_pos"), PARTITIONS, dated)
+            append_new(rejected_documents(batch, dated=True), f"{folder}/quarantine", ("doc_id",), PARTITIONS, dated)
         finally:
             batch.unpersist()
 
@@ -272,16 +273,17 @@ def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_ingest_restart(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Stream the archived documents in several batches, stop part-way, resume, and return all three sinks.
 
-    The archive is dealt into files first, as many as there are to be batches, since a file is the least that a
-    stream takes at a time.
+    The archive is dealt into files first, at least as many as there are to be batches, since a file is the least that a
+    stream takes at a time. A large archive gives more files, and a batch then takes several.
     """
     folder = run_folder(spark, "document_restart")
     archive = read_table(spark, data_dir, "feed_archive")
     size = max(1, -(-archive.count() // batches))
     archive.write.option("maxRecordsPerFile", size).parquet(f"{folder}/landed")
+    files = max(1, -(-len(spark.read.schema(archive.schema).parquet(f"{folder}/landed").inputFiles()) // batches))
 
     def start() -> StreamingQuery:
-        landed = spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/landed")
+        landed = spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", files).parquet(f"{folder}/landed")
         return start_document_ingest(landed, folder)[0]
 
     stop_after(start(), 1)

@@ -221,3 +221,13 @@ def test_analytics_stream_adds_one_file_to_a_partition(spark, tmp_path):
                          f"{tmp_path}/analytics", f"{tmp_path}/_checkpoint").awaitTermination()
     files, places = files_and_places(spark, f"{tmp_path}/analytics")
     assert files == places > 0
+
+
+def test_an_archive_of_many_files_takes_as_few_batches(spark, tmp_path, monkeypatch):
+    read_table(spark, data_dir("sf0.001"), "feed_archive").repartition(12).write.parquet(f"{tmp_path}/feed_archive.parquet")
+    monkeypatch.setattr(jobs, "run_folder", lambda session, name: f"{tmp_path}/{name}")
+    with setting(spark, "spark.sql.files.openCostInBytes", str(128 << 20)):  # a task for each file
+        found = jobs.stream_document_ingest_restart(spark, str(tmp_path), batches=3)
+        assert sorted(str(tuple(r)) for r in found.collect()) == restart_result(spark, str(tmp_path))
+    commits = [name for name in os.listdir(f"{tmp_path}/document_restart/_checkpoint/commits") if name.isdigit()]
+    assert 1 < len(commits) <= 3

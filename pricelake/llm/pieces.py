@@ -26,7 +26,8 @@ WORD = regex.compile(
     f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 BLOCK_BYTES = 1 << 19
-REMEMBERED_PIECES = 800_000
+#: Remembered pieces take some 100 MB for each 200,000, in every worker of an executor.
+REMEMBERED_PIECES = 200_000
 
 
 def cut(text: str, special: regex.Pattern | None = None) -> list[str]:

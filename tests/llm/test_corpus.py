@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricelake.llm.language import train_language_model, usual_familiarity, with_language
+from pricelake.llm.pieces import PieceMemory
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string"
@@ -76,3 +77,10 @@ def test_usual_familiarity_is_the_median_of_all_texts(spark):
         F.repeat(F.lit("house "), 2001 - F.col("id").cast("int")), F.repeat(F.lit("qqq "), F.col("id").cast("int"))).alias("text"))
     every = [r.familiarity for r in with_language(texts, model).select("familiarity").collect()]
     assert usual_familiarity(texts, model) == {"en": pytest.approx(float(np.median(every)), abs=1e-9)}
+
+
+def test_a_worker_remembers_a_bounded_number_of_pieces():
+    memory = PieceMemory(lambda pieces: (np.zeros(len(pieces), np.int32), np.ones(len(pieces), np.int64)))
+    for start in range(0, 600_000, 50_000):
+        assert memory.token_counts([" ".join(map(str, range(start, start + 50_000)))]).tolist() == [50_000]
+        assert len(memory.code) <= 250_000

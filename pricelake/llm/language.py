@@ -250,11 +250,21 @@ def _predicted(texts: pa.Array, memory: _Memory) -> tuple[pa.Array, np.ndarray,
     return pa.array(names, pa.string()), np.concatenate(scores), np.concatenate(familiar)
 
 
+def familiarity_by_language(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Each ``lang`` with ``usual``, the median familiarity of all texts labelled with it; NULL if none has letters.
+
+    Texts without letters are left out within the aggregate. Spark would predict every text a second time for a filter,
+    in a second Python worker that then stays and holds another copy of the model.
+    """
+    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    lettered = F.when(F.col("lang_pred") != UNDETERMINED, F.col("familiarity"))
+    return with_language(labelled, model).groupBy("lang").agg(F.percentile_approx(lettered, 0.5).alias("usual"))
+
+
 def usual_familiarity(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> dict[str, float]:
     """For each language, the median familiarity of all texts labelled with it."""
-    labelled = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    return {r["lang"]: r["usual"] for r in with_language(labelled, model).filter(F.col("lang_pred") != UNDETERMINED)
-            .groupBy("lang").agg(F.percentile_approx("familiarity", 0.5).alias("usual")).collect()}
+    usual = familiarity_by_language(labelled, model, text, lang).collect()
+    return {r["lang"]: r["usual"] for r in usual if r["usual"] is not None}
 
 
 def in_known_language(text: Column, model: LanguageModel, usual: dict[str, float], spark: SparkSession,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricelake.llm.language import train_language_model, usual_familiarity, with_language
+from pricelake.llm.language import familiarity_by_language, train_language_model, usual_familiarity, with_language
 from pricelake.llm.pieces import PieceMemory
 from tests.conftest import data_dir
 
@@ -79,6 +79,15 @@ def test_usual_familiarity_is_the_median_of_all_texts(spark):
     assert usual_familiarity(texts, model) == {"en": pytest.approx(float(np.median(every)), abs=1e-9)}
 
 
+def test_usual_familiarity_predicts_each_text_once(spark):
+    # Texts made up for the test; a language whose texts have no letters has no usual familiarity.
+    labelled = spark.createDataFrame([("en", "the small house"), ("en", "12 34"), ("xx", "56 78")], "lang string, text string")
+    model = train_language_model(labelled)
+    assert usual_familiarity(labelled, model) == {"en": 1.0}
+    plan = familiarity_by_language(labelled, model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_a_worker_remembers_a_bounded_number_of_pieces():
     memory = PieceMemory(lambda pieces: (np.zeros(len(pieces), np.int32), np.ones(len(pieces), np.int64)))
     for start in range(0, 600_000, 50_000):

@@ -32,7 +32,10 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 #: Texts of each language to learn from; a language with fewer is used whole. This alone bounds the model.
 TEXTS_PER_LANGUAGE = 1_000
-REMEMBERED_WORDS = 300_000
+#: Remembered words take some 40 MB for each 100,000, in every worker of an executor.
+REMEMBERED_WORDS = 100_000
+#: So many new words are scored at once; their stretches exist together as long.
+WORDS_AT_ONCE = 10_000
 
 _WORD = regex.compile(r"\p{L}+")
 
@@ -153,7 +156,9 @@ class _Memory:
         for text in texts:
             stretches += (text or "").split()
             ends.append(len(stretches))
-        self.learn(list(set(stretches).difference(self.code)))
+        new = list(set(stretches).difference(self.code))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[start:start + WORDS_AT_ONCE])
         codes = np.fromiter(map(self.code.__getitem__, stretches), np.int64, len(stretches))
         total = np.concatenate([np.zeros((1, self.scores.shape[1])), np.cumsum(self.scores[codes], axis=0)])
         total = total[ends[1:]] - total[ends[:-1]]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricelake.llm import language
 from pricelake.llm.language import familiarity_by_language, train_language_model, usual_familiarity, with_language
 from pricelake.llm.pieces import PieceMemory
 from tests.conftest import data_dir
@@ -93,3 +94,12 @@ def test_a_worker_remembers_a_bounded_number_of_pieces():
     for start in range(0, 600_000, 50_000):
         assert memory.token_counts([" ".join(map(str, range(start, start + 50_000)))]).tolist() == [50_000]
         assert len(memory.code) <= 250_000
+
+
+def test_a_worker_remembers_a_bounded_number_of_words():
+    table = language.LanguageModel("small", ["en"], [{"house": (-1.0,)}, *({} for _ in range(language.LONGEST_GRAM))]).table()
+    memory = language._Memory(table)
+    for start in range(0, 250_000, 25_000):
+        names, _, familiar = memory.predict([" ".join(f"house {n}" for n in range(start, start + 25_000)), "12 34"])
+        assert (names, familiar.tolist()) == (["en", "und"], [1.0, 0.0])
+        assert len(memory.code) <= 130_000
